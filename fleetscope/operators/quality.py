@@ -171,14 +171,14 @@ FROM c GROUP BY vehicle_id
 INVALID_READINGS_SQL = """
 WITH u AS (SELECT DISTINCT ON (_id) * FROM sensor_readings),
 r AS (
-  SELECT _id, list_sort(list_filter([
+  SELECT _id, list_sort(list_distinct([
     CASE WHEN meta.vehicle_id IS NULL THEN 'missing_vehicle' END,
     CASE WHEN meta.sensor_type IS NULL OR meta.sensor_type NOT IN ('gps', 'engine', 'battery')
          THEN 'unknown_sensor_type' END,
     CASE WHEN ts < TIMESTAMPTZ '2000-01-01 00:00:00+00'
            OR ts > TIMESTAMPTZ '2024-04-02 00:00:00+00' THEN 'bad_time' END,
     CASE WHEN isnan(readings.voltage) THEN 'bad_voltage' END
-  ], x -> x IS NOT NULL)) AS reasons
+  ])) AS reasons
   FROM u
 )
 SELECT _id, reasons FROM r WHERE len(reasons) > 0

@@ -45,7 +45,7 @@ ALERT_STATISTICS_SQL = f"""
 SELECT alert_type, severity_level, CAST(COUNT(*) AS BIGINT) AS count,
        {sqltext.exact_percent('COUNT(*)', '(SELECT COUNT(*) FROM alert)')} AS percentage
 FROM alert GROUP BY alert_type, severity_level
-ORDER BY count DESC, alert_type, severity_level
+ORDER BY count DESC, alert_type NULLS FIRST, severity_level NULLS FIRST
 """
 
 

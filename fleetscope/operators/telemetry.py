@@ -72,7 +72,7 @@ HOURLY_AVERAGE_SPEED_SQL = f"""
 SELECT meta.vehicle_id AS vehicle_id, {sqltext.utc_hour('ts')} AS hour, AVG(speed) AS avg_speed
 FROM {sqltext.unique('sensor_readings')}
 WHERE meta.sensor_type = 'gps' AND ts >= {sqltext.cutoff(hours=24)}
-GROUP BY 1, 2 ORDER BY hour, vehicle_id
+GROUP BY 1, 2 ORDER BY hour, vehicle_id NULLS FIRST
 """
 
 
@@ -99,7 +99,7 @@ HARSH_BRAKING_BY_DRIVER_SQL = f"""
 SELECT meta.driver_id AS driver_id, CAST(COUNT(*) AS BIGINT) AS total_events, MAX(ts) AS latest_event
 FROM {sqltext.unique('behavior')}
 WHERE event_type = 'harsh_braking' AND ts >= {sqltext.cutoff(days=30)}
-GROUP BY 1 ORDER BY total_events DESC, driver_id
+GROUP BY 1 ORDER BY total_events DESC, driver_id NULLS FIRST
 """
 
 
@@ -258,7 +258,7 @@ ENVIRONMENTAL_CONDITIONS_SQL = f"""
 SELECT readings.road_condition AS road_condition, AVG(readings.temperature) AS avg_temperature,
        AVG(readings.humidity) AS avg_humidity, CAST(COUNT(*) AS BIGINT) AS reading_count
 FROM {sqltext.unique('env_readings')} WHERE ts >= {sqltext.cutoff(days=1)}
-GROUP BY 1 ORDER BY reading_count DESC, road_condition
+GROUP BY 1 ORDER BY reading_count DESC, road_condition NULLS FIRST
 """
 
 
