@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 EXTRACT_COLUMN = "extract_id"
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The target as written so far, or None before the first merge."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hadoop_path):
+        return None
+    parts = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    if not any(name.startswith(f"{EXTRACT_COLUMN}=") for name in parts):
+        return None
+    return spark.read.parquet(path)
 
 
 def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_id: int) -> int:
@@ -30,9 +36,10 @@ def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_
     own partition makes the merge repeatable.
     """
     fresh = extract.dropDuplicates(["_id"])
-    if _has_data(spark, target):
+    existing = _existing(spark, target)
+    if existing is not None:
         present = (
-            spark.read.parquet(target)
+            existing
             .where(F.col(EXTRACT_COLUMN) != F.lit(extract_id))
             .select("_id")
         )
