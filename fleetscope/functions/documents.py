@@ -17,12 +17,19 @@ CONTENT_FIELDS = ["ts", "meta", "speed", "fuel_level", "engine_temp", "readings"
 def unique_documents(df: DataFrame, id_col: str = "_id") -> DataFrame:
     """Keep each document once.
 
-    Copies share their ``_id`` and are identical, so any filter gives the same
-    answer for every copy. Call this after filtering and projecting: the
-    shuffle then moves only the rows and columns the report needs, hashed on
-    ``_id``, which spreads evenly however skewed the vehicles are.
+    Copies share their ``_id`` and are identical, so any filter or projection
+    gives the same row for every copy, and removing duplicate rows of the
+    projection keeps exactly one row per document. That is a hash aggregate
+    on the projected columns: partial per task, then one shuffle hashed on the
+    whole row (``_id`` included), which spreads evenly however skewed the
+    vehicles are. (Keeping one row per ``_id`` with ``dropDuplicates([id])``
+    would need ``first()`` over strings, which Spark can only run as a
+    sort-based aggregate.) Call this after filtering and projecting, so the
+    shuffle carries only the rows and columns the report needs.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"unique_documents needs the document id column {id_col!r}")
+    return df.distinct()
 
 
 def content_key(df: DataFrame, fields: list[str] | None = None) -> Column:

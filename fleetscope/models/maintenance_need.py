@@ -83,7 +83,7 @@ def snapshot_features(vehicle: DataFrame, maintenance: DataFrame, alert: DataFra
         .select(F.col("meta.vehicle_id").alias("vehicle_id"), "_id", "engine_temp",
                 _window_of_time(F.col("ts"), as_of, horizon_days).alias("w"))
         .where(F.col("w") <= last)
-        .dropDuplicates(["_id"])
+        .distinct()
         .groupBy("vehicle_id", "w")
         .agg(F.avg("engine_temp").alias("engine_temp"), F.count(F.lit(1)).alias("engine_n"))
     )

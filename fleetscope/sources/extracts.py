@@ -31,11 +31,11 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_id: int) -> int:
     """Merge one extract into ``target``; returns the documents it inserted.
 
-    The extract is de-duplicated on ``_id`` and anti-joined on ``_id`` with
+    The extract's copies (identical rows) are removed, and it is anti-joined on ``_id`` with
     the documents of every *other* extract already in the target. Excluding its
     own partition makes the merge repeatable.
     """
-    fresh = extract.dropDuplicates(["_id"])
+    fresh = extract.distinct()
     existing = _existing(spark, target)
     if existing is not None:
         present = (

@@ -151,7 +151,7 @@ def ingest_telemetry_documents(spark: SparkSession, location: str, output: str,
     for name in schemas.TELEMETRY_COLLECTIONS:
         df = read_documents(spark, location, name, fmt=fmt, pattern=pattern)
         rows_read = df.count()
-        written = _write_and_count(spark, df.dropDuplicates(["_id"]),
+        written = _write_and_count(spark, df.distinct(),
                                    f"{output.rstrip('/')}/{name}", out_fmt)
         results.append((name, rows_read, written))
     return spark.createDataFrame(

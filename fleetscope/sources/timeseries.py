@@ -22,8 +22,8 @@ def partition_readings_by_date(readings: DataFrame, path: str, *,
 
     Rows are range-partitioned on (date, ts, _id): a busy date is split over
     several tasks and files instead of landing in one, and the copies of a
-    document (same ``_id``, same ``ts``) meet in one partition, so they are
-    removed there without another shuffle. Only the dates present in
+    document (identical rows, so the same date, ``ts`` and ``_id``) meet in
+    one partition, so they are removed there without another shuffle. Only the dates present in
     ``readings`` are replaced on a re-run; other dates stay.
 
     Returns ``reading_date, reading_count`` read back from the written layout.
@@ -33,7 +33,7 @@ def partition_readings_by_date(readings: DataFrame, path: str, *,
     dated = readings.withColumn(DATE_COLUMN, utc_date("ts"))
     laid_out = (
         dated.repartitionByRange(n, DATE_COLUMN, "ts", "_id")
-        .dropDuplicates([DATE_COLUMN, "ts", "_id"])
+        .distinct()
         .sortWithinPartitions(DATE_COLUMN, "ts")
     )
     (
