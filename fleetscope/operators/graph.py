@@ -4,12 +4,20 @@ Trips link a driver to a vehicle. Drivers and vehicles joined by a chain of
 trips form one pool, labelled by the smallest driver id in it. Every pool has
 a driver, since a node only exists through a trip that has both ends.
 
-The labels are found by min-label propagation over the bipartite edge list:
-each round a driver takes the smallest label among its vehicles and a vehicle
-the smallest label among its drivers, until no label changes. Every round is
-two joins and two aggregations over the distinct (driver, vehicle) pairs,
-never over trips, and the labels are checkpointed to the session's checkpoint
-folder each round so the plan does not grow with the number of rounds.
+Labels are found by min-label propagation over the bipartite edge list with
+pointer jumping. Each round:
+
+1. a driver takes the smallest label among its vehicles;
+2. it then takes the label of the driver its label names (labels are driver
+   ids of the same pool, never larger than the driver's own), which halves
+   the distance a label still has to travel;
+3. a vehicle takes the smallest label among its drivers.
+
+The number of rounds therefore grows with the logarithm of the pool's
+diameter, not with the diameter. Every round works on the distinct
+(driver, vehicle) pairs, never on trips, and the vehicle labels are
+checkpointed to the session's checkpoint folder so the plan stays one round
+deep and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -20,7 +28,19 @@ from pyspark.sql import functions as F
 from fleetscope.session import checkpoint_root
 
 
-def driver_vehicle_groups(trip: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _driver_labels(edges: DataFrame, vehicle_label: DataFrame) -> DataFrame:
+    propagated = (
+        edges.join(vehicle_label, "vehicle_id")
+        .groupBy("driver_id").agg(F.min("label").alias("label"))
+    )
+    parent = propagated.select(F.col("driver_id").alias("label"),
+                               F.col("label").alias("parent_label"))
+    return propagated.join(parent, "label").select(
+        "driver_id", F.least("label", "parent_label").alias("label")
+    )
+
+
+def driver_vehicle_groups(trip: DataFrame, max_rounds: int = 200) -> DataFrame:
     """One row per driver and vehicle: ``node_type, node_id, component``.
 
     ``component`` is the smallest driver id reachable through shared trips.
@@ -37,10 +57,7 @@ def driver_vehicle_groups(trip: DataFrame, max_rounds: int = 10_000) -> DataFram
     )
     vehicle_label = edges.groupBy("vehicle_id").agg(F.min("driver_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        driver_label = (
-            edges.join(vehicle_label, "vehicle_id")
-            .groupBy("driver_id").agg(F.min("label").alias("label"))
-        )
+        driver_label = _driver_labels(edges, vehicle_label)
         new_vehicle_label = (
             edges.join(driver_label, "driver_id")
             .groupBy("vehicle_id").agg(F.min("label").alias("label"))
