@@ -18,6 +18,8 @@ from fleetscope.sources.tables import read_table, table_path
 from fleetscope.streaming import sinks, views
 from fleetscope.streaming.sources import file_stream
 
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def _stream(spark: SparkSession, location: str, name: str,
             max_files_per_trigger: int | None) -> DataFrame:
@@ -99,6 +101,11 @@ def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None
                             gap: str = "30 minutes",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
+    # Merge sessions inside each input partition before the shuffle, so a
+    # vehicle with a large share of the readings reaches its task as a few
+    # partial sessions per partition instead of as every reading.
+    if spark.conf.get(LOCAL_SESSION_MERGE, "false") != "true":
+        spark.conf.set(LOCAL_SESSION_MERGE, "true")
     view = views.vehicle_sessions(readings, gap)
     root = root or work_dir(spark, "stream-sessions")
     query = sinks.replace_table(view, f"{root}/view", f"{root}/checkpoint")
