@@ -262,3 +262,16 @@ def orphan_records_report(spark: SparkSession, location: str) -> DataFrame:
     d = FleetData(spark, location)
     return quality.orphan_records_report(d.vehicle, d.driver, d.trip, d.alert, d.maintenance,
                                          d.sensor)
+
+
+# Added reports ----------------------------------------------------------------
+
+def driver_vehicle_assignment(spark: SparkSession, location: str) -> DataFrame:
+    d = FleetData(spark, location)
+    return fleet.driver_vehicle_assignment(d.trip, d.vehicle)
+
+
+def idle_vehicles(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+                  days: int = 7) -> DataFrame:
+    d = FleetData(spark, location)
+    return maintenance.idle_vehicles(d.vehicle, d.trip, d.sensor_readings, as_of, days)

@@ -85,6 +85,9 @@ CASES = {
                                quality.RESENT_READINGS_REPORT_SQL, False),
     "orphan_records_report": (reports.orphan_records_report, quality.ORPHAN_RECORDS_REPORT_SQL,
                               False),
+    "driver_vehicle_assignment": (reports.driver_vehicle_assignment,
+                                  fleet.DRIVER_VEHICLE_ASSIGNMENT_SQL, False),
+    "idle_vehicles": (reports.idle_vehicles, maintenance.IDLE_VEHICLES_SQL, False),
 }
 
 
