@@ -5,7 +5,8 @@ Each job reads its collection as a file stream, runs the view with an
 micro-batches as ``max_files_per_trigger`` makes), and returns the view as it
 stands afterwards. Pass ``root`` to keep the sink and checkpoint in a folder of
 your own: running the job again then resumes from the checkpoint and only
-reads files it has not seen.
+reads files it has not seen. ``dedup_horizon`` bounds the de-duplication
+state (see ``streaming.views.first_arrivals``); the default is exact.
 """
 
 from __future__ import annotations
@@ -40,9 +41,10 @@ def _run_append(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
 
 
 def stream_hourly_speed(spark: SparkSession, location: str, root: str | None = None,
+                        dedup_horizon: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.hourly_speed(readings), ["vehicle_id", "hour"],
+    return _run_changelog(spark, views.hourly_speed(readings, dedup_horizon), ["vehicle_id", "hour"],
                           root or work_dir(spark, "stream-hourly-speed"))
 
 
@@ -62,30 +64,34 @@ def stream_latest_reading(spark: SparkSession, location: str, root: str | None =
 
 
 def stream_battery_distribution(spark: SparkSession, location: str, root: str | None = None,
+                                dedup_horizon: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.battery_distribution(readings), ["bucket"],
+    return _run_changelog(spark, views.battery_distribution(readings, dedup_horizon), ["bucket"],
                           root or work_dir(spark, "stream-battery"))
 
 
 def stream_environmental_conditions(spark: SparkSession, location: str, root: str | None = None,
+                                    dedup_horizon: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     env = _stream(spark, location, "env_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.environmental_conditions(env), ["road_condition", "hour"],
+    return _run_changelog(spark, views.environmental_conditions(env, dedup_horizon), ["road_condition", "hour"],
                           root or work_dir(spark, "stream-environment"))
 
 
 def stream_harsh_braking_counts(spark: SparkSession, location: str, root: str | None = None,
+                                dedup_horizon: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     behavior = _stream(spark, location, "behavior", max_files_per_trigger)
-    return _run_changelog(spark, views.harsh_braking_counts(behavior), ["driver_id"],
+    return _run_changelog(spark, views.harsh_braking_counts(behavior, dedup_horizon), ["driver_id"],
                           root or work_dir(spark, "stream-harsh-braking"))
 
 
 def stream_dedup_readings(spark: SparkSession, location: str, root: str | None = None,
+                          dedup_horizon: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_append(spark, views.dedup_readings(readings),
+    return _run_append(spark, views.dedup_readings(readings, dedup_horizon),
                        root or work_dir(spark, "stream-dedup"))
 
 
@@ -98,7 +104,7 @@ def stream_alert_feed(spark: SparkSession, location: str, root: str | None = Non
 
 
 def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None = None,
-                            gap: str = "30 minutes",
+                            gap: str = "30 minutes", dedup_horizon: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
     # Merge sessions inside each input partition before the shuffle, so a
@@ -106,7 +112,7 @@ def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None
     # partial sessions per partition instead of as every reading.
     if spark.conf.get(LOCAL_SESSION_MERGE, "false") != "true":
         spark.conf.set(LOCAL_SESSION_MERGE, "true")
-    view = views.vehicle_sessions(readings, gap)
+    view = views.vehicle_sessions(readings, gap, dedup_horizon)
     root = root or work_dir(spark, "stream-sessions")
     query = sinks.replace_table(view, f"{root}/view", f"{root}/checkpoint")
     query.awaitTermination()

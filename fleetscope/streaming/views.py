@@ -15,13 +15,35 @@ from pyspark.sql import functions as F
 from fleetscope.functions.bands import battery_band
 from fleetscope.functions.time import utc_hour
 
+ARRIVAL = "_arrived"
 
-def hourly_speed(readings: DataFrame) -> DataFrame:
+
+def first_arrivals(docs: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Each document once, on its first arrival.
+
+    Without a horizon every ``_id`` ever seen stays in the checkpointed state,
+    which is exact however late a copy arrives, and grows with the number of
+    documents (use the RocksDB state store provider for large state). With a
+    horizon such as ``"7 days"``, ids are remembered for that long after they
+    arrive (a watermark on arrival time, not on the device clock), which
+    bounds the state; a copy arriving later than that is counted again.
+    """
+    if dedup_horizon is None:
+        return docs.dropDuplicates(["_id"])
+    return (
+        docs.withColumn(ARRIVAL, F.current_timestamp())
+        .withWatermark(ARRIVAL, dedup_horizon)
+        .dropDuplicatesWithinWatermark(["_id"])
+        .drop(ARRIVAL)
+    )
+
+
+def hourly_speed(readings: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Mean GPS speed per vehicle and UTC hour, all time; update mode."""
-    docs = (
+    docs = first_arrivals(
         readings.where(F.col("meta.sensor_type") == F.lit("gps"))
-        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed")
-        .dropDuplicates(["_id"])
+        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed"),
+        dedup_horizon,
     )
     return docs.groupBy("vehicle_id", utc_hour("ts").alias("hour")).agg(
         F.avg("speed").alias("avg_speed")
@@ -61,26 +83,27 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     return latest.select("vehicle_id", "doc.ts", "doc.speed", "doc.fuel_level", "doc.engine_temp")
 
 
-def battery_distribution(readings: DataFrame) -> DataFrame:
+def battery_distribution(readings: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Running count of battery documents per voltage band; update mode."""
-    docs = (
+    docs = first_arrivals(
         readings.where(F.col("meta.sensor_type") == F.lit("battery"))
-        .select("_id", F.col("readings.voltage").alias("voltage"))
-        .dropDuplicates(["_id"])
+        .select("_id", F.col("readings.voltage").alias("voltage")),
+        dedup_horizon,
     )
     return docs.groupBy(battery_band("voltage").alias("bucket")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
 
-def environmental_conditions(env_readings: DataFrame) -> DataFrame:
+def environmental_conditions(env_readings: DataFrame,
+                             dedup_horizon: str | None = None) -> DataFrame:
     """Hourly road-condition statistics over all time; update mode."""
-    docs = env_readings.select(
+    docs = first_arrivals(env_readings.select(
         "_id", "ts",
         F.col("readings.road_condition").alias("road_condition"),
         F.col("readings.temperature").alias("temperature"),
         F.col("readings.humidity").alias("humidity"),
-    ).dropDuplicates(["_id"])
+    ), dedup_horizon)
     return docs.groupBy("road_condition", utc_hour("ts").alias("hour")).agg(
         F.avg("temperature").alias("avg_temperature"),
         F.avg("humidity").alias("avg_humidity"),
@@ -88,21 +111,21 @@ def environmental_conditions(env_readings: DataFrame) -> DataFrame:
     )
 
 
-def harsh_braking_counts(behavior: DataFrame) -> DataFrame:
+def harsh_braking_counts(behavior: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Running harsh-braking count and latest time per driver; update mode."""
-    docs = (
+    docs = first_arrivals(
         behavior.where(F.col("event_type") == F.lit("harsh_braking"))
-        .select("_id", F.col("meta.driver_id").alias("driver_id"), "ts")
-        .dropDuplicates(["_id"])
+        .select("_id", F.col("meta.driver_id").alias("driver_id"), "ts"),
+        dedup_horizon,
     )
     return docs.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("total_events"), F.max("ts").alias("latest_event")
     )
 
 
-def dedup_readings(readings: DataFrame) -> DataFrame:
+def dedup_readings(readings: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Each document once, on its first arrival; append mode."""
-    return readings.dropDuplicates(["_id"])
+    return first_arrivals(readings, dedup_horizon)
 
 
 def alert_feed(alerts: DataFrame, vehicle: DataFrame) -> DataFrame:
@@ -118,18 +141,19 @@ def alert_feed(alerts: DataFrame, vehicle: DataFrame) -> DataFrame:
              "severity_level", "alert_timestamp")
 
 
-def vehicle_sessions(readings: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def vehicle_sessions(readings: DataFrame, gap: str = "30 minutes",
+                     dedup_horizon: str | None = None) -> DataFrame:
     """Driving sessions per vehicle from GPS readings; complete mode.
 
     A reading more than ``gap`` after the previous one starts a new session.
     Session windows merge in state, so a late reading joins or bridges
     sessions as if it had arrived in order.
     """
-    docs = (
+    docs = first_arrivals(
         readings.where((F.col("meta.sensor_type") == F.lit("gps"))
                        & F.col("meta.vehicle_id").isNotNull())
-        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed")
-        .dropDuplicates(["_id"])
+        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed"),
+        dedup_horizon,
     )
     return (
         docs.groupBy("vehicle_id", F.session_window("ts", gap).alias("s"))

@@ -138,3 +138,12 @@ def test_watermarked_hours_drop_late_readings(spark, scratch):
            live.stream_hourly_speed_watermarked(spark, loc, max_files_per_trigger=1).collect()}
     assert got[dt.datetime(2024, 3, 1, 10)] == 10.0
     assert got[dt.datetime(2024, 3, 1, 12)] == 30.0
+
+
+def test_bounded_dedup_state_gives_same_result_within_horizon(spark, data_root, scratch):
+    src = f"{data_root}/sf0.01"
+    loc = f"{scratch}/in"
+    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS)
+    out = live.stream_dedup_readings(spark, loc, dedup_horizon="7 days", max_files_per_trigger=1)
+    distinct = FleetData(spark, src).sensor_readings.select("_id").distinct().count()
+    assert out.count() == distinct
