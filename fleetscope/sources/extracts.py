@@ -1,10 +1,16 @@
 """Merging successive, overlapping telemetry extracts into one table.
 
-The target is a folder of Parquet files partitioned by extract id. Merging an
-extract writes, into that extract's own partition, the documents whose ``_id``
-no other extract holds yet. The write replaces only that partition, so running
-the merge again (a retry after a failure, or a repeated extract) gives the same
-target and never duplicates a document.
+The target is a folder of Parquet files partitioned by UTC reading date and
+then by extract id. Merging an extract writes, into that extract's own
+partitions, the documents whose ``_id`` no other extract holds yet. The write
+replaces only those partitions, so running the merge again (a retry after a
+failure, or a repeated extract) gives the same target and never duplicates a
+document.
+
+Copies of a document are identical, so they share their reading date. The
+lookup of documents already present is therefore a semi-join on
+(reading date, ``_id``): Spark's dynamic partition pruning then reads only the
+target dates that occur in the extract, not the whole history.
 """
 
 from __future__ import annotations
@@ -12,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.time import utc_date
+
 EXTRACT_COLUMN = "extract_id"
+DATE_COLUMN = "reading_date"
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -23,7 +32,7 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     if not fs.exists(hadoop_path):
         return None
     parts = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    if not any(name.startswith(f"{EXTRACT_COLUMN}=") for name in parts):
+    if not any(name.startswith(f"{DATE_COLUMN}=") for name in parts):
         return None
     return spark.read.parquet(path)
 
@@ -31,24 +40,25 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_id: int) -> int:
     """Merge one extract into ``target``; returns the documents it inserted.
 
-    The extract's copies (identical rows) are removed, and it is anti-joined on ``_id`` with
-    the documents of every *other* extract already in the target. Excluding its
-    own partition makes the merge repeatable.
+    The extract's copies (identical rows) are removed; documents already
+    held by *another* extract are left out. Excluding its own partitions
+    makes the merge repeatable.
     """
-    fresh = extract.distinct()
+    fresh = extract.distinct().withColumn(DATE_COLUMN, utc_date("ts"))
     existing = _existing(spark, target)
     if existing is not None:
+        keys = fresh.select(DATE_COLUMN, "_id")
         present = (
-            existing
-            .where(F.col(EXTRACT_COLUMN) != F.lit(extract_id))
-            .select("_id")
+            existing.where(F.col(EXTRACT_COLUMN) != F.lit(extract_id))
+            .select(DATE_COLUMN, "_id")
+            .join(keys, [DATE_COLUMN, "_id"], "left_semi")
         )
-        fresh = fresh.join(present, "_id", "left_anti")
-    fresh = fresh.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
+        fresh = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
     (
-        fresh.write.mode("overwrite")
+        fresh.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EXTRACT_COLUMN)
+        .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)
         .parquet(target)
     )
     return (
@@ -58,5 +68,5 @@ def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_
 
 def read_merged(spark: SparkSession, target: str, columns: list[str] | None = None) -> DataFrame:
     """The merged table: one row per ``_id``, in the extracts' own columns."""
-    df = spark.read.parquet(target).drop(EXTRACT_COLUMN)
+    df = spark.read.parquet(target).drop(EXTRACT_COLUMN, DATE_COLUMN)
     return df.select(*columns) if columns else df
