@@ -451,3 +451,80 @@ def hourly_speed_heatmap(sensor_readings: DataFrame, as_of: InstantLike = DEFAUL
         *[F.max(F.when(F.col("slot") == F.lit(i), F.col("avg_speed"))).alias(name)
           for i, name in enumerate(labels)]
     )
+
+
+def vehicle_sessions(sensor_readings: DataFrame, gap_minutes: int = 30,
+                     bucket_minutes: int = 60) -> DataFrame:
+    """Driving sessions per vehicle from GPS readings.
+
+    Readings of a vehicle, ordered by time, form one session until a reading
+    comes more than ``gap_minutes`` (strictly) after the previous one. Each
+    session: ``vehicle_id, session_start, session_end, reading_count,
+    avg_speed``.
+
+    No task sees all readings of a vehicle. Readings are ordered inside
+    (vehicle, time bucket) windows of ``bucket_minutes``; a small summary per
+    (vehicle, bucket) (first and last time, latest session start) is then
+    ordered per vehicle to decide whether a bucket's first reading continues
+    the session of an earlier bucket, and which session that is. A vehicle
+    that sends a third of all readings is spread over as many tasks as it has
+    buckets.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    bucket_us = bucket_minutes * 60 * 1_000_000
+    docs = unique_documents(
+        _gps(sensor_readings).where(_vehicle().isNotNull())
+        .select("_id", _vehicle().alias("vehicle_id"), "ts", "speed")
+    ).withColumn("us", F.unix_micros("ts")).withColumn(
+        "bucket", F.floor(F.col("us") / F.lit(bucket_us)))
+    in_bucket = Window.partitionBy("vehicle_id", "bucket").orderBy("us", "_id")
+    prev = F.lag("us").over(in_bucket)
+    marked = docs.withColumn("first_in_bucket", prev.isNull()).withColumn(
+        "inner_start", F.when(prev.isNotNull() & (F.col("us") - prev > F.lit(gap)), F.col("us")))
+    summary = marked.groupBy("vehicle_id", "bucket").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+        F.max("inner_start").alias("last_inner_start"),
+    )
+    by_vehicle = Window.partitionBy("vehicle_id").orderBy("bucket")
+    before = by_vehicle.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("last_us").over(by_vehicle)
+    summary = summary.withColumn(
+        "opens", prev_last.isNull() | (F.col("first_us") - prev_last > F.lit(gap))
+    ).withColumn(
+        "bucket_last_start",
+        F.coalesce("last_inner_start", F.when(F.col("opens"), F.col("first_us"))),
+    ).withColumn(
+        "carried", F.last("bucket_last_start", ignorenulls=True).over(before)
+    ).select("vehicle_id", "bucket", "opens", "carried")
+    starts = marked.join(summary, ["vehicle_id", "bucket"]).withColumn(
+        "own_start",
+        F.when(F.col("first_in_bucket"), F.when(F.col("opens"), F.col("us")))
+        .otherwise(F.col("inner_start")),
+    )
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = starts.withColumn(
+        "session_us", F.coalesce(F.max("own_start").over(running), F.col("carried"))
+    )
+    return sessions.groupBy("vehicle_id", "session_us").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("reading_count"), F.avg("speed").alias("avg_speed"),
+    ).select("vehicle_id", "session_start", "session_end", "reading_count", "avg_speed")
+
+
+VEHICLE_SESSIONS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (_id) _id, meta.vehicle_id AS vehicle_id, ts, speed FROM sensor_readings
+  WHERE meta.sensor_type = 'gps' AND meta.vehicle_id IS NOT NULL
+), f AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL '30 minutes'
+                 THEN 1 ELSE 0 END AS opens
+  FROM d WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts, _id)
+), s AS (
+  SELECT *, SUM(opens) OVER (PARTITION BY vehicle_id ORDER BY ts, _id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM f
+)
+SELECT vehicle_id, MIN(ts) AS session_start, MAX(ts) AS session_end,
+       CAST(COUNT(*) AS BIGINT) AS reading_count, AVG(speed) AS avg_speed
+FROM s GROUP BY vehicle_id, session
+"""

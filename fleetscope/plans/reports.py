@@ -275,3 +275,7 @@ def idle_vehicles(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
                   days: int = 7) -> DataFrame:
     d = FleetData(spark, location)
     return maintenance.idle_vehicles(d.vehicle, d.trip, d.sensor_readings, as_of, days)
+
+
+def vehicle_sessions(spark: SparkSession, location: str, gap_minutes: int = 30) -> DataFrame:
+    return telemetry.vehicle_sessions(FleetData(spark, location).sensor_readings, gap_minutes)

@@ -132,3 +132,27 @@ def test_results_survive_repartitioning(spark, parts):
     one = sorted(tuple(r) for r in safety.alert_statistics(base.coalesce(1)).collect())
     many = sorted(tuple(r) for r in safety.alert_statistics(base.repartition(parts)).collect())
     assert one == many
+
+
+def test_sessions_do_not_depend_on_bucket_size(spark, data_root):
+    from fleetscope.plans.tables import FleetData
+    from tests.conftest import duck_for, normalise, rows_of, same_rows
+
+    folder = f"{data_root}/odd"
+    readings = FleetData(spark, folder).sensor_readings
+    want = [tuple(normalise(v) for v in r)
+            for r in duck_for(folder).execute(telemetry.VEHICLE_SESSIONS_SQL).fetchall()]
+    for bucket in [1, 7, 60, 24 * 60]:
+        got = rows_of(telemetry.vehicle_sessions(readings, bucket_minutes=bucket))
+        assert same_rows(got, want), bucket
+
+
+def test_sessions_split_strictly_after_the_gap(spark):
+    t = dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc)
+    offsets = [0, 30, 60, 91, 92]  # minutes: 30 apart stays, 31 apart splits
+    rows = [(f"{i:024d}", t + dt.timedelta(minutes=m), ("V1", "gps"), float(i), None, None, None)
+            for i, m in enumerate(offsets)]
+    df = spark.createDataFrame(rows, schemas.SENSOR_READINGS)
+    got = sorted((r.reading_count, r.avg_speed)
+                 for r in telemetry.vehicle_sessions(df, bucket_minutes=45).collect())
+    assert got == [(2, 3.5), (3, 1.0)]

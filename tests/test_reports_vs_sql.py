@@ -88,6 +88,7 @@ CASES = {
     "driver_vehicle_assignment": (reports.driver_vehicle_assignment,
                                   fleet.DRIVER_VEHICLE_ASSIGNMENT_SQL, False),
     "idle_vehicles": (reports.idle_vehicles, maintenance.IDLE_VEHICLES_SQL, False),
+    "vehicle_sessions": (reports.vehicle_sessions, telemetry.VEHICLE_SESSIONS_SQL, False),
 }
 
 
