@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference statements of the reports.
+"""Pieces of DuckDB SQL shared by the statements that state each report's result.
 
 Each report module keeps, next to its function, a SQL statement that states
 the same result over tables registered as views under their dataset names.

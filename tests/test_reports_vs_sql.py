@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement gives the same rows as DuckDB.
+"""Every report with a SQL statement of its result gives the same rows in DuckDB.
 
 Checked on the sf0.01 tables and on the copy with odd rows (NULLs, repeated
 rows and keys). Reports with an order are also checked row by row in order.
