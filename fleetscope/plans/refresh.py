@@ -111,3 +111,30 @@ def refresh_telemetry_views(spark: SparkSession, location: str,
     }
     rows = [(name, _save(spark, make(), f"{out}/{name}")) for name, make in reports.items()]
     return spark.createDataFrame(rows, "query_name string, row_count bigint")
+
+
+# The refresh for the default role 'all' runs no report.
+ROLE_VIEWS_FOR_ALL_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS query_name, CAST(NULL AS BIGINT) AS row_count WHERE false
+"""
+
+
+def _telemetry_view_counts_sql() -> str:
+    from fleetscope.operators import telemetry as t
+
+    parts = {
+        "hourly_average_speed": t.HOURLY_AVERAGE_SPEED_SQL,
+        "harsh_braking_by_driver": t.HARSH_BRAKING_BY_DRIVER_SQL,
+        "latest_reading_per_vehicle": t.LATEST_READING_PER_VEHICLE_SQL,
+        "battery_status_distribution": t.BATTERY_STATUS_DISTRIBUTION_SQL,
+        "event_counts_by_driver": t.EVENT_COUNTS_BY_DRIVER_SQL,
+        "environmental_conditions": t.ENVIRONMENTAL_CONDITIONS_SQL,
+    }
+    selects = [f"SELECT '{name}' AS query_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+               for name, sql in parts.items()]
+    selects.append("SELECT 'dataset_overview' AS query_name, CAST(1 AS BIGINT) AS row_count")
+    return "\nUNION ALL\n".join(selects)
+
+
+# Rows written per telemetry view by the refresh with its default instant.
+TELEMETRY_VIEW_COUNTS_SQL = _telemetry_view_counts_sql()

@@ -157,3 +157,17 @@ def ingest_telemetry_documents(spark: SparkSession, location: str, output: str,
     return spark.createDataFrame(
         results, "collection string, rows_read bigint, documents_written bigint"
     )
+
+
+# Rows copied per fleet table: every row read is written.
+FLEET_TABLE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
+    for name in schemas.FLEET_TABLES
+)
+
+# Rows read and distinct documents written per telemetry collection.
+TELEMETRY_DOCUMENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS collection, CAST(COUNT(*) AS BIGINT) AS rows_read,"
+    f" CAST(COUNT(DISTINCT _id) AS BIGINT) AS documents_written FROM {name}"
+    for name in schemas.TELEMETRY_COLLECTIONS
+)

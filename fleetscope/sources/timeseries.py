@@ -63,3 +63,11 @@ def read_since(spark: SparkSession, path: str, cutoff: InstantLike) -> DataFrame
         .where(F.col("ts") >= trailing_cutoff(cutoff))
         .drop(DATE_COLUMN)
     )
+
+
+# Documents per UTC date, as the layout written from the sensor readings holds them.
+READINGS_PER_DATE_SQL = """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS reading_date, CAST(COUNT(*) AS BIGINT) AS reading_count
+FROM (SELECT DISTINCT ON (_id) * FROM sensor_readings)
+GROUP BY 1
+"""

@@ -161,3 +161,52 @@ def vehicle_sessions(readings: DataFrame, gap: str = "30 minutes",
              F.count(F.lit(1)).alias("reading_count"), F.avg("speed").alias("avg_speed"))
         .select("vehicle_id", "session_start", "session_end", "reading_count", "avg_speed")
     )
+
+
+# Final rows of each counting view once a whole table has streamed through:
+# the same aggregates over the table, each document once.
+HOURLY_SPEED_FINAL_SQL = """
+SELECT meta.vehicle_id AS vehicle_id,
+       date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, AVG(speed) AS avg_speed
+FROM (SELECT DISTINCT ON (_id) * FROM sensor_readings) WHERE meta.sensor_type = 'gps'
+GROUP BY 1, 2
+"""
+
+BATTERY_DISTRIBUTION_FINAL_SQL = """
+SELECT CASE WHEN readings.voltage IS NULL OR isnan(readings.voltage) THEN 'Critical (<11.5)'
+            WHEN readings.voltage >= 13.0 THEN 'Excellent (13.0+)'
+            WHEN readings.voltage >= 12.5 THEN 'Good (12.5-12.9)'
+            WHEN readings.voltage >= 12.0 THEN 'Fair (12.0-12.4)'
+            WHEN readings.voltage >= 11.5 THEN 'Low (11.5-11.9)'
+            ELSE 'Critical (<11.5)' END AS bucket, CAST(COUNT(*) AS BIGINT) AS cnt
+FROM (SELECT DISTINCT ON (_id) * FROM sensor_readings) WHERE meta.sensor_type = 'battery'
+GROUP BY 1
+"""
+
+ENVIRONMENTAL_CONDITIONS_FINAL_SQL = """
+SELECT readings.road_condition AS road_condition,
+       date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       AVG(readings.temperature) AS avg_temperature, AVG(readings.humidity) AS avg_humidity,
+       CAST(COUNT(*) AS BIGINT) AS reading_count
+FROM (SELECT DISTINCT ON (_id) * FROM env_readings) GROUP BY 1, 2
+"""
+
+HARSH_BRAKING_FINAL_SQL = """
+SELECT meta.driver_id AS driver_id, CAST(COUNT(*) AS BIGINT) AS total_events, MAX(ts) AS latest_event
+FROM (SELECT DISTINCT ON (_id) * FROM behavior) WHERE event_type = 'harsh_braking'
+GROUP BY 1
+"""
+
+LATEST_READING_FINAL_SQL = """
+SELECT vehicle_id, ts, speed, fuel_level, engine_temp FROM (
+  SELECT meta.vehicle_id AS vehicle_id, ts, speed, fuel_level, engine_temp,
+         row_number() OVER (PARTITION BY meta.vehicle_id ORDER BY ts DESC, _id DESC) AS rn
+  FROM sensor_readings
+) WHERE rn = 1
+"""
+
+ALERT_FEED_FINAL_SQL = """
+SELECT a.alert_id, v.vehicle_id, v.manufacturer, v.vehicle_model, a.alert_type,
+       a.severity_level, a.alert_timestamp
+FROM alert a JOIN vehicle v ON a.vehicle_id = v.vehicle_id
+"""
