@@ -120,16 +120,30 @@ def maintenance_need_model(vehicle: DataFrame, maintenance: DataFrame, alert: Da
                            sensor_readings: DataFrame, as_of: InstantLike = DEFAULT_AS_OF,
                            horizon_days: int = 30, windows: int = 12,
                            threshold: float = 0.5) -> MaintenanceNeedResult:
-    """Train on snapshots 2..windows-1, check on snapshot 1, score at ``as_of``."""
+    """Train on snapshots 2..windows-1, check on snapshot 1, score at ``as_of``.
+
+    Classes are weighted to equal total weight, so ``need_probability`` is
+    relative to a balanced prior and ``needs_service`` flags vehicles whose
+    features look more like serviced ones than not.
+    """
     snaps = snapshot_features(vehicle, maintenance, alert, sensor_readings, as_of,
                               horizon_days, windows).cache()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           maxIter=50, regParam=0.01),
     ])
     train = snaps.where((F.col("k") >= 2) & (F.col("k") < windows))
-    model = pipeline.fit(train)
+    # Few vehicles are serviced in any one window; weighting both classes to
+    # equal total weight makes a probability of 0.5 mean "more likely than usual".
+    positive_rate = train.agg(F.avg("label")).first()[0] or 0.0
+    if 0.0 < positive_rate < 1.0:
+        weight = F.when(F.col("label") > 0, F.lit(0.5 / positive_rate)) \
+            .otherwise(F.lit(0.5 / (1.0 - positive_rate)))
+    else:
+        weight = F.lit(1.0)
+    model = pipeline.fit(train.withColumn("weight", weight))
     holdout = model.transform(snaps.where(F.col("k") == 1))
     auc = None
     if holdout.select("label").distinct().count() > 1:
