@@ -1,27 +1,30 @@
 """Merging successive, overlapping telemetry extracts into one table.
 
-The target is a folder of Parquet files partitioned by UTC reading date and
+The target is a folder of Parquet files partitioned by UTC reading month and
 then by extract id. Merging an extract writes, into that extract's own
 partitions, the documents whose ``_id`` no other extract holds yet. The write
 replaces only those partitions, so running the merge again (a retry after a
 failure, or a repeated extract) gives the same target and never duplicates a
 document.
 
-Copies of a document are identical, so they share their reading date. The
-lookup of documents already present is therefore a semi-join on
-(reading date, ``_id``): Spark's dynamic partition pruning then reads only the
-target dates that occur in the extract, not the whole history.
+Copies of a document are identical, so they share their reading month. The
+lookup of documents already present therefore reads only the target months
+that occur in the extract (a short list, collected to the driver and applied
+as a partition filter), not the whole history, and anti-joins on
+(reading month, ``_id``). Months rather than days keep the partition count
+small although faulty device clocks scatter a few readings over many years.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.time import utc_date
+from fleetscope.functions.time import utc_date, utc_month
 
 EXTRACT_COLUMN = "extract_id"
-DATE_COLUMN = "reading_date"
+DATE_COLUMN = "reading_month"
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -42,25 +45,32 @@ def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_
 
     The extract's copies (identical rows) are removed; documents already
     held by *another* extract are left out. Excluding its own partitions
-    makes the merge repeatable.
+    makes the merge repeatable. The de-duplicated extract is kept (memory,
+    then disk) while its months are listed and it is anti-joined.
     """
-    fresh = extract.distinct().withColumn(DATE_COLUMN, utc_date("ts"))
-    existing = _existing(spark, target)
-    if existing is not None:
-        keys = fresh.select(DATE_COLUMN, "_id")
-        present = (
-            existing.where(F.col(EXTRACT_COLUMN) != F.lit(extract_id))
-            .select(DATE_COLUMN, "_id")
-            .join(keys, [DATE_COLUMN, "_id"], "left_semi")
-        )
-        fresh = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
-    (
-        fresh.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)
-        .parquet(target)
+    fresh = extract.distinct().withColumn(DATE_COLUMN, utc_month(utc_date("ts"))).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
+    try:
+        new = fresh
+        existing = _existing(spark, target)
+        if existing is not None:
+            months = [row[0] for row in fresh.select(DATE_COLUMN).distinct().collect()]
+            present = (
+                existing.where(F.col(DATE_COLUMN).isin(months)
+                               & (F.col(EXTRACT_COLUMN) != F.lit(extract_id)))
+                .select(DATE_COLUMN, "_id")
+            )
+            new = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
+        (
+            new.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)
+            .parquet(target)
+        )
+    finally:
+        fresh.unpersist()
     return (
         spark.read.parquet(target).where(F.col(EXTRACT_COLUMN) == F.lit(extract_id)).count()
     )
