@@ -16,9 +16,13 @@ from fleetscope.functions.time import InstantLike, parse_instant, trailing_cutof
 DATE_COLUMN = "reading_date"
 
 
-def partition_readings_by_date(readings: DataFrame, path: str, *,
+def partition_readings_by_date(readings: DataFrame, path: str, *, time_col: str = "ts",
+                               id_col: str = "_id",
                                num_partitions: int | None = None) -> DataFrame:
-    """Write ``readings`` under ``path`` partitioned by UTC date.
+    """Write ``readings`` under ``path`` partitioned by UTC date of ``time_col``.
+
+    Any time-stamped collection with a document id works; sensor readings
+    are the main user.
 
     Rows are range-partitioned on (date, ts, _id): a busy date is split over
     several tasks and files instead of landing in one, and the copies of a
@@ -30,11 +34,11 @@ def partition_readings_by_date(readings: DataFrame, path: str, *,
     """
     spark = readings.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dated = readings.withColumn(DATE_COLUMN, utc_date("ts"))
+    dated = readings.withColumn(DATE_COLUMN, utc_date(time_col))
     laid_out = (
-        dated.repartitionByRange(n, DATE_COLUMN, "ts", "_id")
+        dated.repartitionByRange(n, DATE_COLUMN, time_col, id_col)
         .distinct()
-        .sortWithinPartitions(DATE_COLUMN, "ts")
+        .sortWithinPartitions(DATE_COLUMN, time_col)
     )
     (
         laid_out.write.mode("overwrite")
@@ -49,7 +53,8 @@ def partition_readings_by_date(readings: DataFrame, path: str, *,
     )
 
 
-def read_since(spark: SparkSession, path: str, cutoff: InstantLike) -> DataFrame:
+def read_since(spark: SparkSession, path: str, cutoff: InstantLike,
+               time_col: str = "ts") -> DataFrame:
     """Documents at or after ``cutoff`` from the date-partitioned layout.
 
     The filter on the partition column prunes every folder before the
@@ -60,7 +65,7 @@ def read_since(spark: SparkSession, path: str, cutoff: InstantLike) -> DataFrame
     return (
         spark.read.parquet(path)
         .where(F.col(DATE_COLUMN) >= F.lit(first_day))
-        .where(F.col("ts") >= trailing_cutoff(cutoff))
+        .where(F.col(time_col) >= trailing_cutoff(cutoff))
         .drop(DATE_COLUMN)
     )
 
