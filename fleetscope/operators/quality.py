@@ -184,3 +184,11 @@ r AS (
 SELECT _id, reasons FROM r WHERE len(reasons) > 0
 """
 
+
+
+# One document per distinct content, keeping the smallest id.
+COLLAPSED_READINGS_SQL = """
+SELECT MIN(_id) AS _id, ts, meta, speed, fuel_level, engine_temp, readings
+FROM sensor_readings
+GROUP BY ts, meta, speed, fuel_level, engine_temp, readings
+"""

@@ -116,3 +116,10 @@ def test_invalid_readings_match_sql(spark, folder):
     want = [tuple(normalise(v) for v in row)
             for row in con.execute(quality.INVALID_READINGS_SQL).fetchall()]
     assert same_rows(got, want)
+
+
+def test_collapsed_readings_match_sql(spark, folder):
+    got = rows_of(reports.collapse_resent_readings(spark, folder))
+    want = [tuple(normalise(v) for v in row)
+            for row in duck_for(folder).execute(quality.COLLAPSED_READINGS_SQL).fetchall()]
+    assert same_rows(got, want)
