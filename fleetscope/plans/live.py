@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope import schemas
 from fleetscope.session import work_dir
 from fleetscope.sources.tables import read_table, table_path
-from fleetscope.streaming import sinks, views
+from fleetscope.streaming import sessions, sinks, views
 from fleetscope.streaming.sources import file_stream
 
-LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def _stream(spark: SparkSession, location: str, name: str,
             max_files_per_trigger: int | None) -> DataFrame:
@@ -104,16 +102,16 @@ def stream_alert_feed(spark: SparkSession, location: str, root: str | None = Non
 
 
 def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None = None,
-                            gap: str = "30 minutes", dedup_horizon: str | None = None,
+                            gap_minutes: int = 30, dedup_horizon: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Driving sessions per vehicle, maintained incrementally (see ``streaming.sessions``)."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    # Merge sessions inside each input partition before the shuffle, so a
-    # vehicle with a large share of the readings reaches its task as a few
-    # partial sessions per partition instead of as every reading.
-    if spark.conf.get(LOCAL_SESSION_MERGE, "false") != "true":
-        spark.conf.set(LOCAL_SESSION_MERGE, "true")
-    view = views.vehicle_sessions(readings, gap, dedup_horizon)
+    changes = sessions.vehicle_session_changes(readings, gap_minutes, dedup_horizon)
     root = root or work_dir(spark, "stream-sessions")
-    query = sinks.replace_table(view, f"{root}/view", f"{root}/checkpoint")
+    query = sinks.changelog(changes, f"{root}/view", f"{root}/checkpoint", mode="append")
     query.awaitTermination()
-    return spark.read.schema(view.schema).parquet(f"{root}/view")
+    try:
+        log = spark.read.parquet(f"{root}/view")
+    except Exception:
+        return spark.createDataFrame([], changes.schema).drop("deleted")
+    return sessions.read_session_view(log)

@@ -43,9 +43,9 @@ def _changelog_batch(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def changelog(stream: DataFrame, path: str, checkpoint: str,
-              trigger: dict | None = None) -> StreamingQuery:
+              trigger: dict | None = None, mode: str = "update") -> StreamingQuery:
     """Write each micro-batch's updated rows to ``path/batch_id=<n>``."""
-    return _writer(stream, checkpoint, trigger, "update").foreachBatch(_changelog_batch(path)).start()
+    return _writer(stream, checkpoint, trigger, mode).foreachBatch(_changelog_batch(path)).start()
 
 
 def read_changelog_view(spark: SparkSession, path: str, keys: Sequence[str],

@@ -147,7 +147,9 @@ def vehicle_sessions(readings: DataFrame, gap: str = "30 minutes",
 
     A reading more than ``gap`` after the previous one starts a new session.
     Session windows merge in state, so a late reading joins or bridges
-    sessions as if it had arrived in order.
+    sessions as if it had arrived in order. Complete mode re-emits every
+    session on every trigger, which suits a small fleet; the live job uses
+    the incremental form in ``streaming.sessions`` instead.
     """
     docs = first_arrivals(
         readings.where((F.col("meta.sensor_type") == F.lit("gps"))

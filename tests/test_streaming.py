@@ -147,3 +147,20 @@ def test_bounded_dedup_state_gives_same_result_within_horizon(spark, data_root,
     out = live.stream_dedup_readings(spark, loc, dedup_horizon="7 days", max_files_per_trigger=1)
     distinct = FleetData(spark, src).sensor_readings.select("_id").distinct().count()
     assert out.count() == distinct
+
+
+def test_late_reading_bridges_sessions_across_restart(spark, scratch):
+    loc, root = f"{scratch}/in", f"{scratch}/run"
+    t = dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc)
+    write_readings(loc, "a", [("a1", t, "V1", "gps", 10.0),
+                              ("a2", t + dt.timedelta(minutes=50), "V1", "gps", 30.0)], 1_700_000_000)
+    first = rows_of(live.stream_vehicle_sessions(spark, loc, root=root))
+    assert len(first) == 2
+    # Arrives later, 25 minutes after the first reading: both sessions become one.
+    write_readings(loc, "b", [("b1", t + dt.timedelta(minutes=25), "V1", "gps", None)],
+                   1_700_000_100)
+    final = live.stream_vehicle_sessions(spark, loc, root=root).collect()
+    assert len(final) == 1
+    row = final[0]
+    assert row.reading_count == 3 and row.avg_speed == 20.0
+    assert row.session_start.replace(tzinfo=None) == t.replace(tzinfo=None)
