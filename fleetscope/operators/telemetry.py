@@ -26,6 +26,7 @@ from fleetscope.functions.time import (
 )
 from fleetscope.operators import sqltext
 from fleetscope.operators.reshape import category_shares, hierarchy_totals
+from fleetscope.session import checkpoint_root
 
 DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
 # Driving-event types that get their own column in the driver event matrix.
@@ -454,7 +455,7 @@ def hourly_speed_heatmap(sensor_readings: DataFrame, as_of: InstantLike = DEFAUL
 
 
 def vehicle_sessions(sensor_readings: DataFrame, gap_minutes: int = 30,
-                     bucket_minutes: int = 60) -> DataFrame:
+                     num_buckets: int | None = None) -> DataFrame:
     """Driving sessions per vehicle from GPS readings.
 
     Readings of a vehicle, ordered by time, form one session until a reading
@@ -462,21 +463,33 @@ def vehicle_sessions(sensor_readings: DataFrame, gap_minutes: int = 30,
     session: ``vehicle_id, session_start, session_end, reading_count,
     avg_speed``.
 
-    No task sees all readings of a vehicle. Readings are ordered inside
-    (vehicle, time bucket) windows of ``bucket_minutes``; a small summary per
-    (vehicle, bucket) (first and last time, latest session start) is then
-    ordered per vehicle to decide whether a bucket's first reading continues
-    the session of an earlier bucket, and which session that is. A vehicle
-    that sends a third of all readings is spread over as many tasks as it has
-    buckets.
+    No task needs all readings of a vehicle, or of any hour. Readings are
+    range-partitioned on (vehicle, time, id) into ``num_buckets`` buckets
+    (default: the shuffle partition count) whose bounds Spark samples from the
+    data, so buckets hold similar numbers of rows however the readings are
+    skewed, and a bucket holds one time-ordered run per vehicle. Readings are
+    ordered within (vehicle, bucket); a small summary per (vehicle, bucket)
+    (first and last time, latest session start), ordered per vehicle, then
+    decides whether a bucket's first reading continues a session of an
+    earlier bucket, and which one. The bucketed readings are checkpointed to
+    the session's checkpoint folder.
     """
+    spark = sensor_readings.sparkSession
+    checkpoint_root(spark)
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gap = gap_minutes * 60 * 1_000_000
-    bucket_us = bucket_minutes * 60 * 1_000_000
-    docs = unique_documents(
-        _gps(sensor_readings).where(_vehicle().isNotNull())
-        .select("_id", _vehicle().alias("vehicle_id"), "ts", "speed")
-    ).withColumn("us", F.unix_micros("ts")).withColumn(
-        "bucket", F.floor(F.col("us") / F.lit(bucket_us)))
+    docs = (
+        unique_documents(
+            _gps(sensor_readings).where(_vehicle().isNotNull())
+            .select("_id", _vehicle().alias("vehicle_id"), "ts", "speed")
+        )
+        .withColumn("us", F.unix_micros("ts"))
+        .repartitionByRange(n, "vehicle_id", "us", "_id")
+        .withColumn("bucket", F.spark_partition_id())
+        # The bounds are sampled when the shuffle runs; writing the assignment
+        # out once keeps it identical for both uses below and across retries.
+        .checkpoint()
+    )
     in_bucket = Window.partitionBy("vehicle_id", "bucket").orderBy("us", "_id")
     prev = F.lag("us").over(in_bucket)
     marked = docs.withColumn("first_in_bucket", prev.isNull()).withColumn(

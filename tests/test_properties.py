@@ -134,7 +134,7 @@ def test_results_survive_repartitioning(spark, parts):
     assert one == many
 
 
-def test_sessions_do_not_depend_on_bucket_size(spark, data_root):
+def test_sessions_do_not_depend_on_bucket_count(spark, data_root):
     from fleetscope.plans.tables import FleetData
     from tests.conftest import duck_for, normalise, rows_of, same_rows
 
@@ -142,9 +142,9 @@ def test_sessions_do_not_depend_on_bucket_size(spark, data_root):
     readings = FleetData(spark, folder).sensor_readings
     want = [tuple(normalise(v) for v in r)
             for r in duck_for(folder).execute(telemetry.VEHICLE_SESSIONS_SQL).fetchall()]
-    for bucket in [1, 7, 60, 24 * 60]:
-        got = rows_of(telemetry.vehicle_sessions(readings, bucket_minutes=bucket))
-        assert same_rows(got, want), bucket
+    for buckets in [1, 3, 8, 200]:
+        got = rows_of(telemetry.vehicle_sessions(readings, num_buckets=buckets))
+        assert same_rows(got, want), buckets
 
 
 def test_sessions_split_strictly_after_the_gap(spark):
@@ -154,5 +154,5 @@ def test_sessions_split_strictly_after_the_gap(spark):
             for i, m in enumerate(offsets)]
     df = spark.createDataFrame(rows, schemas.SENSOR_READINGS)
     got = sorted((r.reading_count, r.avg_speed)
-                 for r in telemetry.vehicle_sessions(df, bucket_minutes=45).collect())
+                 for r in telemetry.vehicle_sessions(df, num_buckets=3).collect())
     assert got == [(2, 3.5), (3, 1.0)]
