@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fleetscope.functions.time import utc_date, utc_month
 
@@ -29,15 +30,11 @@ DATE_COLUMN = "reading_month"
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The target as written so far, or None before the first merge."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    parts = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    if not any(name.startswith(f"{DATE_COLUMN}=") for name in parts):
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
         return None
-    return spark.read.parquet(path)
+    return df if EXTRACT_COLUMN in df.columns else None
 
 
 def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_id: int) -> int:
