@@ -11,6 +11,7 @@ state (see ``streaming.views.first_arrivals``); the default is exact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
@@ -112,6 +113,6 @@ def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None
     query.awaitTermination()
     try:
         log = spark.read.parquet(f"{root}/view")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], changes.schema).drop("deleted")
     return sessions.read_session_view(log)

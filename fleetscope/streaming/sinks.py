@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +57,7 @@ def read_changelog_view(spark: SparkSession, path: str, keys: Sequence[str],
     """
     try:
         log = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         if schema_of is None:
             raise
         return spark.createDataFrame([], schema_of.schema)

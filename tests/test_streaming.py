@@ -164,3 +164,11 @@ def test_late_reading_bridges_sessions_across_restart(spark, scratch):
     row = final[0]
     assert row.reading_count == 3 and row.avg_speed == 20.0
     assert row.session_start.replace(tzinfo=None) == t.replace(tzinfo=None)
+
+
+def test_view_without_any_rows_keeps_its_columns(spark, scratch):
+    loc = f"{scratch}/in"
+    t = dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc)
+    write_readings(loc, "a", [("a1", t, "V1", "gps", 10.0)], 1_700_000_000)
+    out = live.stream_battery_distribution(spark, loc)
+    assert out.count() == 0 and out.columns == ["bucket", "cnt"]
