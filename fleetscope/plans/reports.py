@@ -331,3 +331,9 @@ def idle_vehicles(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
 def vehicle_sessions(spark: SparkSession, location: str, gap_minutes: int = 30) -> DataFrame:
     """Driving sessions per vehicle from GPS readings."""
     return telemetry.vehicle_sessions(FleetData(spark, location).sensor_readings, gap_minutes)
+
+
+def service_after_alert(spark: SparkSession, location: str) -> DataFrame:
+    """For every alert, the vehicle's first service on or after the alert's UTC day."""
+    d = FleetData(spark, location)
+    return maintenance.service_after_alert(d.alert, d.maintenance)

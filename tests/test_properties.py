@@ -156,3 +156,33 @@ def test_sessions_split_strictly_after_the_gap(spark):
     got = sorted((r.reading_count, r.avg_speed)
                  for r in telemetry.vehicle_sessions(df, num_buckets=3).collect())
     assert got == [(2, 3.5), (3, 1.0)]
+
+
+def test_service_after_alert_does_not_depend_on_bucket_count(spark, data_root):
+    from fleetscope.operators import maintenance
+    from fleetscope.plans.tables import FleetData
+    from tests.conftest import duck_for, normalise, rows_of, same_rows
+
+    folder = f"{data_root}/odd"
+    d = FleetData(spark, folder)
+    want = [tuple(normalise(v) for v in r)
+            for r in duck_for(folder).execute(maintenance.SERVICE_AFTER_ALERT_SQL).fetchall()]
+    for buckets in [1, 5, 64]:
+        got = rows_of(maintenance.service_after_alert(d.alert, d.maintenance, num_buckets=buckets))
+        assert same_rows(got, want), buckets
+
+
+def test_service_on_the_alert_day_counts(spark):
+    from fleetscope.operators import maintenance
+
+    alert = spark.createDataFrame(
+        [(1, "V1", 1, "t", "High", dt.datetime(2024, 3, 5, 23, tzinfo=dt.timezone.utc)),
+         (2, "V1", 1, "t", "High", dt.datetime(2024, 3, 6, 1, tzinfo=dt.timezone.utc)),
+         (3, "V2", 1, "t", "High", dt.datetime(2024, 3, 6, 1, tzinfo=dt.timezone.utc))],
+        schemas.ALERT)
+    service = spark.createDataFrame(
+        [(10, "V1", "oil", dt.date(2024, 3, 5), None), (11, "V1", "oil", dt.date(2024, 3, 9), None),
+         (12, "v2", "oil", dt.date(2024, 3, 7), None)], schemas.MAINTENANCE)
+    got = {r.alert_id: (r.next_service_date, r.days_to_service)
+           for r in maintenance.service_after_alert(alert, service, num_buckets=2).collect()}
+    assert got == {1: (dt.date(2024, 3, 5), 0), 2: (dt.date(2024, 3, 9), 3), 3: (None, None)}

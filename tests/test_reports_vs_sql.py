@@ -89,6 +89,8 @@ CASES = {
                                   fleet.DRIVER_VEHICLE_ASSIGNMENT_SQL, False),
     "idle_vehicles": (reports.idle_vehicles, maintenance.IDLE_VEHICLES_SQL, False),
     "vehicle_sessions": (reports.vehicle_sessions, telemetry.VEHICLE_SESSIONS_SQL, False),
+    "service_after_alert": (reports.service_after_alert, maintenance.SERVICE_AFTER_ALERT_SQL,
+                            False),
 }
 
 
