@@ -1,6 +1,7 @@
 """Column helpers shared by the fleet reports."""
 
 from fleetscope.functions.bands import BATTERY_BANDS, battery_band
+from fleetscope.functions.buckets import balanced_buckets
 from fleetscope.functions.documents import CONTENT_FIELDS, content_key, unique_documents
 from fleetscope.functions.numeric import exact_mean, exact_percent
 from fleetscope.functions.time import (
@@ -15,6 +16,7 @@ from fleetscope.functions.time import (
 
 __all__ = [
     "BATTERY_BANDS",
+    "balanced_buckets",
     "CONTENT_FIELDS",
     "battery_band",
     "content_key",

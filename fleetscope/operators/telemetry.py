@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.bands import battery_band
+from fleetscope.functions.buckets import balanced_buckets
 from fleetscope.functions.documents import unique_documents
 from fleetscope.functions.time import (
     InstantLike,
@@ -26,7 +27,6 @@ from fleetscope.functions.time import (
 )
 from fleetscope.operators import sqltext
 from fleetscope.operators.reshape import category_shares, hierarchy_totals
-from fleetscope.session import checkpoint_root
 
 DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
 # Driving-event types that get their own column in the driver event matrix.
@@ -467,28 +467,19 @@ def vehicle_sessions(sensor_readings: DataFrame, gap_minutes: int = 30,
     range-partitioned on (vehicle, time, id) into ``num_buckets`` buckets
     (default: the shuffle partition count) whose bounds Spark samples from the
     data, so buckets hold similar numbers of rows however the readings are
-    skewed, and a bucket holds one time-ordered run per vehicle. Readings are
-    ordered within (vehicle, bucket); a small summary per (vehicle, bucket)
-    (first and last time, latest session start), ordered per vehicle, then
-    decides whether a bucket's first reading continues a session of an
-    earlier bucket, and which one. The bucketed readings are checkpointed to
-    the session's checkpoint folder.
+    skewed (see ``functions.buckets``). Readings are ordered within (vehicle,
+    bucket); a small summary per (vehicle, bucket) (first and last time,
+    latest session start), ordered per vehicle, then decides whether a
+    bucket's first reading continues a session of an earlier bucket, and
+    which one.
     """
-    spark = sensor_readings.sparkSession
-    checkpoint_root(spark)
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gap = gap_minutes * 60 * 1_000_000
-    docs = (
+    docs = balanced_buckets(
         unique_documents(
             _gps(sensor_readings).where(_vehicle().isNotNull())
             .select("_id", _vehicle().alias("vehicle_id"), "ts", "speed")
-        )
-        .withColumn("us", F.unix_micros("ts"))
-        .repartitionByRange(n, "vehicle_id", "us", "_id")
-        .withColumn("bucket", F.spark_partition_id())
-        # The bounds are sampled when the shuffle runs; writing the assignment
-        # out once keeps it identical for both uses below and across retries.
-        .checkpoint()
+        ).withColumn("us", F.unix_micros("ts")),
+        "vehicle_id", ["us", "_id"], num_buckets,
     )
     in_bucket = Window.partitionBy("vehicle_id", "bucket").orderBy("us", "_id")
     prev = F.lag("us").over(in_bucket)
