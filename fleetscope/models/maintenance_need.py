@@ -105,7 +105,8 @@ def snapshot_features(vehicle: DataFrame, maintenance: DataFrame, alert: DataFra
         F.coalesce(F.datediff(snap_day, last_service), F.lit(9999)).cast("double")
         .alias("days_since_service"),
         last_service.isNull().cast("double").alias("never_serviced"),
-        F.coalesce(F.sum("services").over(year), F.lit(0)).cast("double").alias("services_last_year"),
+        F.coalesce(F.sum("services").over(year), F.lit(0)).cast("double")
+        .alias("services_last_year"),
         F.coalesce("alerts", F.lit(0)).cast("double").alias("alerts_recent"),
         F.coalesce("high_alerts", F.lit(0)).cast("double").alias("high_alerts_recent"),
         F.coalesce("engine_temp", F.lit(0.0)).alias("engine_temp_recent"),

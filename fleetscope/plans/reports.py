@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.functions.time import InstantLike
 from fleetscope.operators import (
     approx,
     fleet,
@@ -75,7 +76,7 @@ def driver_vehicle_groups(spark: SparkSession, location: str) -> DataFrame:
 
 # Maintenance ----------------------------------------------------------------
 
-def vehicles_due_for_service(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def vehicles_due_for_service(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                              months: int = 2) -> DataFrame:
     """Vehicles last serviced strictly before ``as_of`` minus ``months``."""
     return maintenance.vehicles_due_for_service(FleetData(spark, location).vehicle, as_of, months)
@@ -87,7 +88,7 @@ def maintenance_records(spark: SparkSession, location: str) -> DataFrame:
     return maintenance.maintenance_records(d.maintenance, d.vehicle)
 
 
-def active_alerts(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def active_alerts(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                   hours: int = 48) -> DataFrame:
     """Alerts at or after ``as_of`` minus ``hours`` for known vehicles, newest first."""
     d = FleetData(spark, location)
@@ -118,14 +119,16 @@ def maintenance_cost_by_manufacturer_month(spark: SparkSession, location: str) -
     return maintenance.maintenance_cost_by_manufacturer_month(d.maintenance, d.vehicle)
 
 
-def service_backlog_by_manufacturer(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def service_backlog_by_manufacturer(spark: SparkSession, location: str,
+                                    as_of: InstantLike = DEFAULT_AS_OF,
                                     months: int = 2) -> DataFrame:
     """Per manufacturer: vehicles, vehicles overdue for service, vehicles undated."""
     return maintenance.service_backlog_by_manufacturer(FleetData(spark, location).vehicle,
                                                        as_of, months)
 
 
-def vehicle_health_summary(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def vehicle_health_summary(spark: SparkSession, location: str,
+                           as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
     """One health line per vehicle."""
     d = FleetData(spark, location)
     return maintenance.vehicle_health_summary(d.vehicle, d.sensor_readings, d.alert, as_of)
@@ -171,7 +174,7 @@ def driver_alert_rate(spark: SparkSession, location: str) -> DataFrame:
     return safety.driver_alert_rate(d.driver, d.trip, d.alert)
 
 
-def driver_safety_profile(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def driver_safety_profile(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                           days: int = 30) -> DataFrame:
     """Per driver: alert counts from fleet records, recent event counts from telemetry."""
     d = FleetData(spark, location)
@@ -186,13 +189,13 @@ def alerts_by_driver_name(spark: SparkSession, location: str) -> DataFrame:
 
 # Telemetry ------------------------------------------------------------------
 
-def hourly_average_speed(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def hourly_average_speed(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                          hours: int = 24) -> DataFrame:
     """Mean GPS speed per vehicle and UTC hour over the trailing ``hours``."""
     return telemetry.hourly_average_speed(FleetData(spark, location).sensor_readings, as_of, hours)
 
 
-def harsh_braking_by_driver(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def harsh_braking_by_driver(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                             days: int = 30) -> DataFrame:
     """Count and latest time of harsh-braking events per driver over ``days``."""
     return telemetry.harsh_braking_by_driver(FleetData(spark, location).behavior, as_of, days)
@@ -213,19 +216,19 @@ def battery_band_shares(spark: SparkSession, location: str) -> DataFrame:
     return telemetry.battery_band_shares(FleetData(spark, location).sensor_readings)
 
 
-def event_counts_by_driver(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def event_counts_by_driver(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                            days: int = 7) -> DataFrame:
     """Driving events per driver and exact event type over the trailing ``days``."""
     return telemetry.event_counts_by_driver(FleetData(spark, location).behavior, as_of, days)
 
 
-def event_hierarchy_totals(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def event_hierarchy_totals(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                            days: int = 7) -> DataFrame:
     """Tree-map totals of recent events: by event type, then by driver."""
     return telemetry.event_hierarchy_totals(FleetData(spark, location).behavior, as_of, days)
 
 
-def environmental_conditions(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def environmental_conditions(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                              days: int = 1) -> DataFrame:
     """Mean temperature, mean humidity and observations per road condition."""
     return telemetry.environmental_conditions(FleetData(spark, location).env_readings, as_of, days)
@@ -236,14 +239,16 @@ def environmental_conditions_daily(spark: SparkSession, location: str) -> DataFr
     return telemetry.environmental_conditions_daily(FleetData(spark, location).env_readings)
 
 
-def engine_readings_by_vehicle(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def engine_readings_by_vehicle(spark: SparkSession, location: str,
+                               as_of: InstantLike = DEFAULT_AS_OF,
                                hours: int = 24) -> DataFrame:
     """Engine temperature and fuel statistics per vehicle over the trailing ``hours``."""
     return telemetry.engine_readings_by_vehicle(FleetData(spark, location).sensor_readings,
                                                 as_of, hours)
 
 
-def fleet_speed_by_manufacturer_hour(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def fleet_speed_by_manufacturer_hour(spark: SparkSession, location: str,
+                                     as_of: InstantLike = DEFAULT_AS_OF,
                                      hours: int = 24) -> DataFrame:
     """Mean GPS speed and reporting vehicles per manufacturer and UTC hour."""
     d = FleetData(spark, location)
@@ -260,13 +265,13 @@ def top_vehicles_by_readings(spark: SparkSession, location: str, k: int = 10) ->
     return telemetry.top_vehicles_by_readings(FleetData(spark, location).sensor_readings, k)
 
 
-def driver_event_matrix(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def driver_event_matrix(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                         days: int = 30) -> DataFrame:
     """One row per driver, one count column per driving-event type."""
     return telemetry.driver_event_matrix(FleetData(spark, location).behavior, as_of, days)
 
 
-def hourly_speed_heatmap(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def hourly_speed_heatmap(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                          hours: int = 24) -> DataFrame:
     """Heat-map matrix of hourly mean GPS speed over the trailing day."""
     return telemetry.hourly_speed_heatmap(FleetData(spark, location).sensor_readings, as_of, hours)
@@ -321,7 +326,7 @@ def driver_vehicle_assignment(spark: SparkSession, location: str) -> DataFrame:
     return fleet.driver_vehicle_assignment(d.trip, d.vehicle)
 
 
-def idle_vehicles(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+def idle_vehicles(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
                   days: int = 7) -> DataFrame:
     """Vehicles with no trip and no telemetry document in the trailing ``days``."""
     d = FleetData(spark, location)
