@@ -10,6 +10,7 @@ schema so readers always find a table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,23 @@ def _save(spark: SparkSession, df: DataFrame, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def _save_all(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], out: str,
+              parallelism: int) -> list[tuple[str, int]]:
+    """Write every report to ``out/<name>``, ``parallelism`` Spark jobs at a time.
+
+    Reports are independent jobs; submitting several at once lets the
+    scheduler fill the cluster while small reports finish. A failing report
+    fails the refresh.
+    """
+    def save(name: str) -> tuple[str, int]:
+        return name, _save(spark, reports[name](), f"{out}/{name}")
+
+    if parallelism <= 1 or len(reports) <= 1:
+        return [save(name) for name in reports]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(save, list(reports)))
+
+
 def _fleet_reports(d: FleetData, as_of: InstantLike,
                    risk_threshold: int) -> dict[str, Callable[[], DataFrame]]:
     return {
@@ -74,21 +92,21 @@ def reports_for_role(role: str) -> list[str]:
 
 def refresh_role_views(spark: SparkSession, location: str, role: str = "all",
                        as_of: InstantLike = DEFAULT_AS_OF, risk_threshold: int = 5,
-                       output: str | None = None) -> DataFrame:
+                       output: str | None = None, parallelism: int = 4) -> DataFrame:
     """Run and save every saved fleet report tagged for ``role``.
 
     Returns ``query_name, row_count`` with the rows written per report.
     """
     out = output or work_dir(spark, "role-views")
-    reports = _fleet_reports(FleetData(spark, location), as_of, risk_threshold)
-    rows = [(name, _save(spark, reports[name](), f"{out}/{name}"))
-            for name in reports_for_role(role)]
+    saved = _fleet_reports(FleetData(spark, location), as_of, risk_threshold)
+    chosen = {name: saved[name] for name in reports_for_role(role)}
+    rows = _save_all(spark, chosen, out, parallelism)
     return spark.createDataFrame(rows, "query_name string, row_count bigint")
 
 
 def refresh_telemetry_views(spark: SparkSession, location: str,
                             as_of: InstantLike = DEFAULT_AS_OF,
-                            output: str | None = None) -> DataFrame:
+                            output: str | None = None, parallelism: int = 4) -> DataFrame:
     """Run and save all saved telemetry aggregations and the dataset overview.
 
     All reports share one ``as_of``. Returns ``query_name, row_count``.
@@ -109,7 +127,7 @@ def refresh_telemetry_views(spark: SparkSession, location: str,
         "dataset_overview": lambda: overview.dataset_overview(
             spark, {n: tables.table_path(location, n) for n in collections}),
     }
-    rows = [(name, _save(spark, make(), f"{out}/{name}")) for name, make in reports.items()]
+    rows = _save_all(spark, reports, out, parallelism)
     return spark.createDataFrame(rows, "query_name string, row_count bigint")
 
 
