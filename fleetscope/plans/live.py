@@ -42,14 +42,16 @@ def _run_append(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
 def stream_hourly_speed(spark: SparkSession, location: str, root: str | None = None,
                         dedup_horizon: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean GPS speed per vehicle and UTC hour over all time, updated per micro-batch."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.hourly_speed(readings, dedup_horizon), ["vehicle_id", "hour"],
-                          root or work_dir(spark, "stream-hourly-speed"))
+    return _run_changelog(spark, views.hourly_speed(readings, dedup_horizon),
+                          ["vehicle_id", "hour"], root or work_dir(spark, "stream-hourly-speed"))
 
 
 def stream_hourly_speed_watermarked(spark: SparkSession, location: str, root: str | None = None,
                                     lateness: str = "10 minutes",
                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly GPS speed per vehicle, emitted once per hour closed by the watermark."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
     return _run_append(spark, views.hourly_speed_watermarked(readings, lateness),
                        root or work_dir(spark, "stream-hourly-speed-wm"))
@@ -57,6 +59,7 @@ def stream_hourly_speed_watermarked(spark: SparkSession, location: str, root: st
 
 def stream_latest_reading(spark: SparkSession, location: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each vehicle's newest document, upserted by vehicle id."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
     return _run_changelog(spark, views.latest_reading(readings), ["vehicle_id"],
                           root or work_dir(spark, "stream-latest-reading"))
@@ -65,6 +68,7 @@ def stream_latest_reading(spark: SparkSession, location: str, root: str | None =
 def stream_battery_distribution(spark: SparkSession, location: str, root: str | None = None,
                                 dedup_horizon: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of battery documents per voltage band."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
     return _run_changelog(spark, views.battery_distribution(readings, dedup_horizon), ["bucket"],
                           root or work_dir(spark, "stream-battery"))
@@ -73,6 +77,7 @@ def stream_battery_distribution(spark: SparkSession, location: str, root: str |
 def stream_environmental_conditions(spark: SparkSession, location: str, root: str | None = None,
                                     dedup_horizon: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running hourly road-condition statistics."""
     env = _stream(spark, location, "env_readings", max_files_per_trigger)
     return _run_changelog(spark, views.environmental_conditions(env, dedup_horizon), ["road_condition", "hour"],
                           root or work_dir(spark, "stream-environment"))
@@ -81,6 +86,7 @@ def stream_environmental_conditions(spark: SparkSession, location: str, root: st
 def stream_harsh_braking_counts(spark: SparkSession, location: str, root: str | None = None,
                                 dedup_horizon: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running harsh-braking count and latest time per driver."""
     behavior = _stream(spark, location, "behavior", max_files_per_trigger)
     return _run_changelog(spark, views.harsh_braking_counts(behavior, dedup_horizon), ["driver_id"],
                           root or work_dir(spark, "stream-harsh-braking"))
@@ -89,6 +95,7 @@ def stream_harsh_braking_counts(spark: SparkSession, location: str, root: str |
 def stream_dedup_readings(spark: SparkSession, location: str, root: str | None = None,
                           dedup_horizon: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every document once, on its first arrival, appended to files."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
     return _run_append(spark, views.dedup_readings(readings, dedup_horizon),
                        root or work_dir(spark, "stream-dedup"))
@@ -96,6 +103,7 @@ def stream_dedup_readings(spark: SparkSession, location: str, root: str | None =
 
 def stream_alert_feed(spark: SparkSession, location: str, root: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts of known vehicles with make and model, appended as they arrive."""
     alerts = _stream(spark, location, "alert", max_files_per_trigger)
     vehicle = read_table(spark, location, "vehicle", None)
     return _run_append(spark, views.alert_feed(alerts, vehicle),
