@@ -221,7 +221,7 @@ SELECT 2 AS level, event_type, driver, CAST(n AS BIGINT) AS value FROM c
 """
 
 
-def _road_stats(df: DataFrame) -> list:
+def _road_stats() -> list:
     return [
         F.avg("temperature").alias("avg_temperature"),
         F.avg("humidity").alias("avg_humidity"),
@@ -250,7 +250,7 @@ def environmental_conditions(env_readings: DataFrame, as_of: InstantLike = DEFAU
         .drop("ts")
     )
     return (
-        docs.groupBy("road_condition").agg(*_road_stats(docs))
+        docs.groupBy("road_condition").agg(*_road_stats())
         .orderBy(F.desc("reading_count"), F.asc("road_condition"))
     )
 
@@ -266,7 +266,7 @@ GROUP BY 1 ORDER BY reading_count DESC, road_condition NULLS FIRST
 def environmental_conditions_daily(env_readings: DataFrame) -> DataFrame:
     """Daily mean temperature, humidity and observations per road condition."""
     docs = unique_documents(_road_docs(env_readings))
-    return docs.groupBy(utc_date("ts").alias("day"), "road_condition").agg(*_road_stats(docs))
+    return docs.groupBy(utc_date("ts").alias("day"), "road_condition").agg(*_road_stats())
 
 
 ENVIRONMENTAL_CONDITIONS_DAILY_SQL = f"""
