@@ -172,3 +172,27 @@ def test_view_without_any_rows_keeps_its_columns(spark, scratch):
     write_readings(loc, "a", [("a1", t, "V1", "gps", 10.0)], 1_700_000_000)
     out = live.stream_battery_distribution(spark, loc)
     assert out.count() == 0 and out.columns == ["bucket", "cnt"]
+
+
+def test_alert_feed_and_battery_view_resume_without_loss_or_duplicates(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    loc = f"{scratch}/in"
+    os.makedirs(loc)
+    os.symlink(f"{src}/vehicle.parquet", f"{loc}/vehicle.parquet")
+    for name in ["alert", "sensor_readings"]:
+        write_chunks(f"{src}/{name}.parquet", loc, name, CHUNKS, 0, 2)
+    live.stream_alert_feed(spark, loc, root=f"{scratch}/feed", max_files_per_trigger=1).count()
+    live.stream_battery_distribution(spark, loc, root=f"{scratch}/bat", max_files_per_trigger=1)
+    for name in ["alert", "sensor_readings"]:
+        write_chunks(f"{src}/{name}.parquet", loc, name, CHUNKS, 2, CHUNKS)
+    feed = live.stream_alert_feed(spark, loc, root=f"{scratch}/feed", max_files_per_trigger=1)
+    want = _sql_rows(src, """
+        SELECT a.alert_id, v.vehicle_id, v.manufacturer, v.vehicle_model, a.alert_type,
+               a.severity_level, a.alert_timestamp
+        FROM alert a JOIN vehicle v ON a.vehicle_id = v.vehicle_id""")
+    assert same_rows(rows_of(feed), want)
+    assert feed.count() == feed.select("alert_id").distinct().count()
+    bands = live.stream_battery_distribution(spark, loc, root=f"{scratch}/bat",
+                                             max_files_per_trigger=1)
+    assert same_rows(rows_of(bands), rows_of(
+        telemetry.battery_status_distribution(FleetData(spark, src).sensor_readings)))
