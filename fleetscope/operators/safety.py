@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from fleetscope.functions.documents import unique_documents
 from fleetscope.functions.numeric import exact_mean, exact_percent
-from fleetscope.functions.time import InstantLike, trailing_cutoff, utc_date
+from fleetscope.functions.time import InstantLike, trailing_cutoff, utc_date, utc_hour
 from fleetscope.operators import sqltext
 from fleetscope.operators.fleet import driver_performance
 from fleetscope.operators.reshape import category_shares, pivot_mean, stacked_totals
@@ -298,3 +298,51 @@ SELECT name, CAST(SUM(alert_count) AS BIGINT) AS value FROM (
   GROUP BY d.driver_id, d.name
 ) GROUP BY name
 """
+
+
+def braking_alert_correlation(behavior: DataFrame, alert: DataFrame) -> DataFrame:
+    """Per driver and UTC hour: harsh-braking events and collision-warning alerts.
+
+    One row per (driver_id, hour) with at least one of either; the other
+    count is 0. Only the exact texts ``harsh_braking`` and
+    ``collision_warning`` count; events count each document once; rows
+    without a driver or a time are left out. Both sides are reduced to
+    counts per (driver, hour) before a full outer join, so no event is ever
+    paired with an alert.
+    """
+    events = unique_documents(
+        behavior.where((F.col("event_type") == F.lit("harsh_braking"))
+                       & F.col("meta.driver_id").isNotNull() & F.col("ts").isNotNull())
+        .select("_id", F.col("meta.driver_id").alias("driver_id"), "ts")
+    ).groupBy("driver_id", utc_hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("harsh_braking_events"))
+    alerts = (
+        alert.where((F.col("alert_type") == F.lit("collision_warning"))
+                    & F.col("driver_id").isNotNull() & F.col("alert_timestamp").isNotNull())
+        .groupBy("driver_id", utc_hour("alert_timestamp").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("collision_alerts"))
+    )
+    return events.join(alerts, ["driver_id", "hour"], "full").select(
+        "driver_id", "hour",
+        F.coalesce("harsh_braking_events", F.lit(0)).cast("bigint").alias("harsh_braking_events"),
+        F.coalesce("collision_alerts", F.lit(0)).cast("bigint").alias("collision_alerts"),
+    )
+
+
+BRAKING_ALERT_CORRELATION_SQL = f"""
+WITH e AS (
+  SELECT meta.driver_id AS driver_id, {sqltext.utc_hour('ts')} AS hour, COUNT(*) AS n
+  FROM {sqltext.unique('behavior')}
+  WHERE event_type = 'harsh_braking' AND meta.driver_id IS NOT NULL AND ts IS NOT NULL
+  GROUP BY 1, 2
+), a AS (
+  SELECT driver_id, {sqltext.utc_hour('alert_timestamp')} AS hour, COUNT(*) AS n
+  FROM alert
+  WHERE alert_type = 'collision_warning' AND driver_id IS NOT NULL AND alert_timestamp IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT COALESCE(e.driver_id, a.driver_id) AS driver_id, COALESCE(e.hour, a.hour) AS hour,
+       CAST(COALESCE(e.n, 0) AS BIGINT) AS harsh_braking_events,
+       CAST(COALESCE(a.n, 0) AS BIGINT) AS collision_alerts
+FROM e FULL OUTER JOIN a ON e.driver_id = a.driver_id AND e.hour = a.hour
+"""

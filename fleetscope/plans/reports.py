@@ -342,3 +342,9 @@ def service_after_alert(spark: SparkSession, location: str) -> DataFrame:
     """For every alert, the vehicle's first service on or after the alert's UTC day."""
     d = FleetData(spark, location)
     return maintenance.service_after_alert(d.alert, d.maintenance)
+
+
+def braking_alert_correlation(spark: SparkSession, location: str) -> DataFrame:
+    """Per driver and UTC hour: harsh-braking events and collision-warning alerts."""
+    d = FleetData(spark, location)
+    return safety.braking_alert_correlation(d.behavior, d.alert)

@@ -91,6 +91,8 @@ CASES = {
     "vehicle_sessions": (reports.vehicle_sessions, telemetry.VEHICLE_SESSIONS_SQL, False),
     "service_after_alert": (reports.service_after_alert, maintenance.SERVICE_AFTER_ALERT_SQL,
                             False),
+    "braking_alert_correlation": (reports.braking_alert_correlation,
+                                  safety.BRAKING_ALERT_CORRELATION_SQL, False),
 }
 
 
