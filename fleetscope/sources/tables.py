@@ -77,11 +77,14 @@ def read_table(spark: SparkSession, location: str, name: str,
                namespace: str | None = DEFAULT_NAMESPACE, *, fmt: str = "parquet",
                pattern: str = DEFAULT_PATTERN, strict: bool = False,
                jdbc_properties: Mapping[str, str] | None = None,
-               num_partitions: int | None = None) -> DataFrame:
+               num_partitions: int | None = None,
+               options: Mapping[str, str] | None = None) -> DataFrame:
     """Read one fleet table or telemetry collection with its declared schema.
 
     With ``strict`` the stored schema is checked first (a footer read), and a
     missing column or a different type raises instead of failing mid-job.
+    ``options`` go to the reader as they are (for example a connector's
+    settings, or ``recursiveFileLookup``).
     """
     declared = schemas.ALL_DATASETS[name]
     if location.startswith("jdbc:"):
@@ -89,8 +92,9 @@ def read_table(spark: SparkSession, location: str, name: str,
                           jdbc_properties, num_partitions)
     path = table_path(location, name, namespace, pattern)
     if strict:
-        return check_schema(spark.read.format(fmt).load(path), declared, name)
-    reader = spark.read.schema(declared)
+        return check_schema(spark.read.format(fmt).options(**dict(options or {})).load(path),
+                            declared, name)
+    reader = spark.read.schema(declared).options(**dict(options or {}))
     if fmt == "json":
         # A measure that is not a number reads as NULL; the rest of the
         # document is kept.
@@ -99,7 +103,8 @@ def read_table(spark: SparkSession, location: str, name: str,
 
 
 def read_documents(spark: SparkSession, location: str, name: str, *, fmt: str = "parquet",
-                   pattern: str = DEFAULT_PATTERN) -> DataFrame:
+                   pattern: str = DEFAULT_PATTERN,
+                   options: Mapping[str, str] | None = None) -> DataFrame:
     """Read a telemetry collection with its declared nested schema.
 
     Fields a document lacks read as NULL. Structs stay nested; column pruning
@@ -108,7 +113,7 @@ def read_documents(spark: SparkSession, location: str, name: str, *, fmt: str =
     """
     if name not in schemas.TELEMETRY_COLLECTIONS:
         raise KeyError(f"{name} is not a telemetry collection")
-    return read_table(spark, location, name, None, fmt=fmt, pattern=pattern)
+    return read_table(spark, location, name, None, fmt=fmt, pattern=pattern, options=options)
 
 
 def _write_and_count(spark: SparkSession, df: DataFrame, path: str, fmt: str) -> int:
