@@ -16,10 +16,12 @@ only its share of one micro-batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,6 +38,11 @@ STATE_SCHEMA = (
 )
 STATE_FIELDS = ["starts", "ends", "counts", "sums", "speeds"]
 
+# The state function runs in Python workers on the executors. Shipping this
+# module's functions by value means executors need only pandas and numpy, not
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def merge_sessions(sessions: pd.DataFrame, gap_us: int) -> pd.DataFrame:
     """Merge intervals ``start..end`` that lie within ``gap_us`` of each other.
