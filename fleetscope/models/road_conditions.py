@@ -64,6 +64,8 @@ def road_condition_classifier(env_readings: DataFrame, train_before: InstantLike
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         forest,
     ])
+    if train.limit(1).count() == 0:
+        raise ValueError("no labelled road observation before the training cut-off")
     model = pipeline.fit(train)
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_condition", labels=labels)

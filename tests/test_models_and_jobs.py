@@ -105,3 +105,11 @@ def test_no_python_udf_and_no_cartesian_products(spark, data_root):
         plan = _plan(getattr(reports, name)(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_classifier_without_training_data_says_so(spark):
+    import pytest
+
+    empty = spark.createDataFrame([], schemas.ENV_READINGS)
+    with pytest.raises(ValueError, match="no labelled road observation"):
+        road_conditions.road_condition_classifier(empty)
