@@ -348,3 +348,9 @@ def braking_alert_correlation(spark: SparkSession, location: str) -> DataFrame:
     """Per driver and UTC hour: harsh-braking events and collision-warning alerts."""
     d = FleetData(spark, location)
     return safety.braking_alert_correlation(d.behavior, d.alert)
+
+
+def sensor_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Installed sensors of known vehicles and whether their telemetry arrives."""
+    d = FleetData(spark, location)
+    return maintenance.sensor_coverage(d.vehicle, d.sensor, d.sensor_readings)

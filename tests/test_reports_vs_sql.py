@@ -93,6 +93,7 @@ CASES = {
                             False),
     "braking_alert_correlation": (reports.braking_alert_correlation,
                                   safety.BRAKING_ALERT_CORRELATION_SQL, False),
+    "sensor_coverage": (reports.sensor_coverage, maintenance.SENSOR_COVERAGE_SQL, False),
 }
 
 
