@@ -3,10 +3,10 @@
 Every report filters first (the predicates on ``meta.sensor_type``, ``ts`` and
 ``event_type`` reach the Parquet scan, nested fields included), projects the
 few fields it needs, and only then removes same-``_id`` copies, so the
-de-duplication shuffle is as small as it can be and is hashed on the whole
-projected row (``_id`` included),
-which no vehicle skew can unbalance. Aggregations are partial per task before
-their shuffle.
+de-duplication shuffle is as small as it can be. It is hashed on the whole
+projected row, ``_id`` included, which no vehicle skew can unbalance, and
+copies are collapsed per task before it. Aggregations are partial per task
+before their shuffle.
 """
 
 from __future__ import annotations
