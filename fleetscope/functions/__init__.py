@@ -2,7 +2,12 @@
 
 from fleetscope.functions.bands import BATTERY_BANDS, battery_band
 from fleetscope.functions.buckets import balanced_buckets
-from fleetscope.functions.documents import CONTENT_FIELDS, content_key, unique_documents
+from fleetscope.functions.documents import (
+    CONTENT_FIELDS,
+    content_key,
+    newest_per_key,
+    unique_documents,
+)
 from fleetscope.functions.numeric import exact_mean, exact_percent
 from fleetscope.functions.time import (
     instant,
@@ -24,6 +29,7 @@ __all__ = [
     "exact_percent",
     "instant",
     "months_before",
+    "newest_per_key",
     "parse_instant",
     "trailing_cutoff",
     "unique_documents",

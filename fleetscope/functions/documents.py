@@ -40,3 +40,26 @@ def content_key(df: DataFrame, fields: list[str] | None = None) -> Column:
     """
     names = fields if fields is not None else [c for c in CONTENT_FIELDS if c in df.columns]
     return F.struct(*[F.col(c) for c in names])
+
+
+def newest_per_key(df: DataFrame, key: str, values: list[str], time_col: str = "ts",
+                   tie_col: str = "_id") -> DataFrame:
+    """One row per ``key`` (NULL is a group of its own) taken from its row with the
+    greatest ``time_col``, and among those the greatest ``tie_col``.
+
+    Two hash aggregations instead of one sort-based one: the newest time per
+    key (fixed-width, partial per task), then, among the few rows at exactly
+    that time (a semi-join with the per-key table, which Spark broadcasts when
+    it is small), ``max_by`` on the tie column. Returns ``key``, ``time_col``
+    and ``values``; a value the chosen row lacks stays NULL.
+    """
+    newest = df.groupBy(key).agg(F.max(time_col).alias("_newest")).withColumnRenamed(key, "_key")
+    at_newest = df.join(
+        newest,
+        F.col(key).eqNullSafe(F.col("_key")) & F.col(time_col).eqNullSafe(F.col("_newest")),
+        "left_semi",
+    )
+    picked = at_newest.groupBy(key).agg(
+        F.max_by(F.struct(time_col, *values), F.col(tie_col)).alias("_row")
+    )
+    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in [time_col, *values]])

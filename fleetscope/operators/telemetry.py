@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.bands import battery_band
 from fleetscope.functions.buckets import balanced_buckets
-from fleetscope.functions.documents import unique_documents
+from fleetscope.functions.documents import newest_per_key, unique_documents
 from fleetscope.functions.time import (
     InstantLike,
     parse_instant,
@@ -110,16 +110,13 @@ def latest_reading_per_vehicle(sensor_readings: DataFrame) -> DataFrame:
 
     The newest is the greatest ``ts``, then the greatest ``_id``. Its
     measures are reported as they are: a field it lacks stays NULL and is
-    never filled from an older document. ``max_by`` keeps one candidate per
-    vehicle and task before the shuffle, so a vehicle with a tenth of all
-    documents is reduced like any other.
+    never filled from an older document. Computed with ``newest_per_key``:
+    hash aggregates only, each partial per task, so a vehicle with a tenth of
+    all documents is reduced like any other.
     """
-    latest = sensor_readings.groupBy(_vehicle().alias("vehicle_id")).agg(
-        F.max_by(
-            F.struct("ts", "speed", "fuel_level", "engine_temp"), F.struct("ts", "_id")
-        ).alias("doc")
-    )
-    return latest.select("vehicle_id", "doc.ts", "doc.speed", "doc.fuel_level", "doc.engine_temp")
+    docs = sensor_readings.select(_vehicle().alias("vehicle_id"), "ts", "_id", "speed",
+                                  "fuel_level", "engine_temp")
+    return newest_per_key(docs, "vehicle_id", ["speed", "fuel_level", "engine_temp"])
 
 
 LATEST_READING_PER_VEHICLE_SQL = """
@@ -341,14 +338,13 @@ GROUP BY 1, 2
 
 def latest_battery_by_vehicle(sensor_readings: DataFrame) -> DataFrame:
     """Each vehicle's newest battery voltage (greatest ``ts``, then ``_id``) and band."""
-    latest = (
+    docs = (
         sensor_readings.where((_sensor_type() == F.lit("battery")) & _vehicle().isNotNull())
-        .groupBy(_vehicle().alias("vehicle_id"))
-        .agg(F.max_by(F.struct("ts", F.col("readings.voltage").alias("voltage")),
-                      F.struct("ts", "_id")).alias("doc"))
+        .select(_vehicle().alias("vehicle_id"), "ts", "_id",
+                F.col("readings.voltage").alias("voltage"))
     )
-    return latest.select("vehicle_id", "doc.ts", "doc.voltage",
-                         battery_band("doc.voltage").alias("band"))
+    latest = newest_per_key(docs, "vehicle_id", ["voltage"])
+    return latest.select("vehicle_id", "ts", "voltage", battery_band("voltage").alias("band"))
 
 
 LATEST_BATTERY_BY_VEHICLE_SQL = f"""
