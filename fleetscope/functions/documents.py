@@ -47,10 +47,11 @@ def newest_per_key(df: DataFrame, key: str, values: list[str], time_col: str = "
     """One row per ``key`` (NULL is a group of its own) taken from its row with the
     greatest ``time_col``, and among those the greatest ``tie_col``.
 
-    Two hash aggregations instead of one sort-based one: the newest time per
-    key (fixed-width, partial per task), then, among the few rows at exactly
-    that time (a semi-join with the per-key table, which Spark broadcasts when
-    it is small), ``max_by`` on the tie column. Returns ``key``, ``time_col``
+    All rows go through one hash aggregation only: the newest time per key
+    (fixed-width, partial per task). Then, among the few rows at exactly that
+    time (a semi-join with the per-key table, which Spark broadcasts when it
+    is small), ``max_by`` picks the greatest tie column; its struct buffer
+    needs a sort-based aggregate, but only over those few rows. Returns ``key``, ``time_col``
     and ``values``; a value the chosen row lacks stays NULL.
     """
     newest = df.groupBy(key).agg(F.max(time_col).alias("_newest")).withColumnRenamed(key, "_key")
