@@ -130,7 +130,8 @@ def vehicle_session_changes(readings: DataFrame, gap_minutes: int = 30,
 
 
 def read_session_view(log: DataFrame) -> DataFrame:
-    """The current sessions from a changelog of session changes."""
+    """The current sessions from a changelog of session changes (see
+    ``sinks.read_changelog`` for reading one that has been compacted)."""
     keys = ["vehicle_id", "session_start"]
     values = ["session_end", "reading_count", "avg_speed", "deleted"]
     latest = log.groupBy(*keys).agg(

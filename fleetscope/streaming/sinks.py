@@ -6,10 +6,17 @@
   ``batch_id=<n>``; a replayed batch replaces its own partition, so the log is
   exactly-once. ``read_changelog_view`` upserts it: the latest row per key.
 * ``replace_table``: each micro-batch replaces the table (complete mode).
+
+A changelog grows with every micro-batch, and so does reading it.
+``compact_changelog`` writes the view as it stands through the last committed
+batch into a new snapshot folder; readers given that snapshot read only the
+batches after it. Nothing is changed or deleted in place, so a compaction can
+run while the stream writes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -49,23 +56,69 @@ def changelog(stream: DataFrame, path: str, checkpoint: str,
     return _writer(stream, checkpoint, trigger, mode).foreachBatch(_changelog_batch(path)).start()
 
 
+def _latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the whole row of its latest batch (``batch_id`` included)."""
+    values = [c for c in log.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def _snapshot_through(snapshot: str) -> int:
+    match = re.search(r"through=(\d+)/?$", snapshot)
+    if not match:
+        raise ValueError(f"not a changelog snapshot folder: {snapshot}")
+    return int(match.group(1))
+
+
+def read_changelog(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
+    """The changelog rows, starting from ``snapshot`` when one is given."""
+    log = spark.read.parquet(path)
+    if snapshot is None:
+        return log
+    through = _snapshot_through(snapshot)
+    base = spark.read.parquet(snapshot).select(*log.columns)
+    return base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(through)))
+
+
 def read_changelog_view(spark: SparkSession, path: str, keys: Sequence[str],
-                        schema_of: DataFrame | None = None) -> DataFrame:
+                        schema_of: DataFrame | None = None,
+                        snapshot: str | None = None) -> DataFrame:
     """The upserted view of a changelog: per key, the row of the latest batch.
 
     With no batch written yet, an empty view with ``schema_of``'s columns.
+    ``snapshot`` is a folder written by ``compact_changelog``.
     """
     try:
-        log = spark.read.parquet(path)
+        log = read_changelog(spark, path, snapshot)
     except AnalysisException:
         if schema_of is None:
             raise
         return spark.createDataFrame([], schema_of.schema)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return _latest_rows(log, keys).drop(BATCH_COLUMN)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], snapshots: str,
+                      previous: str | None = None) -> str | None:
+    """Write the view through the last committed batch to ``snapshots/through=<n>``.
+
+    The newest batch folder may still be written or replayed by the running
+    stream, so the snapshot stops one batch before it. ``previous`` is the
+    snapshot the compaction starts from, if any. Returns the new snapshot
+    folder, or None when there is nothing new to compact.
+    """
+    log = read_changelog(spark, path, previous)
+    newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    through = int(newest) - 1
+    if through < 0 or (previous is not None and through <= _snapshot_through(previous)):
+        return None
+    folder = f"{snapshots.rstrip('/')}/through={through}"
+    committed = log.where(F.col(BATCH_COLUMN) <= F.lit(through))
+    _latest_rows(committed, keys).write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def _replace_batch(path: str) -> Callable[[DataFrame, int], None]:

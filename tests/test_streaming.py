@@ -196,3 +196,27 @@ def test_alert_feed_and_battery_view_resume_without_loss_or_duplicates(spark, da
                                              max_files_per_trigger=1)
     assert same_rows(rows_of(bands), rows_of(
         telemetry.battery_status_distribution(FleetData(spark, src).sensor_readings)))
+
+
+def test_compacted_changelog_reads_the_same_view(spark, data_root, scratch):
+    from fleetscope.streaming import sinks
+
+    src = f"{data_root}/sf0.01"
+    loc, root = f"{scratch}/in", f"{scratch}/run"
+    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 0, 3)
+    live.stream_hourly_speed(spark, loc, root=root, max_files_per_trigger=1).count()
+    keys = ["vehicle_id", "hour"]
+    snapshot = sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots")
+    assert snapshot is not None and snapshot.endswith("through=1")
+    # A second compaction with nothing new committed writes nothing.
+    assert sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots",
+                                   previous=snapshot) is None
+    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 3, CHUNKS)
+    full = live.stream_hourly_speed(spark, loc, root=root, max_files_per_trigger=1)
+    from_snapshot = sinks.read_changelog_view(spark, f"{root}/view", keys, snapshot=snapshot)
+    assert same_rows(rows_of(from_snapshot), rows_of(full))
+    later = sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots",
+                                    previous=snapshot)
+    assert later is not None and later.endswith("through=2")
+    assert same_rows(rows_of(sinks.read_changelog_view(spark, f"{root}/view", keys,
+                                                       snapshot=later)), rows_of(full))
