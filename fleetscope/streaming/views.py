@@ -50,15 +50,20 @@ def hourly_speed(readings: DataFrame, dedup_horizon: str | None = None) -> DataF
     )
 
 
-def hourly_speed_watermarked(readings: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def hourly_speed_watermarked(readings: DataFrame, lateness: str = "10 minutes",
+                             max_clock_ahead: str = "1 day") -> DataFrame:
     """Hourly GPS speed per vehicle, emitted once when its hour closes; append mode.
 
     The watermark trails the newest ``ts`` seen by ``lateness``; a reading
     for an hour that has already closed is dropped. Copies are removed within
-    the same watermark.
+    the same watermark. Readings dated more than ``max_clock_ahead`` after the
+    time they are processed come from a faulty device clock and are left out:
+    one of them would otherwise move the watermark years ahead and drop every
+    later reading.
     """
+    plausible = F.col("ts") <= F.current_timestamp() + F.expr(f"INTERVAL {max_clock_ahead}")
     docs = (
-        readings.where(F.col("meta.sensor_type") == F.lit("gps"))
+        readings.where((F.col("meta.sensor_type") == F.lit("gps")) & plausible)
         .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed")
         .withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["_id"])

@@ -220,3 +220,21 @@ def test_compacted_changelog_reads_the_same_view(spark, data_root, scratch):
     assert later is not None and later.endswith("through=2")
     assert same_rows(rows_of(sinks.read_changelog_view(spark, f"{root}/view", keys,
                                                        snapshot=later)), rows_of(full))
+
+
+def test_future_clock_fault_does_not_close_the_stream(spark, scratch):
+    loc = f"{scratch}/in"
+    t = dt.datetime(2024, 3, 1, 10, 5, tzinfo=dt.timezone.utc)
+    # Made-up readings: the second comes from a device clock years ahead.
+    write_readings(loc, "a", [("1", t, "V1", "gps", 10.0)], 1_700_000_000)
+    write_readings(loc, "b", [("2", dt.datetime(2099, 1, 1, tzinfo=dt.timezone.utc), "V1", "gps",
+                               50.0)], 1_700_000_010)
+    write_readings(loc, "c", [("3", t + dt.timedelta(hours=1), "V1", "gps", 20.0)], 1_700_000_020)
+    write_readings(loc, "d", [("4", t + dt.timedelta(hours=3), "V1", "gps", 30.0)], 1_700_000_030)
+    write_readings(loc, "e", [("5", t + dt.timedelta(hours=6), "V1", "gps", 0.0)], 1_700_000_040)
+    write_readings(loc, "f", [("6", t + dt.timedelta(hours=7), "V1", "gps", 0.0)], 1_700_000_050)
+    got = {r.hour.replace(tzinfo=None): r.avg_speed for r in
+           live.stream_hourly_speed_watermarked(spark, loc, max_files_per_trigger=1).collect()}
+    assert got[dt.datetime(2024, 3, 1, 10)] == 10.0
+    assert got[dt.datetime(2024, 3, 1, 13)] == 30.0
+    assert all(h.year == 2024 for h in got)
