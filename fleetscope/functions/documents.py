@@ -26,6 +26,11 @@ def unique_documents(df: DataFrame, id_col: str = "_id") -> DataFrame:
     would need ``first()`` over strings, which Spark can only run as a
     sort-based aggregate.) Call this after filtering and projecting, so the
     shuffle carries only the rows and columns the report needs.
+
+    Grouping normalises floating-point keys (``-0.0`` becomes ``0.0``, every
+    NaN the same NaN), which no aggregate can tell apart. Jobs that write
+    documents out keep one row per ``_id`` with ``dropDuplicates`` instead,
+    so values stay exactly as stored.
     """
     if id_col not in df.columns:
         raise ValueError(f"unique_documents needs the document id column {id_col!r}")

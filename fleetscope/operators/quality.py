@@ -51,7 +51,8 @@ def quarantine_invalid_readings(sensor_readings: DataFrame, clean_path: str, qua
     """
     spark = sensor_readings.sparkSession
     columns = list(sensor_readings.columns)
-    checked = reading_problems(unique_documents(sensor_readings), as_of).persist(
+    # One row per _id, written as read (a distinct would rewrite -0.0 as 0.0).
+    checked = reading_problems(sensor_readings.dropDuplicates(["_id"]), as_of).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -79,11 +80,15 @@ def collapse_resent_readings(sensor_readings: DataFrame) -> DataFrame:
 
     Content is every field but ``_id``; grouping treats NULL as NULL and NaN
     as NaN. Grouping on the content (which includes the time) spreads the
-    work evenly and is partially aggregated per task.
+    work evenly and is partially aggregated per task. The kept row is taken
+    whole with ``min_by``, so its values are exactly as stored.
     """
     content = _content_columns(sensor_readings)
-    kept = sensor_readings.groupBy(*content).agg(F.min("_id").alias("_id"))
-    return kept.select("_id", *content)
+    columns = sensor_readings.columns
+    kept = sensor_readings.groupBy(*content).agg(
+        F.min_by(F.struct(*columns), F.col("_id")).alias("_row")
+    )
+    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def resent_readings_report(sensor_readings: DataFrame) -> DataFrame:

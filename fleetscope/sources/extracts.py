@@ -40,12 +40,13 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_id: int) -> int:
     """Merge one extract into ``target``; returns the documents it inserted.
 
-    The extract's copies (identical rows) are removed; documents already
+    The extract's copies are removed (one row per ``_id``, values kept as
+    they are); documents already
     held by *another* extract are left out. Excluding its own partitions
     makes the merge repeatable. The de-duplicated extract is kept (memory,
     then disk) while its months are listed and it is anti-joined.
     """
-    fresh = extract.distinct().withColumn(DATE_COLUMN, utc_month(utc_date("ts"))).persist(
+    fresh = extract.dropDuplicates(["_id"]).withColumn(DATE_COLUMN, utc_month(utc_date("ts"))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:

@@ -27,7 +27,8 @@ def partition_readings_by_date(readings: DataFrame, path: str, *, time_col: str
     Rows are range-partitioned on (date, ts, _id): a busy date is split over
     several tasks and files instead of landing in one, and the copies of a
     document (identical rows, so the same date, ``ts`` and ``_id``) meet in
-    one partition, so they are removed there without another shuffle. Only the dates present in
+    one partition, so they are removed there without another shuffle. The
+    kept row is written as it was read, bit for bit. Only the dates present in
     ``readings`` are replaced on a re-run; other dates stay.
 
     Returns ``reading_date, reading_count`` read back from the written layout.
@@ -37,7 +38,7 @@ def partition_readings_by_date(readings: DataFrame, path: str, *, time_col: str
     dated = readings.withColumn(DATE_COLUMN, utc_date(time_col))
     laid_out = (
         dated.repartitionByRange(n, DATE_COLUMN, time_col, id_col)
-        .distinct()
+        .dropDuplicates([DATE_COLUMN, time_col, id_col])
         .sortWithinPartitions(DATE_COLUMN, time_col)
     )
     (
