@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope import schemas
 from fleetscope.sources.tables import read_documents, read_table
 
 
@@ -56,3 +57,22 @@ class FleetData:
     @property
     def env_readings(self) -> DataFrame:
         return self.documents("env_readings")
+
+
+def register_views(spark: SparkSession, location: str, namespace: str | None = None,
+                   prefix: str = "") -> list[str]:
+    """Register the nine datasets of ``location`` as Spark SQL temporary views.
+
+    Each view reads its dataset with the declared schema (telemetry stays
+    nested, so SQL reaches ``meta.vehicle_id`` and the like), under its
+    dataset name with an optional ``prefix``. Returns the view names.
+    """
+    data = FleetData(spark, location, namespace)
+    names = []
+    for name in schemas.FLEET_TABLES:
+        data.table(name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    for name in schemas.TELEMETRY_COLLECTIONS:
+        data.documents(name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

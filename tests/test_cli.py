@@ -18,3 +18,19 @@ def test_runs_a_job_into_a_folder(spark, data_root, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["driver_id", "name", "high_alert_count", "total_alerts"]
     assert written.count() > 0
+
+
+def test_registered_views_answer_sql_like_the_reports(spark, data_root):
+    from fleetscope.plans import reports
+    from fleetscope.plans.tables import register_views
+    from tests.conftest import rows_of
+
+    folder = f"{data_root}/sf0.01"
+    names = register_views(spark, folder, prefix="fleet_")
+    assert len(names) == 9
+    by_sql = spark.sql("""
+        SELECT vehicle_id, manufacturer, vehicle_model, engine_type, last_service_date
+        FROM fleet_vehicle ORDER BY last_service_date ASC NULLS LAST, vehicle_id""")
+    assert rows_of(by_sql) == rows_of(reports.vehicle_overview(spark, folder))
+    gps = spark.sql("SELECT count(*) FROM fleet_sensor_readings WHERE meta.sensor_type = 'gps'")
+    assert gps.first()[0] > 0
