@@ -7,8 +7,8 @@
 
 ``run`` reads the datasets under the location, runs the job with its default
 parameters (``--param name=value`` overrides one; numbers are parsed), and
-writes the result as Parquet to ``--output`` (replacing it), or shows the
-first rows when no output is given.
+writes the result to ``--output`` (replacing it) as Parquet or the
+``--format`` given, or shows the first rows when no output is given.
 """
 
 from __future__ import annotations
@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("location")
     run.add_argument("--output")
+    run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"],
+                     help="file format of --output (csv flattens nothing: nested columns fail)")
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     available = jobs()
@@ -67,7 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"fleetscope-{args.job}").getOrCreate()
     result = available[args.job](spark, args.location, **{k: _value(v) for k, v in params.items()})
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        writer = result.write.mode("overwrite").format(args.format)
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.save(args.output)
     else:
         result.show(20, truncate=False)
     return 0

@@ -34,3 +34,10 @@ def test_registered_views_answer_sql_like_the_reports(spark, data_root):
     assert rows_of(by_sql) == rows_of(reports.vehicle_overview(spark, folder))
     gps = spark.sql("SELECT count(*) FROM fleet_sensor_readings WHERE meta.sensor_type = 'gps'")
     assert gps.first()[0] > 0
+
+
+def test_runs_a_job_into_json(spark, data_root, scratch):
+    out = f"{scratch}/stats"
+    assert main(["run", "alert_statistics", f"{data_root}/sf0.01", "--output", out,
+                 "--format", "json"]) == 0
+    assert spark.read.json(out).count() > 0
