@@ -238,3 +238,12 @@ def test_future_clock_fault_does_not_close_the_stream(spark, scratch):
     assert got[dt.datetime(2024, 3, 1, 10)] == 10.0
     assert got[dt.datetime(2024, 3, 1, 13)] == 30.0
     assert all(h.year == 2024 for h in got)
+
+
+def test_session_without_speeds_has_null_mean(spark, scratch):
+    loc = f"{scratch}/in"
+    t = dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc)
+    write_readings(loc, "a", [("a1", t, "V1", "gps", None),
+                              ("a2", t + dt.timedelta(minutes=5), "V1", "gps", None)], 1_700_000_000)
+    rows = live.stream_vehicle_sessions(spark, loc).collect()
+    assert len(rows) == 1 and rows[0].reading_count == 2 and rows[0].avg_speed is None
