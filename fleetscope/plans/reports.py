@@ -279,24 +279,30 @@ def hourly_speed_heatmap(spark: SparkSession, location: str, as_of: InstantLike
 
 # Approximate ----------------------------------------------------------------
 
-def approx_distinct_vehicles_per_hour(spark: SparkSession, location: str) -> DataFrame:
+def approx_distinct_vehicles_per_hour(spark: SparkSession, location: str,
+                                      rsd: float = 0.01) -> DataFrame:
     """Exact GPS documents and approximate distinct vehicles per UTC hour."""
-    return approx.approx_distinct_vehicles_per_hour(FleetData(spark, location).sensor_readings)
+    return approx.approx_distinct_vehicles_per_hour(FleetData(spark, location).sensor_readings,
+                                                    rsd)
 
 
-def approx_speed_quantiles_by_vehicle(spark: SparkSession, location: str) -> DataFrame:
+def approx_speed_quantiles_by_vehicle(spark: SparkSession, location: str,
+                                      accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th-percentile GPS speed per vehicle."""
-    return approx.approx_speed_quantiles_by_vehicle(FleetData(spark, location).sensor_readings)
+    return approx.approx_speed_quantiles_by_vehicle(FleetData(spark, location).sensor_readings,
+                                                    accuracy)
 
 
-def approx_trip_distance_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_trip_distance_quantiles(spark: SparkSession, location: str,
+                                   accuracy: int = 100_000) -> DataFrame:
     """One row: trips with a distance, and approximate quartiles and 99th percentile."""
-    return approx.approx_trip_distance_quantiles(FleetData(spark, location).trip)
+    return approx.approx_trip_distance_quantiles(FleetData(spark, location).trip, accuracy)
 
 
-def approx_distinct_drivers_by_event_type(spark: SparkSession, location: str) -> DataFrame:
+def approx_distinct_drivers_by_event_type(spark: SparkSession, location: str,
+                                          rsd: float = 0.01) -> DataFrame:
     """Exact documents and approximate distinct drivers per exact event type."""
-    return approx.approx_distinct_drivers_by_event_type(FleetData(spark, location).behavior)
+    return approx.approx_distinct_drivers_by_event_type(FleetData(spark, location).behavior, rsd)
 
 
 # Data quality ---------------------------------------------------------------
