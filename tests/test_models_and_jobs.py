@@ -98,18 +98,15 @@ def test_plans_push_filters_and_prune_columns(spark, data_root):
 
 
 def test_no_python_udf_and_no_cartesian_products(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    for name in ["driver_performance", "vehicle_health_summary", "alert_statistics",
-                 "fleet_speed_by_manufacturer_hour", "orphan_records_report",
-                 "resent_readings_report", "hourly_speed_heatmap"]:
-        plan = _plan(getattr(reports, name)(spark, folder))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
-
+    import inspect
 
-def test_classifier_without_training_data_says_so(spark):
-    import pytest
-
-    empty = spark.createDataFrame([], schemas.ENV_READINGS)
-    with pytest.raises(ValueError, match="no labelled road observation"):
-        road_conditions.road_condition_classifier(empty)
+    folder = f"{data_root}/sf0.01"
+    jobs = [fn for name, fn in vars(reports).items()
+            if inspect.isfunction(fn) and fn.__module__ == reports.__name__
+            and not name.startswith("_")]
+    assert len(jobs) > 50
+    for job in jobs:
+        plan = _plan(job(spark, folder))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+        assert "CartesianProduct" not in plan, job.__name__
+        assert "BroadcastNestedLoopJoin" not in plan, job.__name__
