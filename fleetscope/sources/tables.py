@@ -62,15 +62,16 @@ def _read_jdbc(spark: SparkSession, url: str, name: str, namespace: str,
                             properties=props)
             .first()
         )
-        if bounds is not None and bounds["lo"] is not None:
-            df = spark.read.jdbc(url, table, column=id_col, lowerBound=int(bounds["lo"]),
-                                 upperBound=int(bounds["hi"]) + 1,
+        # Read by position: some databases upper-case unquoted aliases.
+        if bounds is not None and bounds[0] is not None:
+            df = spark.read.jdbc(url, table, column=id_col, lowerBound=int(bounds[0]),
+                                 upperBound=int(bounds[1]) + 1,
                                  numPartitions=num_partitions, properties=props)
         else:
             df = spark.read.jdbc(url, table, properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def read_table(spark: SparkSession, location: str, name: str,
