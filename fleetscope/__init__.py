@@ -21,7 +21,11 @@ Layout:
 * ``streaming``  Structured Streaming versions of the live views.
 * ``plans``      runnable jobs: each reads the tables from a location and runs
                  one report with its default parameters; the refresh entry
-                 points save whole groups of reports.
+                 points save whole groups of reports; ``plans.tables``
+                 registers the datasets as SQL views.
+
+``python -m fleetscope list`` names the jobs and ``python -m fleetscope run``
+runs one from a shell or under ``spark-submit``.
 """
 
 __version__ = "0.1.0"
