@@ -247,3 +247,20 @@ def test_session_without_speeds_has_null_mean(spark, scratch):
                               ("a2", t + dt.timedelta(minutes=5), "V1", "gps", None)], 1_700_000_000)
     rows = live.stream_vehicle_sessions(spark, loc).collect()
     assert len(rows) == 1 and rows[0].reading_count == 2 and rows[0].avg_speed is None
+
+
+def test_compacted_session_log_keeps_deletions(spark, data_root, scratch):
+    from fleetscope.streaming import sessions, sinks
+
+    src = f"{data_root}/odd"
+    loc, root = f"{scratch}/in", f"{scratch}/run"
+    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 0, 3)
+    live.stream_vehicle_sessions(spark, loc, root=root, max_files_per_trigger=1).count()
+    keys = ["vehicle_id", "session_start"]
+    snapshot = sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots")
+    assert snapshot is not None
+    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 3, CHUNKS)
+    full = live.stream_vehicle_sessions(spark, loc, root=root, max_files_per_trigger=1)
+    compacted = sessions.read_session_view(sinks.read_changelog(spark, f"{root}/view", snapshot))
+    assert same_rows(rows_of(compacted), rows_of(full))
+    assert same_rows(rows_of(full), _sessions_by_hand(src))
