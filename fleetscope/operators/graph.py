@@ -3,21 +3,6 @@
 Trips link a driver to a vehicle. Drivers and vehicles joined by a chain of
 trips form one pool, labelled by the smallest driver id in it. Every pool has
 a driver, since a node only exists through a trip that has both ends.
-
-Labels are found by min-label propagation over the bipartite edge list with
-pointer jumping. Each round:
-
-1. a driver takes the smallest label among its vehicles;
-2. it then takes the label of the driver its label names (labels are driver
-   ids of the same pool, never larger than the driver's own), which halves
-   the distance a label still has to travel;
-3. a vehicle takes the smallest label among its drivers.
-
-The number of rounds therefore grows with the logarithm of the pool's
-diameter, not with the diameter. Every round works on the distinct
-(driver, vehicle) pairs, never on trips, and the vehicle labels are
-checkpointed to the session's checkpoint folder so the plan stays one round
-deep and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -25,66 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import checkpoint_root
-
-
-def _driver_labels(edges: DataFrame, vehicle_label: DataFrame) -> DataFrame:
-    propagated = (
-        edges.join(vehicle_label, "vehicle_id")
-        .groupBy("driver_id").agg(F.min("label").alias("label"))
-    )
-    parent = propagated.select(F.col("driver_id").alias("label"),
-                               F.col("label").alias("parent_label"))
-    return propagated.join(parent, "label").select(
-        "driver_id", F.least("label", "parent_label").alias("label")
-    )
+from fleetscope.functions.components import connected_components
+from fleetscope.session import saved
 
 
-def driver_vehicle_groups(trip: DataFrame, max_rounds: int = 200) -> DataFrame:
+def driver_vehicle_groups(trip: DataFrame) -> DataFrame:
     """One row per driver and vehicle: ``node_type, node_id, component``.
 
     ``component`` is the smallest driver id reachable through shared trips.
-    Trips lacking either end are ignored; unknown ids are nodes like any
-    other. Raises if the labels have not settled after ``max_rounds``.
+    Trips lacking either end are ignored; unknown ids are nodes like any other.
+    Each vehicle ties its drivers to the smallest of them, so the graph that is
+    searched holds drivers only and no more edges than distinct pairs.
     """
-    spark = trip.sparkSession
-    checkpoint_root(spark)
-    edges = (
+    pairs = saved(
         trip.where(F.col("driver_id").isNotNull() & F.col("vehicle_id").isNotNull())
-        .select("driver_id", "vehicle_id")
-        .distinct()
-        .checkpoint()
-    )
-    vehicle_label = edges.groupBy("vehicle_id").agg(F.min("driver_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        driver_label = _driver_labels(edges, vehicle_label)
-        new_vehicle_label = (
-            edges.join(driver_label, "driver_id")
-            .groupBy("vehicle_id").agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new_vehicle_label.alias("n")
-            .join(vehicle_label.alias("o"), "vehicle_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        vehicle_label = new_vehicle_label
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"driver/vehicle pools did not settle in {max_rounds} rounds")
-    driver_label = (
-        edges.join(vehicle_label, "vehicle_id")
-        .groupBy("driver_id").agg(F.min("label").alias("label"))
-    )
-    drivers = driver_label.select(
-        F.lit("driver").alias("node_type"), F.col("driver_id").cast("string").alias("node_id"),
-        F.col("label").cast("bigint").alias("component"),
-    )
-    vehicles = vehicle_label.select(
-        F.lit("vehicle").alias("node_type"), F.col("vehicle_id").alias("node_id"),
-        F.col("label").cast("bigint").alias("component"),
-    )
+        .select(F.col("driver_id").cast("long"), "vehicle_id").distinct(),
+        "driver-vehicle-pairs")
+    first = saved(pairs.groupBy("vehicle_id").agg(F.min("driver_id").alias("first_driver")),
+                  "first-drivers")
+    pools = saved(
+        connected_components(pairs.join(first, "vehicle_id")
+                             .select(F.col("driver_id").alias("a"),
+                                     F.col("first_driver").alias("b"))),
+        "driver-pools")
+    drivers = pools.select(F.lit("driver").alias("node_type"),
+                           F.col("id").cast("string").alias("node_id"), "component")
+    vehicles = first.join(pools, first["first_driver"] == pools["id"]).select(
+        F.lit("vehicle").alias("node_type"), F.col("vehicle_id").alias("node_id"), "component")
     return drivers.unionByName(vehicles)

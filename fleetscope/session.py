@@ -8,10 +8,11 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
@@ -39,3 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Later uses read the files instead of repeating the work, a lost executor
+    costs nothing that is finished, and the planner knows the table's size.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
