@@ -4,8 +4,8 @@ One hash per five-word shingle fills the bins of a one-permutation MinHash;
 empty bins borrow from others by optimal densification. Bands of four bins are
 bucket keys. Within a bucket every document is first compared with one of them
 only, which forms stars instead of all pairs. What a star leaves in separate
-groups is then compared in blocks of bounded size, on the signatures, and only
-likely pairs go on. Every link is confirmed on the full shingle sets.
+groups is then compared in blocks of bounded size, and only a link that would join
+two groups goes on. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ cloudpickle.register_pickle_by_value(blocks)
 #: A pair at the threshold shares no band with a chance of (1 - 0.75**4)**32, about 5 in a million.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-#: Equal bins below which a pair is not looked at in full. At 0.75 their number has a mean of 96
-#: and a deviation of 4.9, so about as few real links fall below it as share no band.
-LIKELY_BINS = 73
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -90,21 +87,20 @@ def signature(shingles: np.ndarray, donors: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``id, n_shingles, digest, bands, marks``; the last three are null without words."""
+    """``id, n_shingles, digest, bands``; the last two are null without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
         donors = donor_table()
         places = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
-            sizes, digests, bands, marks = [], [], [], []
+            sizes, digests, bands = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py())
                 sizes.append(len(shingles))
                 if not len(shingles):
                     digests.append(None)
                     bands.append(None)
-                    marks.append(None)
                     continue
                 bins = signature(shingles, donors)
                 key = places
@@ -112,26 +108,44 @@ def _signed(docs: DataFrame) -> DataFrame:
                     key = _mixed(key + column)
                 digests.append(xxh3_128_digest(shingles.tobytes()))
                 bands.append(key.view(np.int64))
-                marks.append((bins >> np.uint64(40)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                names=["id", "n_shingles", "digest", "bands", "marks"])
+                 pa.array(bands, pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "digest", "bands"])
 
     return docs.mapInArrow(
-        sign, "id long, n_shingles long, digest binary, bands array<long>, marks binary")
+        sign, "id long, n_shingles long, digest binary, bands array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``id, shingles`` of the documents, for confirming links."""
+    """``id, shingles, short``: the full sets, and their lower halves packed in 32 bits each."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets = [shingle_set(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0),
-                 pa.array([shingle_set(t.as_py()).view(np.int64) for t in batch.column(1)],
-                          pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    return docs.mapInArrow(collect, "id long, shingles array<long>")
+                [batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                 pa.array([x.astype(np.uint32).tobytes() for x in sets], pa.binary())],
+                names=["id", "shingles", "short"])
+
+    return docs.mapInArrow(collect, "id long, shingles array<long>, short binary")
+
+
+def shared_values(sets: list[np.ndarray], asking: np.ndarray) -> np.ndarray:
+    """How many values each ``asking`` set shares with every set, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    values, code = np.unique(np.concatenate(sets), return_inverse=True)
+    useful = np.bincount(code) > 1
+    owner, code = owner[useful[code]], (np.cumsum(useful) - 1)[code[useful[code]]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(asking), len(sets)), np.float32)
+    width = 4096  # values at a time, which bounds the memory for sets of any size
+    for first in range(0, int(useful.sum()), width):
+        start, stop = np.searchsorted(code, [first, first + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[start:stop], code[start:stop] - first] = 1
+        shared += holds[asking] @ holds.T
+    return shared
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,7 +153,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("shared")
     return (
-        pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .where((F.size("of_a") * 100 >= F.size("of_b") * percent)
                & (F.size("of_b") * 100 >= F.size("of_a") * percent))
         .select("a", "b", "of_a", "of_b", shared.alias("shared"))
@@ -148,35 +163,43 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _left_over_pairs(members: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """Likely pairs in a shared bucket whose ends the stars did not bring together."""
+def _left_over_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame,
+                     percent: int) -> DataFrame:
+    """Pairs in a shared bucket that would join groups which the stars left apart.
+
+    Shares are counted on 32-bit values, which can only overstate them, so no link
+    is missed. One pair is enough to join a document to a group.
+    """
     grouped = members.join(groups.toDF("v", "found"), "v", "left").select(
         "bucket", "v", F.coalesce("found", "v").alias("group"))
     open_buckets = (
         grouped.groupBy("bucket")
         .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
         .where("low < high").select("bucket", "n"))
-    rows = grouped.join(open_buckets, "bucket").join(marks, "v")
+    rows = grouped.join(open_buckets, "bucket").join(
+        sets.select(F.col("id").alias("v"), "short"), "v")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, ["bucket", "first", "second"]):
             ids, group = run["v"].to_numpy(), run["group"].to_numpy()
             block = run["block"].to_numpy()
-            bins = np.frombuffer(b"".join(run["marks"].to_pylist()), np.uint8).reshape(-1, BINS)
-            second = run["second"][0].as_py()
-            own = run["first"][0].as_py() == second
+            own = run["first"][0].as_py() == run["second"][0].as_py()
             # Members of the commonest group are already together: only others ask.
             names, counts = np.unique(group, return_counts=True)
             asking = np.flatnonzero(group != names[counts.argmax()])
-            left, right = [], []
-            for i in asking.tolist():
-                other = (group != group[i]) & (own | (block != block[i]))
-                near = np.flatnonzero(other)
-                near = near[(bins[near] == bins[i]).sum(axis=1) >= LIKELY_BINS]
-                left += [ids[i]] * len(near)
-                right += ids[near].tolist()
-            if left:
-                a, b = np.array(left, np.int64), np.array(right, np.int64)
+            if not len(asking):
+                continue
+            sets = [np.frombuffer(x, np.uint32) for x in run["short"].to_pylist()]
+            size = np.array([len(x) for x in sets])
+            shared = shared_values(sets, asking)
+            union = size[asking][:, None] + size - shared
+            near = (100 * shared >= percent * union) & (group[asking][:, None] != group)
+            if not own:
+                near &= block[asking][:, None] != block
+            a, b = np.nonzero(near)
+            if len(a):
+                _, first = np.unique(np.stack([a, group[b]]), axis=1, return_index=True)
+                a, b = ids[asking[a[first]]], ids[b[first]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -213,10 +236,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     star_pairs = members.where("centre < v").select(
         F.col("centre").alias("a"), F.col("v").alias("b")).distinct()
     star_links = saved(_confirmed(star_pairs, sets, percent), "star-links")
-    marks = distinct.select(F.col("id").alias("v"), "marks").join(
-        wanted.toDF("v"), "v", "left_semi")
     left_over = _left_over_pairs(members.where("centre < v").select("bucket", "v"),
-                                 connected_components(star_links), marks)
+                                 connected_components(star_links), sets, percent)
     links = star_links.unionByName(_confirmed(left_over, sets, percent)).unionByName(copies)
     groups = connected_components(links).withColumnRenamed("component", "found")
     return signed.join(groups, "id", "left").select(
