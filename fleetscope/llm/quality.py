@@ -61,14 +61,17 @@ class QualityRules:
 
     def score(self, docs: DataFrame, text_col: str = "text", into: str = "score") -> DataFrame:
         """``docs`` with the column ``into`` (0 to 1). Null counts as an empty text."""
-        names = {name: f"_{name}" for name in text_statistics(F.lit(""))}
-        own = {names[k]: v for k, v in text_statistics(whole_text(text_col)).items()}
+        statistics = text_statistics(whole_text(text_col))
         total = F.lit(self.intercept)
         for rule in self.rules:
-            own_rule = Rule(tuple((names[n], s, v) for n, s, v in rule.conditions))
-            total += F.when(own_rule.holds(), rule.weight).otherwise(0.0)
-        others = [c for c in docs.columns if c != into]
-        return docs.withColumns(own).select(*others, (1 / (1 + F.exp(-total))).alias(into))
+            own = Rule(tuple((f"_{n}", sign, v) for n, sign, v in rule.conditions))
+            total += F.when(own.holds(), rule.weight).otherwise(0.0)
+        others = [F.col(c) for c in docs.columns if c != into]
+        # Expanded as a one-row table, so that a filter on the score cannot make Spark work
+        # out the statistics anew for every rule.
+        one_row = F.array(F.struct(*[c.alias(f"_{n}") for n, c in statistics.items()]))
+        return docs.select("*", F.inline(one_row)).select(
+            *others, (1 / (1 + F.exp(-total))).alias(into))
 
 
 def tree_paths(description: str, names: list[str]) -> set[tuple[tuple[str, str, float], ...]]:
