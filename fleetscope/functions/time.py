@@ -16,6 +16,8 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 InstantLike = str | dt.datetime | dt.date | None
+#: The reporting time of a job that is given none.
+DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
 
 
 def parse_instant(value: InstantLike) -> dt.datetime:

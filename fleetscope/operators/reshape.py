@@ -51,7 +51,8 @@ def _parse_utc(text: Column) -> Column:
     """Parse ISO text to a timestamp; text without a zone offset is UTC."""
     with_offset = F.try_to_timestamp(text)
     wall_clock = text.try_cast("timestamp_ntz")
-    as_utc = F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_clock).cast("timestamp")
+    # With the zone written out, an hour that the session's zone skips or repeats stays right.
+    as_utc = F.concat(wall_clock.cast("string"), F.lit("Z")).try_cast("timestamp")
     return F.when(text.rlike(_HAS_OFFSET), with_offset).otherwise(as_utc)
 
 

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
+from fleetscope.functions.time import DEFAULT_AS_OF, InstantLike
 from fleetscope.session import work_dir
 from fleetscope.sources.tables import read_table, table_path
 from fleetscope.streaming import sessions, sinks, views
@@ -50,11 +51,16 @@ def stream_hourly_speed(spark: SparkSession, location: str, root: str | None = N
 
 def stream_hourly_speed_watermarked(spark: SparkSession, location: str, root: str | None = None,
                                     lateness: str = "10 minutes",
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly GPS speed per vehicle, emitted once per hour closed by the watermark."""
+                                    max_files_per_trigger: int | None = None,
+                                    as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
+    """Hourly GPS speed per vehicle, emitted once per hour closed by the watermark.
+
+    Readings dated after ``as_of`` are clock faults and go to ``rejects`` under ``root``.
+    """
+    root = root or work_dir(spark, "stream-hourly-speed-wm")
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_append(spark, views.hourly_speed_watermarked(readings, lateness),
-                       root or work_dir(spark, "stream-hourly-speed-wm"))
+    _run_append(spark, views.clock_faults(readings, as_of), f"{root}/rejects")
+    return _run_append(spark, views.hourly_speed_watermarked(readings, lateness, as_of), root)
 
 
 def stream_latest_reading(spark: SparkSession, location: str, root: str | None = None,

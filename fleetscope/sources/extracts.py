@@ -61,7 +61,9 @@ def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_
             )
             new = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
         (
+            # Ranges of months and ids: a few files for each month, and a busy one in many tasks.
             new.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
+            .repartitionByRange(DATE_COLUMN, "_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)

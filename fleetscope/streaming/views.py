@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.bands import battery_band
-from fleetscope.functions.time import utc_hour
+from fleetscope.functions.time import DEFAULT_AS_OF, InstantLike, instant, utc_hour
 
 ARRIVAL = "_arrived"
 
@@ -50,18 +50,23 @@ def hourly_speed(readings: DataFrame, dedup_horizon: str | None = None) -> DataF
     )
 
 
+def clock_faults(readings: DataFrame, as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
+    """GPS documents dated after ``as_of``, whose device clock must have been wrong."""
+    return readings.where((F.col("meta.sensor_type") == F.lit("gps"))
+                          & (F.col("ts") > instant(as_of)))
+
+
 def hourly_speed_watermarked(readings: DataFrame, lateness: str = "10 minutes",
-                             max_clock_ahead: str = "1 day") -> DataFrame:
+                             as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
     """Hourly GPS speed per vehicle, emitted once when its hour closes; append mode.
 
     The watermark trails the newest ``ts`` seen by ``lateness``; a reading
     for an hour that has already closed is dropped. Copies are removed within
-    the same watermark. Readings dated more than ``max_clock_ahead`` after the
-    time they are processed come from a faulty device clock and are left out:
-    one of them would otherwise move the watermark years ahead and drop every
-    later reading.
+    the same watermark. Readings dated after ``as_of`` are left to
+    ``clock_faults``: one of them would otherwise move the watermark ahead and
+    drop every later reading.
     """
-    plausible = F.col("ts") <= F.current_timestamp() + F.expr(f"INTERVAL {max_clock_ahead}")
+    plausible = F.col("ts") <= instant(as_of)
     docs = (
         readings.where((F.col("meta.sensor_type") == F.lit("gps")) & plausible)
         .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed")
@@ -70,8 +75,8 @@ def hourly_speed_watermarked(readings: DataFrame, lateness: str = "10 minutes",
     )
     return (
         docs.groupBy(F.window("ts", "1 hour").alias("w"), "vehicle_id")
-        .agg(F.avg("speed").alias("avg_speed"))
-        .select("vehicle_id", F.col("w.start").alias("hour"), "avg_speed")
+        .agg(F.avg("speed").alias("avg_speed"), F.count("*").alias("reading_count"))
+        .select("vehicle_id", F.col("w.start").alias("hour"), "avg_speed", "reading_count")
     )
 
 
@@ -211,9 +216,3 @@ SELECT vehicle_id, ts, speed, fuel_level, engine_temp FROM (
   FROM sensor_readings
 ) WHERE rn = 1
 """
-
-ALERT_FEED_FINAL_SQL = """
-SELECT a.alert_id, v.vehicle_id, v.manufacturer, v.vehicle_model, a.alert_type,
-       a.severity_level, a.alert_timestamp
-FROM alert a JOIN vehicle v ON a.vehicle_id = v.vehicle_id
-"""

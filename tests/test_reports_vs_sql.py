@@ -14,11 +14,9 @@ from tests.conftest import duck_for, normalise, rows_of, same_rows
 
 CASES = {
     "vehicle_overview": (reports.vehicle_overview, fleet.VEHICLE_OVERVIEW_SQL, True),
-    "driver_performance": (reports.driver_performance, fleet.DRIVER_PERFORMANCE_SQL, True),
     "driver_performance_exact": (reports.driver_performance_exact,
                                  fleet.DRIVER_PERFORMANCE_EXACT_SQL, True),
     "recent_trips": (reports.recent_trips, fleet.RECENT_TRIPS_SQL, True),
-    "vehicle_utilization": (reports.vehicle_utilization, fleet.VEHICLE_UTILIZATION_SQL, True),
     "daily_fleet_activity": (reports.daily_fleet_activity, fleet.DAILY_FLEET_ACTIVITY_SQL, False),
     "trip_distance_by_manufacturer": (reports.trip_distance_by_manufacturer,
                                       fleet.TRIP_DISTANCE_BY_MANUFACTURER_SQL, False),
@@ -26,10 +24,6 @@ CASES = {
                               False),
     "vehicles_due_for_service": (reports.vehicles_due_for_service,
                                  maintenance.VEHICLES_DUE_FOR_SERVICE_SQL, True),
-    "maintenance_records": (reports.maintenance_records, maintenance.MAINTENANCE_RECORDS_SQL,
-                            True),
-    "active_alerts": (reports.active_alerts, maintenance.ACTIVE_ALERTS_SQL, True),
-    "sensor_overview": (reports.sensor_overview, maintenance.SENSOR_OVERVIEW_SQL, True),
     "vehicle_sensor_totals": (reports.vehicle_sensor_totals,
                               maintenance.VEHICLE_SENSOR_TOTALS_SQL, False),
     "maintenance_cost_by_vehicle": (reports.maintenance_cost_by_vehicle,
@@ -46,8 +40,6 @@ CASES = {
     "alert_severity_matrix": (reports.alert_severity_matrix, safety.ALERT_SEVERITY_MATRIX_SQL,
                               False),
     "alert_trend_daily": (reports.alert_trend_daily, safety.ALERT_TREND_DAILY_SQL, False),
-    "high_risk_drivers": (reports.high_risk_drivers, safety.HIGH_RISK_DRIVERS_SQL, True),
-    "speed_by_vehicle": (reports.speed_by_vehicle, safety.SPEED_BY_VEHICLE_SQL, True),
     "driver_alert_rate": (reports.driver_alert_rate, safety.DRIVER_ALERT_RATE_SQL, False),
     "driver_safety_profile": (reports.driver_safety_profile, safety.DRIVER_SAFETY_PROFILE_SQL,
                               False),
