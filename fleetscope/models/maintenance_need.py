@@ -2,7 +2,7 @@
 
 History is cut into windows of ``horizon_days`` ending at ``as_of``. At the
 start of each window (a snapshot) a vehicle is described by what was known
-then: days since its last service, services in the previous year, alerts and
+then: days since its last service, services in the windows of the year before, alerts and
 high alerts in the previous window, and its mean engine temperature and
 reading count in the previous window. The label is whether it was serviced
 during the window. A logistic regression (Spark ML) is trained on older
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.time import InstantLike, instant, parse_instant
+from fleetscope.session import saved
 
 DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
 FEATURES = ["days_since_service", "never_serviced", "services_last_year", "alerts_recent",
@@ -59,12 +60,14 @@ def snapshot_features(vehicle: DataFrame, maintenance: DataFrame, alert: DataFra
     as_of_day = parse_instant(as_of).date()
     per_year = max(1, 365 // horizon_days)
     last = F.lit(windows)
+    # The oldest snapshot looks back a year; anything older only tells the last service.
+    oldest = F.lit(windows + per_year)
     services = (
         maintenance.where(F.col("maintenance_date").isNotNull()
                           & (F.col("maintenance_date") < F.lit(as_of_day)))
         .select("vehicle_id", "maintenance_date",
                 F.least(_window_of_date(F.col("maintenance_date"), as_of_day, horizon_days),
-                        last).alias("w"))
+                        oldest).alias("w"))
         .groupBy("vehicle_id", "w")
         .agg(F.count(F.lit(1)).alias("services"), F.max("maintenance_date").alias("last_date"))
     )
@@ -87,7 +90,7 @@ def snapshot_features(vehicle: DataFrame, maintenance: DataFrame, alert: DataFra
         .groupBy("vehicle_id", "w")
         .agg(F.avg("engine_temp").alias("engine_temp"), F.count(F.lit(1)).alias("engine_n"))
     )
-    grid = vehicle.select("vehicle_id", F.explode(F.sequence(F.lit(0), last)).alias("w"))
+    grid = vehicle.select("vehicle_id", F.explode(F.sequence(F.lit(0), oldest)).alias("w"))
     per_window = (
         grid.join(services, ["vehicle_id", "w"], "left")
         .join(alerts, ["vehicle_id", "w"], "left")
@@ -114,7 +117,7 @@ def snapshot_features(vehicle: DataFrame, maintenance: DataFrame, alert: DataFra
         F.when(F.col("w") > 0,
                (F.coalesce(F.lag("services", 1).over(next_window), F.lit(0)) > 0).cast("double"))
         .alias("label"),
-    )
+    ).where(F.col("k") <= last)
 
 
 def maintenance_need_model(vehicle: DataFrame, maintenance: DataFrame, alert: DataFrame,
@@ -127,8 +130,8 @@ def maintenance_need_model(vehicle: DataFrame, maintenance: DataFrame, alert: Da
     relative to a balanced prior and ``needs_service`` flags vehicles whose
     features look more like serviced ones than not.
     """
-    snaps = snapshot_features(vehicle, maintenance, alert, sensor_readings, as_of,
-                              horizon_days, windows).cache()
+    snaps = saved(snapshot_features(vehicle, maintenance, alert, sensor_readings, as_of,
+                                    horizon_days, windows), "maintenance-snapshots")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

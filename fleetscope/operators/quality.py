@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,29 +39,19 @@ def reading_problems(sensor_readings: DataFrame, as_of: InstantLike = DEFAULT_AS
     return sensor_readings.withColumn("reasons", reasons)
 
 
-def quarantine_invalid_readings(sensor_readings: DataFrame, clean_path: str, quarantine_path: str,
+def quarantine_invalid_readings(sensor_readings: DataFrame, output: str,
                                 as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
-    """Write valid documents to ``clean_path`` and failing ones, with reasons, to
-    ``quarantine_path``; return ``_id, reasons`` of the quarantined ones.
+    """Write valid documents to ``output/outcome=clean`` and failing ones, with their
+    reasons, to ``output/outcome=quarantined``; return ``_id, reasons`` of the latter.
 
-    Each document is checked once: copies are removed first. The checked set
-    is kept (memory, then disk) while it is split by outcome into the two
-    folders; each output replaces its earlier copy.
+    Each document is checked and written once. Earlier output is replaced.
     """
-    spark = sensor_readings.sparkSession
-    columns = list(sensor_readings.columns)
     # One row per _id, written as read (a distinct would rewrite -0.0 as 0.0).
-    checked = reading_problems(sensor_readings.dropDuplicates(["_id"]), as_of).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        checked.where(F.size("reasons") == 0).select(*columns) \
-            .write.mode("overwrite").parquet(clean_path)
-        checked.where(F.size("reasons") > 0).select(*columns, "reasons") \
-            .write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(quarantine_path).select("_id", "reasons")
+    checked = reading_problems(sensor_readings.dropDuplicates(["_id"]), as_of).withColumn(
+        "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    written = sensor_readings.sparkSession.read.schema(checked.schema).parquet(output)
+    return written.where("outcome = 'quarantined'").select("_id", "reasons")
 
 
 def invalid_readings(sensor_readings: DataFrame, as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:

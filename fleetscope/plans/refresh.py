@@ -104,6 +104,21 @@ def refresh_role_views(spark: SparkSession, location: str, role: str = "all",
     return spark.createDataFrame(rows, "query_name string, row_count bigint")
 
 
+def refresh_all_role_views(spark: SparkSession, location: str,
+                           as_of: InstantLike = DEFAULT_AS_OF, risk_threshold: int = 5,
+                           output: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Run and save the saved fleet reports of every role.
+
+    Returns ``role, query_name, row_count``. A report that several roles see is
+    run and saved once and listed under each of them.
+    """
+    out = output or work_dir(spark, "role-views")
+    counts = _save_all(spark, _fleet_reports(FleetData(spark, location), as_of, risk_threshold),
+                       out, parallelism)
+    rows = [(role, name, count) for name, count in counts for role in ROLE_TAGS[name]]
+    return spark.createDataFrame(rows, "role string, query_name string, row_count bigint")
+
+
 def refresh_telemetry_views(spark: SparkSession, location: str,
                             as_of: InstantLike = DEFAULT_AS_OF,
                             output: str | None = None, parallelism: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope import schemas
 from fleetscope.functions.time import InstantLike
 from fleetscope.operators import (
     approx,
@@ -15,8 +16,11 @@ from fleetscope.operators import (
     graph,
     maintenance,
     quality,
+    reshape,
     safety,
+    stored,
     telemetry,
+    timelines,
 )
 from fleetscope.plans.tables import FleetData
 
@@ -134,6 +138,11 @@ def vehicle_health_summary(spark: SparkSession, location: str,
     return maintenance.vehicle_health_summary(d.vehicle, d.sensor_readings, d.alert, as_of)
 
 
+def maintenance_type_costs(spark: SparkSession, location: str) -> DataFrame:
+    """Service count and cost statistics per maintenance type, spellings folded."""
+    return maintenance.maintenance_type_costs(FleetData(spark, location).maintenance)
+
+
 # Safety ---------------------------------------------------------------------
 
 def alert_statistics(spark: SparkSession, location: str) -> DataFrame:
@@ -360,3 +369,26 @@ def sensor_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Installed sensors of known vehicles and whether their telemetry arrives."""
     d = FleetData(spark, location)
     return maintenance.sensor_coverage(d.vehicle, d.sensor, d.sensor_readings)
+
+
+def trip_logbook(spark: SparkSession, location: str) -> DataFrame:
+    """One line per trip: duration, speed, and the telemetry recorded on the way."""
+    d = FleetData(spark, location)
+    return timelines.trip_logbook(d.trip, d.trip_end, d.sensor_readings, d.behavior)
+
+
+def alert_telemetry_context(spark: SparkSession, location: str) -> DataFrame:
+    """Every alert with what its vehicle had last reported by then."""
+    d = FleetData(spark, location)
+    return timelines.alert_telemetry_context(d.alert, d.sensor_readings)
+
+
+def flattened_readings(spark: SparkSession, location: str) -> DataFrame:
+    """Every stored reading with its nested fields as columns such as ``meta.vehicle_id``."""
+    return reshape.flatten_documents(FleetData(spark, location).sensor_readings)
+
+
+def profile_stored_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every stored column, to confirm keys."""
+    d = FleetData(spark, location)
+    return stored.profile_tables({name: d.table(name) for name in schemas.STORED_TABLES})

@@ -34,6 +34,10 @@ class FleetData:
     def trip(self) -> DataFrame:
         return self.table("trip")
 
+    @property
+    def trip_end(self) -> DataFrame:
+        return self.table("trip_end")
+
     @property
     def alert(self) -> DataFrame:
         return self.table("alert")

@@ -76,6 +76,8 @@ SENSOR = StructType(
     ]
 )
 
+TRIP_END = StructType([StructField("trip_id", LongType()), StructField("end_time", TimestampType())])
+
 SENSOR_READINGS = StructType(
     [
         StructField("_id", StringType()),
@@ -138,3 +140,6 @@ TELEMETRY_COLLECTIONS = {
 }
 
 ALL_DATASETS = {**FLEET_TABLES, **TELEMETRY_COLLECTIONS}
+
+# Trip ends arrive apart from the fleet database, so they are not among its tables.
+STORED_TABLES = {**ALL_DATASETS, "trip_end": TRIP_END}

@@ -87,7 +87,7 @@ def read_table(spark: SparkSession, location: str, name: str,
     ``options`` go to the reader as they are (for example a connector's
     settings, or ``recursiveFileLookup``).
     """
-    declared = schemas.ALL_DATASETS[name]
+    declared = schemas.STORED_TABLES[name]
     if location.startswith("jdbc:"):
         return _read_jdbc(spark, location, name, namespace or "", declared,
                           jdbc_properties, num_partitions)

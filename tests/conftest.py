@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATASETS = ["vehicle", "driver", "trip", "alert", "maintenance", "sensor",
-            "sensor_readings", "behavior", "env_readings"]
+            "sensor_readings", "behavior", "env_readings", "trip_end"]
 
 
 @pytest.fixture(scope="session")

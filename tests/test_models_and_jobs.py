@@ -46,6 +46,12 @@ def test_battery_anomalies_flag_planted_outlier(spark):
     df = spark.createDataFrame(rows, schemas.SENSOR_READINGS)
     flagged = {r["_id"] for r in battery.battery_anomaly_model(df).where("is_anomaly").collect()}
     assert flagged == {"f" * 24, "e" * 24}
+    # A vehicle's only readings are measured against the fleet's.
+    short = [("c" * 24, t, ("V2", "battery"), None, None, None, (3.0,)),
+             ("d" * 24, t, ("V2", "battery"), None, None, None, (12.62,))]
+    both = df.unionByName(spark.createDataFrame(short, schemas.SENSOR_READINGS))
+    flagged = {r["_id"] for r in battery.battery_anomaly_model(both).where("is_anomaly").collect()}
+    assert flagged == {"f" * 24, "e" * 24, "c" * 24}
 
 
 def test_maintenance_need_scores_every_vehicle(spark, data_root):
@@ -55,7 +61,31 @@ def test_maintenance_need_scores_every_vehicle(spark, data_root):
     scores = result.scores.collect()
     assert len(scores) == d.vehicle.count()
     assert all(0.0 <= r.need_probability <= 1.0 for r in scores)
-    assert result.holdout_auc is None or result.holdout_auc > 0.5
+    assert result.holdout_auc is not None and result.holdout_auc > 0.5
+
+
+def test_maintenance_features_by_hand(spark):
+    def frame(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    day = dt.datetime(2024, 3, 20, tzinfo=dt.timezone.utc)
+    services = [dt.date(2017, 1, 1), dt.date(2023, 5, 1), dt.date(2024, 3, 20)]
+    out = maintenance_need.snapshot_features(
+        frame([("V1",), ("V2",)], "vehicle_id string"),
+        frame([(i, "V1", None, d, None) for i, d in enumerate(services)], schemas.MAINTENANCE),
+        frame([("V1", "High", day), ("V1", "Low", day)],
+              "vehicle_id string, severity_level string, alert_timestamp timestamp"),
+        frame([("a", day, ("V1", "engine"), None, None, 90.0, None)] * 2, schemas.SENSOR_READINGS),
+        "2024-04-01T00:00:00Z", horizon_days=30, windows=12)
+    rows = {(r.vehicle_id, r.k): tuple(r)[2:] for r in out.collect()}
+    assert set(rows) == {(v, k) for v in ("V1", "V2") for k in range(13)}
+    # Days since service, never serviced, services in a year, alerts, high alerts,
+    # mean engine temperature, engine readings, serviced in the next window.
+    assert rows["V1", 0] == (12.0, 0.0, 2.0, 2.0, 1.0, 90.0, 1.0, None)
+    assert rows["V1", 1] == (306.0, 0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)
+    assert rows["V1", 2] == (276.0, 0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+    assert rows["V1", 12] == (2287.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0)
+    assert rows["V2", 0] == (9999.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, None)
 
 
 def test_role_views_follow_tags(spark, data_root, scratch):
@@ -70,6 +100,15 @@ def test_role_views_follow_tags(spark, data_root, scratch):
     assert refresh.refresh_role_views(spark, folder, "nobody", output=scratch).count() == 0
 
 
+def test_every_role_gets_its_views(spark, data_root, scratch):
+    out = refresh.refresh_all_role_views(spark, f"{data_root}/sf0.01", output=scratch).collect()
+    by_role = {(r.role, r.query_name): r.row_count for r in out}
+    assert len(out) == len(by_role) == 13
+    assert by_role["safety", "driver_performance"] == by_role["fleet_manager", "driver_performance"]
+    for (_, name), count in by_role.items():
+        assert spark.read.parquet(f"{scratch}/{name}").count() == count, name
+
+
 def test_telemetry_views_write_every_result(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     out = {r.query_name: r.row_count for r in

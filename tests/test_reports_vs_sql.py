@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import pytest
 
-from fleetscope.operators import fleet, maintenance, quality, safety, telemetry
+from fleetscope.operators import fleet, maintenance, quality, safety, telemetry, timelines
 from fleetscope.plans import reports
 from tests.conftest import duck_for, normalise, rows_of, same_rows
 
 CASES = {
+    "trip_logbook": (reports.trip_logbook, timelines.TRIP_LOGBOOK_SQL, False),
+    "alert_telemetry_context": (reports.alert_telemetry_context,
+                                timelines.ALERT_TELEMETRY_CONTEXT_SQL, False),
     "vehicle_overview": (reports.vehicle_overview, fleet.VEHICLE_OVERVIEW_SQL, True),
     "driver_performance_exact": (reports.driver_performance_exact,
                                  fleet.DRIVER_PERFORMANCE_EXACT_SQL, True),
