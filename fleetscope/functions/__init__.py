@@ -4,7 +4,6 @@ from fleetscope.functions.bands import BATTERY_BANDS, battery_band
 from fleetscope.functions.buckets import balanced_buckets
 from fleetscope.functions.documents import (
     CONTENT_FIELDS,
-    content_key,
     newest_per_key,
     unique_documents,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "balanced_buckets",
     "CONTENT_FIELDS",
     "battery_band",
-    "content_key",
     "exact_mean",
     "exact_percent",
     "instant",

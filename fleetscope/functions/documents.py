@@ -37,16 +37,6 @@ def unique_documents(df: DataFrame, id_col: str = "_id") -> DataFrame:
     return df.distinct()
 
 
-def content_key(df: DataFrame, fields: list[str] | None = None) -> Column:
-    """A struct of the content fields, usable as a grouping key.
-
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN, which is the
-    content equality that identifies device re-sends.
-    """
-    names = fields if fields is not None else [c for c in CONTENT_FIELDS if c in df.columns]
-    return F.struct(*[F.col(c) for c in names])
-
-
 def newest_per_key(df: DataFrame, key: str, values: list[str], time_col: str = "ts",
                    tie_col: str = "_id") -> DataFrame:
     """One row per ``key`` (NULL is a group of its own) taken from its row with the

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.documents import unique_documents
 from fleetscope.functions.time import InstantLike, instant
+from fleetscope.session import saved
 
 # The four road-condition labels observers use.
 ROAD_CONDITIONS = ["dry", "wet", "icy", "snowy"]
@@ -51,7 +52,7 @@ def road_condition_classifier(env_readings: DataFrame, train_before: InstantLike
     Predictions cover every document from ``train_before`` up to
     ``predict_until`` (exclusive) with both measures, labelled or not.
     """
-    docs = _observations(env_readings)
+    docs = saved(_observations(env_readings), "road-observations")
     labelled = docs.where(F.col("road_condition").isin(ROAD_CONDITIONS))
     cut, end = instant(train_before), instant(predict_until)
     train = labelled.where(F.col("ts") < cut)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
 from fleetscope.functions.time import DEFAULT_AS_OF, InstantLike
-from fleetscope.session import work_dir
+from fleetscope.session import nothing_written, work_dir
 from fleetscope.sources.tables import read_table, table_path
 from fleetscope.streaming import sessions, sinks, views
 from fleetscope.streaming.sources import file_stream
@@ -127,6 +127,8 @@ def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None
     query.awaitTermination()
     try:
         log = spark.read.parquet(f"{root}/view")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return spark.createDataFrame([], changes.schema).drop("deleted")
     return sessions.read_session_view(log)

@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
-from fleetscope.sources.tables import read_documents, read_table
+from fleetscope.sources.tables import Database, DocumentStore, read_documents, read_table
+
+
+@dataclass(frozen=True)
+class LiveFleet:
+    """A location whose fleet tables and telemetry are kept in different places.
+
+    Every report job takes one in place of a folder. Jobs that list files (the
+    live views and the dataset overview) need a folder.
+    """
+
+    tables: Database | str
+    documents: DocumentStore | str
 
 
 class FleetData:
     """The datasets stored under one location, read on first use."""
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str | Database | LiveFleet,
+                 namespace: str | None = None) -> None:
         self.spark = spark
-        self.location = location
+        self.location = location if isinstance(location, LiveFleet) else LiveFleet(location, location)
         self.namespace = namespace
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.location, name, self.namespace)
+        if name in schemas.TELEMETRY_COLLECTIONS:
+            return self.documents(name)
+        return read_table(self.spark, self.location.tables, name, self.namespace)
 
     def documents(self, name: str) -> DataFrame:
-        return read_documents(self.spark, self.location, name)
+        return read_documents(self.spark, self.location.documents, name)
 
     @property
     def vehicle(self) -> DataFrame:

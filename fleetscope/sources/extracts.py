@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from fleetscope.functions.time import utc_date, utc_month
+from fleetscope.session import nothing_written
 
 EXTRACT_COLUMN = "extract_id"
 DATE_COLUMN = "reading_month"
@@ -32,7 +33,9 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The target as written so far, or None before the first merge."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
     return df if EXTRACT_COLUMN in df.columns else None
 

@@ -5,7 +5,6 @@
 * ``changelog``: each micro-batch's changed rows are written as one partition
   ``batch_id=<n>``; a replayed batch replaces its own partition, so the log is
   exactly-once. ``read_changelog_view`` upserts it: the latest row per key.
-* ``replace_table``: each micro-batch replaces the table (complete mode).
 
 A changelog grows with every micro-batch, and so does reading it.
 ``compact_changelog`` writes the view as it stands through the last committed
@@ -24,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetscope.session import nothing_written
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -92,8 +93,8 @@ def read_changelog_view(spark: SparkSession, path: str, keys: Sequence[str],
     """
     try:
         log = read_changelog(spark, path, snapshot)
-    except AnalysisException:
-        if schema_of is None:
+    except AnalysisException as error:
+        if schema_of is None or not nothing_written(error):
             raise
         return spark.createDataFrame([], schema_of.schema)
     return _latest_rows(log, keys).drop(BATCH_COLUMN)
@@ -119,15 +120,3 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], snaps
     committed = log.where(F.col(BATCH_COLUMN) <= F.lit(through))
     _latest_rows(committed, keys).write.mode("overwrite").parquet(folder)
     return folder
-
-
-def _replace_batch(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
-def replace_table(stream: DataFrame, path: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Replace the Parquet table at ``path`` with each complete result."""
-    return _writer(stream, checkpoint, trigger, "complete").foreachBatch(_replace_batch(path)).start()

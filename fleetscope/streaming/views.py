@@ -151,30 +151,6 @@ def alert_feed(alerts: DataFrame, vehicle: DataFrame) -> DataFrame:
              "severity_level", "alert_timestamp")
 
 
-def vehicle_sessions(readings: DataFrame, gap: str = "30 minutes",
-                     dedup_horizon: str | None = None) -> DataFrame:
-    """Driving sessions per vehicle from GPS readings; complete mode.
-
-    A reading more than ``gap`` after the previous one starts a new session.
-    Session windows merge in state, so a late reading joins or bridges
-    sessions as if it had arrived in order. Complete mode re-emits every
-    session on every trigger, which suits a small fleet; the live job uses
-    the incremental form in ``streaming.sessions`` instead.
-    """
-    docs = first_arrivals(
-        readings.where((F.col("meta.sensor_type") == F.lit("gps"))
-                       & F.col("meta.vehicle_id").isNotNull())
-        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed"),
-        dedup_horizon,
-    )
-    return (
-        docs.groupBy("vehicle_id", F.session_window("ts", gap).alias("s"))
-        .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-             F.count(F.lit(1)).alias("reading_count"), F.avg("speed").alias("avg_speed"))
-        .select("vehicle_id", "session_start", "session_end", "reading_count", "avg_speed")
-    )
-
-
 # Final rows of each counting view once a whole table has streamed through:
 # the same aggregates over the table, each document once.
 HOURLY_SPEED_FINAL_SQL = """
