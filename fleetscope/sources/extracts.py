@@ -17,13 +17,12 @@ small although faulty device clocks scatter a few readings over many years.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from fleetscope.functions.time import utc_date, utc_month
-from fleetscope.session import nothing_written
+from fleetscope.session import nothing_written, saved
 
 EXTRACT_COLUMN = "extract_id"
 DATE_COLUMN = "reading_month"
@@ -46,34 +45,30 @@ def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_
     The extract's copies are removed (one row per ``_id``, values kept as
     they are); documents already
     held by *another* extract are left out. Excluding its own partitions
-    makes the merge repeatable. The de-duplicated extract is kept (memory,
-    then disk) while its months are listed and it is anti-joined.
+    makes the merge repeatable. The de-duplicated extract is saved before its
+    months are listed and it is anti-joined.
     """
-    fresh = extract.dropDuplicates(["_id"]).withColumn(DATE_COLUMN, utc_month(utc_date("ts"))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        new = fresh
-        existing = _existing(spark, target)
-        if existing is not None:
-            months = [row[0] for row in fresh.select(DATE_COLUMN).distinct().collect()]
-            present = (
-                existing.where(F.col(DATE_COLUMN).isin(months)
-                               & (F.col(EXTRACT_COLUMN) != F.lit(extract_id)))
-                .select(DATE_COLUMN, "_id")
-            )
-            new = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
-        (
-            # Ranges of months and ids: a few files for each month, and a busy one in many tasks.
-            new.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
-            .repartitionByRange(DATE_COLUMN, "_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)
-            .parquet(target)
+    fresh = saved(extract.dropDuplicates(["_id"]).withColumn(
+        DATE_COLUMN, utc_month(utc_date("ts"))), "extract")
+    new = fresh
+    existing = _existing(spark, target)
+    if existing is not None:
+        months = [row[0] for row in fresh.select(DATE_COLUMN).distinct().collect()]
+        present = (
+            existing.where(F.col(DATE_COLUMN).isin(months)
+                           & (F.col(EXTRACT_COLUMN) != F.lit(extract_id)))
+            .select(DATE_COLUMN, "_id")
         )
-    finally:
-        fresh.unpersist()
+        new = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
+    (
+        # Ranges of months and ids: a few files for each month, and a busy one in many tasks.
+        new.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
+        .repartitionByRange(DATE_COLUMN, "_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)
+        .parquet(target)
+    )
     return (
         spark.read.parquet(target).where(F.col(EXTRACT_COLUMN) == F.lit(extract_id)).count()
     )
