@@ -5,20 +5,19 @@ Each job reads its collection as a file stream, runs the view with an
 micro-batches as ``max_files_per_trigger`` makes), and returns the view as it
 stands afterwards. Pass ``root`` to keep the sink and checkpoint in a folder of
 your own: running the job again then resumes from the checkpoint and only
-reads files it has not seen. ``dedup_horizon`` bounds the de-duplication
-state (see ``streaming.views.first_arrivals``); the default is exact.
+reads files it has not seen. Views that count hold each document once, however
+late a copy of it arrives (see ``streaming.arrivals``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
 from fleetscope.functions.time import DEFAULT_AS_OF, InstantLike
-from fleetscope.session import nothing_written, work_dir
+from fleetscope.session import work_dir
 from fleetscope.sources.tables import read_table, table_path
-from fleetscope.streaming import sessions, sinks, views
+from fleetscope.streaming import arrivals, sessions, sinks, views
 from fleetscope.streaming.sources import file_stream
 
 
@@ -34,6 +33,12 @@ def _run_changelog(spark: SparkSession, view: DataFrame, keys: list[str], root:
     return sinks.read_changelog_view(spark, f"{root}/view", keys, schema_of=view)
 
 
+def _run_merged(spark: SparkSession, view: arrivals.MergedView, docs: DataFrame,
+                root: str) -> DataFrame:
+    arrivals.maintain(view, docs, root).awaitTermination()
+    return arrivals.read_view(spark, view, docs, root)
+
+
 def _run_append(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
     query = sinks.append_files(view, f"{root}/view", f"{root}/checkpoint")
     query.awaitTermination()
@@ -41,12 +46,11 @@ def _run_append(spark: SparkSession, view: DataFrame, root: str) -> DataFrame:
 
 
 def stream_hourly_speed(spark: SparkSession, location: str, root: str | None = None,
-                        dedup_horizon: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Mean GPS speed per vehicle and UTC hour over all time, updated per micro-batch."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.hourly_speed(readings, dedup_horizon),
-                          ["vehicle_id", "hour"], root or work_dir(spark, "stream-hourly-speed"))
+    return _run_merged(spark, views.HOURLY_SPEED, readings,
+                       root or work_dir(spark, "stream-hourly-speed"))
 
 
 def stream_hourly_speed_watermarked(spark: SparkSession, location: str, root: str | None = None,
@@ -72,39 +76,36 @@ def stream_latest_reading(spark: SparkSession, location: str, root: str | None =
 
 
 def stream_battery_distribution(spark: SparkSession, location: str, root: str | None = None,
-                                dedup_horizon: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of battery documents per voltage band."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.battery_distribution(readings, dedup_horizon), ["bucket"],
-                          root or work_dir(spark, "stream-battery"))
+    return _run_merged(spark, views.BATTERY_DISTRIBUTION, readings,
+                       root or work_dir(spark, "stream-battery"))
 
 
 def stream_environmental_conditions(spark: SparkSession, location: str, root: str | None = None,
-                                    dedup_horizon: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Running hourly road-condition statistics."""
     env = _stream(spark, location, "env_readings", max_files_per_trigger)
-    return _run_changelog(spark, views.environmental_conditions(env, dedup_horizon), ["road_condition", "hour"],
-                          root or work_dir(spark, "stream-environment"))
+    return _run_merged(spark, views.ENVIRONMENTAL_CONDITIONS, env,
+                       root or work_dir(spark, "stream-environment"))
 
 
 def stream_harsh_braking_counts(spark: SparkSession, location: str, root: str | None = None,
-                                dedup_horizon: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running harsh-braking count and latest time per driver."""
     behavior = _stream(spark, location, "behavior", max_files_per_trigger)
-    return _run_changelog(spark, views.harsh_braking_counts(behavior, dedup_horizon), ["driver_id"],
-                          root or work_dir(spark, "stream-harsh-braking"))
+    return _run_merged(spark, views.HARSH_BRAKING, behavior,
+                       root or work_dir(spark, "stream-harsh-braking"))
 
 
 def stream_dedup_readings(spark: SparkSession, location: str, root: str | None = None,
-                          dedup_horizon: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every document once, on its first arrival, appended to files."""
+    """Every document once, on its first arrival, stored by month."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    return _run_append(spark, views.dedup_readings(readings, dedup_horizon),
-                       root or work_dir(spark, "stream-dedup"))
+    root = root or work_dir(spark, "stream-dedup")
+    arrivals.store_documents(readings, f"{root}/view", f"{root}/checkpoint").awaitTermination()
+    return arrivals.read_documents(spark, f"{root}/view", readings)
 
 
 def stream_alert_feed(spark: SparkSession, location: str, root: str | None = None,
@@ -117,18 +118,9 @@ def stream_alert_feed(spark: SparkSession, location: str, root: str | None = Non
 
 
 def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None = None,
-                            gap_minutes: int = 30, dedup_horizon: str | None = None,
+                            gap_minutes: int = 30,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Driving sessions per vehicle, maintained incrementally (see ``streaming.sessions``)."""
+    """Driving sessions per vehicle, kept current as readings arrive (see ``streaming.sessions``)."""
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
-    changes = sessions.vehicle_session_changes(readings, gap_minutes, dedup_horizon)
-    root = root or work_dir(spark, "stream-sessions")
-    query = sinks.changelog(changes, f"{root}/view", f"{root}/checkpoint", mode="append")
-    query.awaitTermination()
-    try:
-        log = spark.read.parquet(f"{root}/view")
-    except AnalysisException as error:
-        if not nothing_written(error):
-            raise
-        return spark.createDataFrame([], changes.schema).drop("deleted")
-    return sessions.read_session_view(log)
+    return _run_merged(spark, sessions.vehicle_sessions(gap_minutes), readings,
+                       root or work_dir(spark, "stream-sessions"))

@@ -1,142 +1,73 @@
-"""Incremental driving sessions per vehicle.
+"""Driving sessions of a stream of readings.
 
-Spark's session windows support only complete output in a stream, which
-rewrites every session on every trigger. This view keeps, per vehicle, the
-list of its sessions (start, end, readings, speed sum and count) as state,
-not its readings. Each micro-batch merges the vehicle's new readings into
-that list: a reading joins a session it falls within ``gap`` of, and a late
-reading can bridge two sessions into one. Only changed sessions are emitted,
-plus a deletion for each session that was merged away, so the sink upserts
-by (vehicle_id, session_start) and deletes.
+A session is a span of time with what was measured in it, and a single reading
+is the shortest span. Spans that lie within the gap of each other merge, in
+any order: so each micro-batch stores the spans of its own new readings, and the
+sessions are those spans merged, with late readings in their place.
 
-State per vehicle grows with its number of sessions, not readings. A vehicle
-that sends a large share of readings is one key, but per trigger it brings
-only its share of one micro-batch.
+Spans are put in order in balanced buckets, so that no task needs all readings
+or all sessions of a vehicle, however much of the data it sends.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetscope.streaming.views import first_arrivals
-
-OUTPUT_SCHEMA = (
-    "vehicle_id string, session_start timestamp, session_end timestamp, "
-    "reading_count bigint, avg_speed double, deleted boolean"
-)
-STATE_SCHEMA = (
-    "starts array<bigint>, ends array<bigint>, counts array<bigint>, "
-    "sums array<double>, speeds array<bigint>"
-)
-STATE_FIELDS = ["starts", "ends", "counts", "sums", "speeds"]
 
-# The state function runs in Python workers on the executors. Shipping this
-# module's functions by value means executors need only pandas and numpy, not
-# this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fleetscope.functions.buckets import BUCKET, balanced_buckets
+from fleetscope.streaming.arrivals import MergedView
 
 
-def merge_sessions(sessions: pd.DataFrame, gap_us: int) -> pd.DataFrame:
-    """Merge intervals ``start..end`` that lie within ``gap_us`` of each other.
+def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans of a vehicle merged where one starts at most ``gap_minutes`` after those before end.
 
-    Columns: starts, ends, counts, sums, speeds. Sorted by start, an interval
-    opens a new session when it starts more than ``gap_us`` after the latest
-    end so far.
+    Columns: ``vehicle_id``, ``first_us`` and ``last_us`` (microseconds),
+    ``readings``, ``speed_sum`` and ``speeds`` (how many speeds were summed).
     """
-    ordered = sessions.sort_values(["starts", "ends"], kind="mergesort").reset_index(drop=True)
-    reach = ordered["ends"].cummax().shift(1)
-    opens = reach.isna() | (ordered["starts"] - reach > gap_us)
-    island = opens.cumsum()
-    merged = ordered.groupby(island, sort=True).agg(
-        starts=("starts", "min"), ends=("ends", "max"), counts=("counts", "sum"),
-        sums=("sums", "sum"), speeds=("speeds", "sum"),
-    )
-    return merged.reset_index(drop=True)
-
-
-def _sessions_from_state(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame({k: pd.Series(dtype="float64" if k == "sums" else "int64")
-                             for k in STATE_FIELDS})
-    values = state.get
-    return pd.DataFrame({k: list(values[i]) for i, k in enumerate(STATE_FIELDS)})
-
-
-def _update(gap_us: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        (vehicle_id,) = key
-        readings = pd.concat(list(batches), ignore_index=True)
-        old = _sessions_from_state(state)
-        us = readings["us"].astype("int64")
-        speed = readings["speed"]
-        new = pd.DataFrame({
-            "starts": us, "ends": us, "counts": np.ones(len(us), dtype="int64"),
-            "sums": speed.fillna(0.0).astype("float64"),
-            "speeds": speed.notna().astype("int64"),
-        })
-        merged = merge_sessions(pd.concat([old, new], ignore_index=True), gap_us)
-        state.update(tuple(merged[k].tolist() for k in STATE_FIELDS))
-        before = {tuple(r) for r in old[STATE_FIELDS].itertuples(index=False)}
-        changed = merged[[tuple(r) not in before
-                          for r in merged[STATE_FIELDS].itertuples(index=False)]]
-        gone = sorted(set(old["starts"].tolist()) - set(merged["starts"].tolist()))
-
-        def rows(frame: pd.DataFrame, deleted: bool) -> pd.DataFrame:
-            return pd.DataFrame({
-                "vehicle_id": vehicle_id,
-                "session_start": pd.to_datetime(frame["starts"], unit="us", utc=True),
-                "session_end": pd.to_datetime(frame["ends"], unit="us", utc=True),
-                "reading_count": frame["counts"].astype("int64"),
-                "avg_speed": np.where(frame["speeds"] > 0,
-                                      frame["sums"] / frame["speeds"].where(frame["speeds"] > 0, 1),
-                                      np.nan),
-                "deleted": deleted,
-            })
-
-        out = [rows(changed, False)]
-        if gone:
-            dropped = old[old["starts"].isin(gone)]
-            out.append(rows(dropped, True))
-        result = pd.concat(out, ignore_index=True)
-        result["avg_speed"] = result["avg_speed"].astype("float64")
-        yield result
-
-    return update
-
-
-def vehicle_session_changes(readings: DataFrame, gap_minutes: int = 30,
-                            dedup_horizon: str | None = None) -> DataFrame:
-    """Changed and deleted sessions per micro-batch; written with ``sinks.changelog``
-    and read back with ``read_session_view``."""
-    docs = first_arrivals(
-        readings.where((F.col("meta.sensor_type") == F.lit("gps"))
-                       & F.col("meta.vehicle_id").isNotNull())
-        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed"),
-        dedup_horizon,
-    ).select("vehicle_id", F.unix_micros("ts").alias("us"), "speed")
-    return docs.groupBy("vehicle_id").applyInPandasWithState(
-        _update(gap_minutes * 60 * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def read_session_view(log: DataFrame) -> DataFrame:
-    """The current sessions from a changelog of session changes (see
-    ``sinks.read_changelog`` for reading one that has been compacted)."""
-    keys = ["vehicle_id", "session_start"]
-    values = ["session_end", "reading_count", "avg_speed", "deleted"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    )
-    return latest.where(~F.col("_row.deleted")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in values if c != "deleted"]
+    gap = gap_minutes * 60 * 1_000_000
+    rows = balanced_buckets(spans, "vehicle_id", ["first_us", "last_us"])
+    buckets_before = Window.partitionBy("vehicle_id").orderBy(BUCKET).rowsBetween(
+        Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("vehicle_id", BUCKET).orderBy("first_us", "last_us")
+    rows_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A range, not rows: equal spans belong together, in whatever order they come.
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def carried(table: DataFrame, column: str, name: str) -> DataFrame:
+        """The greatest ``column`` of the vehicle's earlier buckets, for every bucket."""
+        return (table.groupBy("vehicle_id", BUCKET).agg(F.max(column).alias(name))
+                .withColumn(name, F.max(name).over(buckets_before)))
+
+    reach = F.greatest("reached", F.max("last_us").over(rows_before))
+    opened = rows.join(carried(rows, "last_us", "reached"), ["vehicle_id", BUCKET]).withColumn(
+        "opens", F.when(reach.isNull() | (F.col("first_us") - reach > gap), F.col("first_us")))
+    named = opened.join(carried(opened, "opens", "open_before"), ["vehicle_id", BUCKET]).withColumn(
+        "session", F.greatest("open_before", F.max("opens").over(so_far)))
+    return named.groupBy("vehicle_id", "session").agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+        F.sum("readings").alias("readings"), F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speeds").alias("speeds"),
+    ).drop("session")
+
+
+def vehicle_sessions(gap_minutes: int = 30) -> MergedView:
+    """Sessions per vehicle, split where its GPS readings pause for over ``gap_minutes``."""
+    def single_readings(docs: DataFrame) -> DataFrame:
+        time = F.unix_micros("ts")
+        return docs.select(
+            "vehicle_id", time.alias("first_us"), time.alias("last_us"),
+            F.lit(1).cast("bigint").alias("readings"), F.col("speed").alias("speed_sum"),
+            F.col("speed").isNotNull().cast("bigint").alias("speeds"))
+
+    return MergedView(
+        choose=lambda readings: readings.where(
+            (F.col("meta.sensor_type") == "gps") & F.col("meta.vehicle_id").isNotNull()
+        ).select("_id", "ts", F.col("meta.vehicle_id").alias("vehicle_id"), "speed"),
+        summarise=lambda docs: merge_spans(single_readings(docs), gap_minutes),
+        merge=lambda spans: merge_spans(spans, gap_minutes),
+        finish=lambda merged: merged.select(
+            "vehicle_id", F.timestamp_micros("first_us").alias("session_start"),
+            F.timestamp_micros("last_us").alias("session_end"),
+            F.col("readings").alias("reading_count"),
+            F.try_divide("speed_sum", "speeds").alias("avg_speed")),
     )

@@ -39,6 +39,15 @@ def append_files(stream: DataFrame, path: str, checkpoint: str,
     return _writer(stream, checkpoint, trigger, "append").format("parquet").start(path)
 
 
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str,
+               trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch and its number to ``handle``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+
+    return _writer(stream, checkpoint, trigger, mode).foreachBatch(run).start()
+
+
 def _changelog_batch(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -54,7 +63,7 @@ def _changelog_batch(path: str) -> Callable[[DataFrame, int], None]:
 def changelog(stream: DataFrame, path: str, checkpoint: str,
               trigger: dict | None = None, mode: str = "update") -> StreamingQuery:
     """Write each micro-batch's updated rows to ``path/batch_id=<n>``."""
-    return _writer(stream, checkpoint, trigger, mode).foreachBatch(_changelog_batch(path)).start()
+    return each_batch(stream, _changelog_batch(path), checkpoint, trigger, mode)
 
 
 def _latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,9 +109,9 @@ def read_changelog_view(spark: SparkSession, path: str, keys: Sequence[str],
     return _latest_rows(log, keys).drop(BATCH_COLUMN)
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], snapshots: str,
-                      previous: str | None = None) -> str | None:
-    """Write the view through the last committed batch to ``snapshots/through=<n>``.
+def compact_log(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                snapshots: str, previous: str | None = None) -> str | None:
+    """Write ``merge`` of all committed batches to ``snapshots/through=<n>``.
 
     The newest batch folder may still be written or replayed by the running
     stream, so the snapshot stops one batch before it. ``previous`` is the
@@ -117,6 +126,14 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], snaps
     if through < 0 or (previous is not None and through <= _snapshot_through(previous)):
         return None
     folder = f"{snapshots.rstrip('/')}/through={through}"
-    committed = log.where(F.col(BATCH_COLUMN) <= F.lit(through))
-    _latest_rows(committed, keys).write.mode("overwrite").parquet(folder)
+    merged = merge(log.where(F.col(BATCH_COLUMN) <= F.lit(through)))
+    if BATCH_COLUMN not in merged.columns:
+        merged = merged.withColumn(BATCH_COLUMN, F.lit(through))
+    merged.write.mode("overwrite").parquet(folder)
     return folder
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], snapshots: str,
+                      previous: str | None = None) -> str | None:
+    """``compact_log`` for a changelog: per key, the row of the latest batch."""
+    return compact_log(spark, path, lambda log: _latest_rows(log, keys), snapshots, previous)

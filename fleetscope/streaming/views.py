@@ -1,53 +1,76 @@
 """Streaming transformations of the live views.
 
 Documents arrive in any order and copies of a document (same ``_id``) can
-arrive days apart, so views that count de-duplicate on ``_id`` with state
-that is kept in the checkpoint. Device clocks are sometimes years off, so no
-view except the explicitly watermarked one puts a watermark on ``ts``: a
+arrive days apart. Views that count are therefore kept as summaries of new
+documents (see ``streaming.arrivals``). Device clocks are sometimes years off,
+so no view except the explicitly watermarked one puts a watermark on ``ts``: a
 single future-dated reading would otherwise close every open hour.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.bands import battery_band
 from fleetscope.functions.time import DEFAULT_AS_OF, InstantLike, instant, utc_hour
-
-ARRIVAL = "_arrived"
-
-
-def first_arrivals(docs: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Each document once, on its first arrival.
-
-    Without a horizon every ``_id`` ever seen stays in the checkpointed state,
-    which is exact however late a copy arrives, and grows with the number of
-    documents (use the RocksDB state store provider for large state). With a
-    horizon such as ``"7 days"``, ids are remembered for that long after they
-    arrive (a watermark on arrival time, not on the device clock), which
-    bounds the state; a copy arriving later than that is counted again.
-    """
-    if dedup_horizon is None:
-        return docs.dropDuplicates(["_id"])
-    return (
-        docs.withColumn(ARRIVAL, F.current_timestamp())
-        .withWatermark(ARRIVAL, dedup_horizon)
-        .dropDuplicatesWithinWatermark(["_id"])
-        .drop(ARRIVAL)
-    )
-
-
-def hourly_speed(readings: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Mean GPS speed per vehicle and UTC hour, all time; update mode."""
-    docs = first_arrivals(
-        readings.where(F.col("meta.sensor_type") == F.lit("gps"))
-        .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed"),
-        dedup_horizon,
-    )
-    return docs.groupBy("vehicle_id", utc_hour("ts").alias("hour")).agg(
-        F.avg("speed").alias("avg_speed")
-    )
+from fleetscope.streaming.arrivals import MergedView
+
+
+def _added(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merges summaries by adding up all columns but the ``keys``."""
+    return lambda summaries: summaries.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in summaries.columns if c not in keys])
+
+
+#: Mean GPS speed per vehicle and UTC hour, all time.
+HOURLY_SPEED = MergedView(
+    choose=lambda readings: readings.where(F.col("meta.sensor_type") == "gps").select(
+        "_id", "ts", F.col("meta.vehicle_id").alias("vehicle_id"), "speed"),
+    summarise=lambda docs: docs.groupBy("vehicle_id", utc_hour("ts").alias("hour")).agg(
+        F.sum("speed").alias("speed_sum"), F.count("speed").alias("speeds")),
+    merge=_added("vehicle_id", "hour"),
+    finish=lambda merged: merged.select(
+        "vehicle_id", "hour", F.try_divide("speed_sum", "speeds").alias("avg_speed")),
+)
+
+#: Number of battery documents per voltage band.
+BATTERY_DISTRIBUTION = MergedView(
+    choose=lambda readings: readings.where(F.col("meta.sensor_type") == "battery").select(
+        "_id", "ts", F.col("readings.voltage").alias("voltage")),
+    summarise=lambda docs: docs.groupBy(battery_band("voltage").alias("bucket")).agg(
+        F.count("*").alias("cnt")),
+    merge=_added("bucket"),
+    finish=lambda merged: merged,
+)
+
+#: Road-condition statistics per condition and UTC hour, all time.
+ENVIRONMENTAL_CONDITIONS = MergedView(
+    choose=lambda observed: observed.select(
+        "_id", "ts", "readings.road_condition", "readings.temperature", "readings.humidity"),
+    summarise=lambda docs: docs.groupBy("road_condition", utc_hour("ts").alias("hour")).agg(
+        F.sum("temperature").alias("temperature_sum"), F.count("temperature").alias("temperatures"),
+        F.sum("humidity").alias("humidity_sum"), F.count("humidity").alias("humidities"),
+        F.count("*").alias("reading_count")),
+    merge=_added("road_condition", "hour"),
+    finish=lambda merged: merged.select(
+        "road_condition", "hour",
+        F.try_divide("temperature_sum", "temperatures").alias("avg_temperature"),
+        F.try_divide("humidity_sum", "humidities").alias("avg_humidity"), "reading_count"),
+)
+
+#: Number and latest time of harsh-braking events per driver.
+HARSH_BRAKING = MergedView(
+    choose=lambda behavior: behavior.where(F.col("event_type") == "harsh_braking").select(
+        "_id", "ts", F.col("meta.driver_id").alias("driver_id")),
+    summarise=lambda docs: docs.groupBy("driver_id").agg(
+        F.count("*").alias("total_events"), F.max("ts").alias("latest_event")),
+    merge=lambda summaries: summaries.groupBy("driver_id").agg(
+        F.sum("total_events").alias("total_events"), F.max("latest_event").alias("latest_event")),
+    finish=lambda merged: merged,
+)
 
 
 def clock_faults(readings: DataFrame, as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
@@ -93,51 +116,6 @@ def latest_reading(readings: DataFrame) -> DataFrame:
     return latest.select("vehicle_id", "doc.ts", "doc.speed", "doc.fuel_level", "doc.engine_temp")
 
 
-def battery_distribution(readings: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Running count of battery documents per voltage band; update mode."""
-    docs = first_arrivals(
-        readings.where(F.col("meta.sensor_type") == F.lit("battery"))
-        .select("_id", F.col("readings.voltage").alias("voltage")),
-        dedup_horizon,
-    )
-    return docs.groupBy(battery_band("voltage").alias("bucket")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-
-
-def environmental_conditions(env_readings: DataFrame,
-                             dedup_horizon: str | None = None) -> DataFrame:
-    """Hourly road-condition statistics over all time; update mode."""
-    docs = first_arrivals(env_readings.select(
-        "_id", "ts",
-        F.col("readings.road_condition").alias("road_condition"),
-        F.col("readings.temperature").alias("temperature"),
-        F.col("readings.humidity").alias("humidity"),
-    ), dedup_horizon)
-    return docs.groupBy("road_condition", utc_hour("ts").alias("hour")).agg(
-        F.avg("temperature").alias("avg_temperature"),
-        F.avg("humidity").alias("avg_humidity"),
-        F.count(F.lit(1)).alias("reading_count"),
-    )
-
-
-def harsh_braking_counts(behavior: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Running harsh-braking count and latest time per driver; update mode."""
-    docs = first_arrivals(
-        behavior.where(F.col("event_type") == F.lit("harsh_braking"))
-        .select("_id", F.col("meta.driver_id").alias("driver_id"), "ts"),
-        dedup_horizon,
-    )
-    return docs.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("total_events"), F.max("ts").alias("latest_event")
-    )
-
-
-def dedup_readings(readings: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Each document once, on its first arrival; append mode."""
-    return first_arrivals(readings, dedup_horizon)
-
-
 def alert_feed(alerts: DataFrame, vehicle: DataFrame) -> DataFrame:
     """Alerts of known vehicles with make and model; append mode.
 

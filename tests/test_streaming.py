@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from fleetscope.operators import telemetry
 from fleetscope.plans import live
-from fleetscope.streaming import views
+from fleetscope.streaming import arrivals, sessions, sinks, views
 from fleetscope.plans.tables import FleetData
 from tests.conftest import duck_for, normalise, rows_of, same_rows
 from tests.streaming_input import write_chunks, write_readings
@@ -148,13 +148,32 @@ def test_watermarked_hours_drop_late_readings(spark, scratch):
     assert got[dt.datetime(2024, 3, 1, 12)] == 30.0
 
 
-def test_bounded_dedup_state_gives_same_result_within_horizon(spark, data_root, scratch):
-    src = f"{data_root}/sf0.01"
-    loc = f"{scratch}/in"
-    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS)
-    out = live.stream_dedup_readings(spark, loc, dedup_horizon="7 days", max_files_per_trigger=1)
-    distinct = FleetData(spark, src).sensor_readings.select("_id").distinct().count()
-    assert out.count() == distinct
+def test_batch_that_runs_again_changes_nothing(spark, data_root, scratch):
+    readings = FleetData(spark, f"{data_root}/odd").sensor_readings
+    half = readings.where("pmod(xxhash64(_id, speed), 2) = 0")
+    path = f"{scratch}/documents"
+    first = rows_of(arrivals.new_documents(half, 0, path))
+    second = rows_of(arrivals.new_documents(readings, 1, path))
+    assert len(first) + len(second) == readings.select("_id").distinct().count()
+    # As after a stop between writing a batch and recording its progress.
+    assert same_rows(rows_of(arrivals.new_documents(readings, 1, path)), second)
+    assert same_rows(rows_of(arrivals.read_documents(spark, path, readings)), first + second)
+    assert arrivals.new_documents(half, 2, path).isEmpty()
+
+
+def test_spans_of_a_dominant_vehicle_merge_across_buckets(spark):
+    minute = 60_000_000
+    # One long span covers many short ones, then readings 30 and 31 minutes apart.
+    spans = [("hot", 0, 500 * minute, 1, 1.0, 1)]
+    spans += [("hot", m * minute, m * minute, 1, 1.0, 1) for m in range(1, 400)]
+    spans += [("hot", m * minute, m * minute, 1, None, 0) for m in (530, 561, 591)]
+    spans += [("other", 0, 0, 1, None, 0)]
+    merged = sessions.merge_spans(spark.createDataFrame(
+        spans, "vehicle_id string, first_us long, last_us long, readings long, speed_sum double, "
+               "speeds long"), 30)
+    assert sorted(map(tuple, merged.collect())) == [
+        ("hot", 0, 530 * minute, 401, 400.0, 400),
+        ("hot", 561 * minute, 591 * minute, 2, None, 0), ("other", 0, 0, 1, None, 0)]
 
 
 def test_late_reading_bridges_sessions_across_restart(spark, scratch):
@@ -203,20 +222,18 @@ def test_alert_feed_and_battery_view_resume_without_loss_or_duplicates(spark, da
 
 
 def test_compacted_changelog_reads_the_same_view(spark, data_root, scratch):
-    from fleetscope.streaming import sinks
-
     src = f"{data_root}/sf0.01"
     loc, root = f"{scratch}/in", f"{scratch}/run"
     write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 0, 3)
-    live.stream_hourly_speed(spark, loc, root=root, max_files_per_trigger=1).count()
-    keys = ["vehicle_id", "hour"]
+    live.stream_latest_reading(spark, loc, root=root, max_files_per_trigger=1).count()
+    keys = ["vehicle_id"]
     snapshot = sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots")
     assert snapshot is not None and snapshot.endswith("through=1")
     # A second compaction with nothing new committed writes nothing.
     assert sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots",
                                    previous=snapshot) is None
     write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 3, CHUNKS)
-    full = live.stream_hourly_speed(spark, loc, root=root, max_files_per_trigger=1)
+    full = live.stream_latest_reading(spark, loc, root=root, max_files_per_trigger=1)
     from_snapshot = sinks.read_changelog_view(spark, f"{root}/view", keys, snapshot=snapshot)
     assert same_rows(rows_of(from_snapshot), rows_of(full))
     later = sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots",
@@ -226,6 +243,20 @@ def test_compacted_changelog_reads_the_same_view(spark, data_root, scratch):
                                                        snapshot=later)), rows_of(full))
 
 
+def test_compacted_summaries_read_the_same_view(spark, data_root, scratch):
+    src = f"{data_root}/sf0.01"
+    loc, root = f"{scratch}/in", f"{scratch}/run"
+    view = views.HOURLY_SPEED
+    write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS)
+    full = rows_of(live.stream_hourly_speed(spark, loc, root=root, max_files_per_trigger=1))
+    snapshot = sinks.compact_log(spark, f"{root}/view", view.merge, f"{scratch}/snapshots")
+    assert snapshot is not None and snapshot.endswith("through=2")
+    assert sinks.compact_log(spark, f"{root}/view", view.merge, f"{scratch}/snapshots",
+                             previous=snapshot) is None
+    readings = FleetData(spark, src).sensor_readings
+    assert same_rows(rows_of(arrivals.read_view(spark, view, readings, root, snapshot)), full)
+
+
 def test_future_clock_fault_does_not_close_the_stream(spark, scratch):
     loc = f"{scratch}/in"
     t = dt.datetime(2024, 3, 1, 10, 5, tzinfo=dt.timezone.utc)
@@ -270,18 +301,17 @@ def test_session_without_speeds_has_null_mean(spark, scratch):
     assert len(rows) == 1 and rows[0].reading_count == 2 and rows[0].avg_speed is None
 
 
-def test_compacted_session_log_keeps_deletions(spark, data_root, scratch):
-    from fleetscope.streaming import sessions, sinks
-
+def test_compacted_sessions_still_merge_with_later_readings(spark, data_root, scratch):
     src = f"{data_root}/odd"
     loc, root = f"{scratch}/in", f"{scratch}/run"
+    view = sessions.vehicle_sessions()
     write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 0, 3)
     live.stream_vehicle_sessions(spark, loc, root=root, max_files_per_trigger=1).count()
-    keys = ["vehicle_id", "session_start"]
-    snapshot = sinks.compact_changelog(spark, f"{root}/view", keys, f"{scratch}/snapshots")
+    snapshot = sinks.compact_log(spark, f"{root}/view", view.merge, f"{scratch}/snapshots")
     assert snapshot is not None
     write_chunks(f"{src}/sensor_readings.parquet", loc, "sensor_readings", CHUNKS, 3, CHUNKS)
     full = live.stream_vehicle_sessions(spark, loc, root=root, max_files_per_trigger=1)
-    compacted = sessions.read_session_view(sinks.read_changelog(spark, f"{root}/view", snapshot))
+    readings = FleetData(spark, src).sensor_readings
+    compacted = arrivals.read_view(spark, view, readings, root, snapshot)
     assert same_rows(rows_of(compacted), rows_of(full))
     assert same_rows(rows_of(full), _sessions_by_hand(src))
