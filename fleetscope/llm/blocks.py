@@ -37,8 +37,12 @@ def in_blocks(rows: DataFrame, bucket: str, member: str, size: str) -> DataFrame
     )
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The consecutive rows with equal ``keys``, across the edges of batches."""
+def whole_runs(batches: Iterator[pa.RecordBatch],
+               keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables in which no run of rows with equal ``keys`` is cut, and where each run starts.
+
+    The list of starts ends with the number of rows.
+    """
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -51,8 +55,15 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
             values = table[key].to_numpy()
             changed |= values[1:] != values[:-1]
         starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
-        for start, stop in zip(starts, starts[1:]):
-            yield table.slice(start, stop - start)
+        if len(starts) > 1:
+            yield table.slice(0, starts[-1]), starts
         rest = table.slice(starts[-1])
     if rest is not None and len(rest):
-        yield rest
+        yield rest, [0, len(rest)]
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The consecutive rows with equal ``keys``, across the edges of batches."""
+    for table, starts in whole_runs(batches, keys):
+        for start, stop in zip(starts, starts[1:]):
+            yield table.slice(start, stop - start)

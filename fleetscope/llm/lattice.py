@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.components import connected_components
 from fleetscope.llm import blocks
-from fleetscope.llm.blocks import in_blocks, runs
+from fleetscope.llm.blocks import in_blocks, whole_runs
 from fleetscope.session import saved
 
 # Executors need only the public libraries: the functions travel with the job.
@@ -122,6 +122,37 @@ def _entered(vectors: DataFrame, cosine: float, tables: int, points: int) -> Dat
     return vectors.mapInArrow(enter, f"{schema}, keys array<long>")
 
 
+def met_before(keys: pa.ListArray, key: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For every pair of rows ``a, b`` whether they share one of their ``keys`` below ``key``."""
+    rows, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    own = keys.take(pa.array(rows))
+    values = own.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(rows)), np.asarray(pa.compute.list_value_length(own)))
+    earlier = values < key
+    _, code, count = np.unique(values[earlier], return_inverse=True, return_counts=True)
+    useful = count > 1
+    holds = np.zeros((len(rows), int(useful.sum())), np.float32)
+    holds[owner[earlier][useful[code]], (np.cumsum(useful) - 1)[code[useful[code]]]] = 1
+    return (holds @ holds.T)[place[:len(a)], place[len(a):]] > 0
+
+
+def links_of(ids: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray,
+             first: np.ndarray) -> pa.RecordBatch:
+    """``v, near, links`` for linked rows ``a, b``; only pairs that meet ``first`` here count."""
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, a[first], copies[b[first]])
+    np.add.at(links, b[first], copies[a[first]])
+    near, before = ids.copy(), None
+    while before is None or (near != before).any():
+        before = near.copy()
+        np.minimum.at(near, a, before[b])
+        np.minimum.at(near, b, before[a])
+    rows = np.flatnonzero((links > 0) | (near != ids))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[rows]), pa.array(near[rows]), pa.array(links[rows])],
+        names=["v", "near", "links"])
+
+
 def _compared(units: DataFrame, cosine: float) -> DataFrame:
     """``v, near, links`` from every unit of work.
 
@@ -129,35 +160,30 @@ def _compared(units: DataFrame, cosine: float) -> DataFrame:
     is linked. ``links`` counts the linked vectors, each pair where it first meets.
     """
     def compare(batches):
-        for run in runs(batches, ["key", "first", "second"]):
-            ids, copies = run["v"].to_numpy(), run["copies"].to_numpy()
-            x = run["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-            x = x / np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            keys = run["keys"].to_pylist()
-            a, b = np.nonzero(np.triu(x @ x.T >= cosine, 1))
-            own = run["first"][0].as_py() == run["second"][0].as_py()
-            block = run["block"].to_numpy()
-            apart = (ids[a] != ids[b]) & (own | (block[a] != block[b]))
-            a, b = a[apart], b[apart]
-            if not len(a):
-                continue
-            key = run["key"][0].as_py()
-            sets = {i: set(keys[i]) for i in np.union1d(a, b).tolist()}
-            first = np.fromiter((min(sets[i] & sets[j]) == key
-                                 for i, j in zip(a.tolist(), b.tolist())), bool, len(a))
-            links = np.zeros(len(ids), np.int64)
-            np.add.at(links, a[first], copies[b[first]])
-            np.add.at(links, b[first], copies[a[first]])
-            near, before = ids.copy(), None
-            while before is None or (near != before).any():
-                before = near.copy()
-                np.minimum.at(near, a, before[b])
-                np.minimum.at(near, b, before[a])
-            rows = np.flatnonzero((links > 0) | (near != ids))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows]), pa.array(near[rows]), pa.array(links[rows])],
-                names=["v", "near", "links"])
+        # Most runs are short and without links: columns are converted once for many runs.
+        for table, starts in whole_runs(batches, ["key", "first", "second"]):
+            vectors = table["vector"].combine_chunks()
+            flat = vectors.flatten().to_numpy()
+            ends = np.cumsum([0, *pa.compute.list_value_length(vectors).to_numpy()]).tolist()
+            columns = [table[c].to_numpy() for c in ("v", "copies", "block", "key")]
+            own = table["first"].to_numpy() == table["second"].to_numpy()
+            for start, stop in zip(starts, starts[1:]):
+                if stop - start < 2:
+                    continue
+                x = flat[ends[start]:ends[stop]].reshape(stop - start, -1)
+                x = x / np.abs(x).max(axis=1, keepdims=True)
+                x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
+                near = x @ x.T >= cosine
+                np.fill_diagonal(near, False)
+                if not near.any():
+                    continue
+                a, b = np.nonzero(np.triu(near))
+                ids, copies, block, key = (c[start:stop] for c in columns)
+                apart = (ids[a] != ids[b]) & (own[start] | (block[a] != block[b]))
+                a, b = a[apart], b[apart]
+                if len(a):
+                    keys = table["keys"].slice(start, stop - start).combine_chunks()
+                    yield links_of(ids, copies, a, b, ~met_before(keys, key[0], a, b))
 
     return units.mapInArrow(compare, "v long, near long, links long")
 

@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from fleetscope.llm import exact_dedup, lattice, minhash
 from fleetscope.llm.exact_dedup import exact_duplicates
@@ -146,6 +147,16 @@ def test_nearest_lattice_points():
     assert (own[:, None] <= around + 1e-9).all()
 
 
+def test_pairs_that_shared_an_earlier_key():
+    rng = np.random.default_rng(4)
+    keys = [sorted(set(rng.integers(-20, 20, rng.integers(1, 9)).tolist())) for _ in range(40)]
+    a, b = np.triu_indices(40, 1)
+    for key in (-20, -3, 0, 19):
+        got = lattice.met_before(pa.array(keys, pa.list_(pa.int64())), key, a, b)
+        assert got.tolist() == [any(k < key for k in set(keys[i]) & set(keys[j]))
+                                for i, j in zip(a, b)]
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(4)
     vectors = []
