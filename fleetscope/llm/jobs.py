@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm.exact_dedup import exact_duplicates
 from fleetscope.llm.language import identify_languages, train_languages
 from fleetscope.llm.lattice import near_embeddings
+from fleetscope.llm.license_scan import NAMES, find_licenses
 from fleetscope.llm.minhash import near_duplicates
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.packing import pack_documents
@@ -103,3 +104,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return rules.score(docs).select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences named or quoted in all documents, and where they are named."""
+    found = find_licenses(table(spark, folder, "documents"))
+    names = F.filter("places", lambda p: p["template"].isin([t.text for t in NAMES]))
+    return found.withColumn("names", names).select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("names.label")), ",").alias("base_labels"),
+        "labels", "score")
