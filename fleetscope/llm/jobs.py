@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm.alignment import align_tokens
 from fleetscope.llm.exact_dedup import exact_duplicates
 from fleetscope.llm.language import identify_languages, train_languages
 from fleetscope.llm.lattice import near_embeddings
@@ -116,3 +117,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max("names.start").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("names.label")), ",").alias("base_labels"),
         "labels", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                        tokenizer_file("piece_bpe_32k.model"))[0]
