@@ -36,9 +36,11 @@ cloudpickle.register_pickle_by_value(packing)
 #: Documents of one block at most: their numbers in it take two bytes.
 BLOCK_DOCUMENTS = 65_536
 #: Pairs of a document and a link at which a block is closed; they take 16 bytes each.
-BLOCK_POSTINGS = 8_000_000
+BLOCK_POSTINGS = 4_000_000
 #: Links and pieces of text that a Python worker remembers at most before it starts afresh.
-REMEMBERED_LINKS, REMEMBERED_PIECES = 10_000_000, 1_000_000
+REMEMBERED_LINKS, REMEMBERED_PIECES = 4_000_000, 300_000
+#: Bytes of text that are aligned at once, and cells of a table of plain bits filled at once.
+SLICE_BYTES, DENSE_CELLS = 2_000_000, 16_000_000
 #: Bits of a key for a token id and for a document's number in its block.
 TOKEN_BITS, SLOT_BITS = 24, 16
 
@@ -215,19 +217,22 @@ def bitmaps(block: int, keys: np.ndarray, times: np.ndarray, size: int) -> Itera
         lengths = np.diff([*starts, len(own)])
         a = (pairs[starts] >> np.uint64(TOKEN_BITS)).astype(np.int32)
         b = (pairs[starts] & np.uint64((1 << TOKEN_BITS) - 1)).astype(np.int32)
-        for dense in (False, True):
-            of = np.flatnonzero((lengths * 16 > size) == dense)
+        dense = lengths * 16 > size
+        at_once = max(1, DENSE_CELLS // size)
+        several = np.flatnonzero(dense)
+        for of in (np.flatnonzero(~dense), *(several[i:i + at_once]
+                                             for i in range(0, len(several), at_once))):
             if not len(of):
                 continue
             data = gather(slots, starts[of], lengths[of])
             ends = 2 * np.concatenate([[0], lengths[of].cumsum()])
-            if dense:
+            if dense[of[0]]:
                 ones = np.zeros((len(of), size), bool)
                 ones[np.repeat(np.arange(len(of)), lengths[of]), data] = True
                 data = np.packbits(ones, axis=1, bitorder="little")
                 ends = np.arange(len(of) + 1) * data.shape[1]
             yield {"block": np.full(len(of), block), "a": a[of], "b": b[of],
-                   "plane": np.full(len(of), plane, np.int32), "dense": np.full(len(of), dense),
+                   "plane": np.full(len(of), plane, np.int32), "dense": dense[of],
                    "bits": pa.Array.from_buffers(pa.binary(), len(of), [
                        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data.tobytes())])}
 
@@ -260,7 +265,7 @@ def link_index(docs: DataFrame, path_a: str, path_b: str, id_col: str, text_col:
 
         for batch in batches:
             ids, texts = batch.columns
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE_BYTES):
                 # Parts of up to the documents that still fit into a block.
                 while first < last:
                     stop = min(last, first + BLOCK_DOCUMENTS - size)
