@@ -17,7 +17,7 @@ from fleetscope import schemas
 from fleetscope.functions.time import DEFAULT_AS_OF, InstantLike
 from fleetscope.session import work_dir
 from fleetscope.sources.tables import read_table, table_path
-from fleetscope.streaming import arrivals, sessions, sinks, views
+from fleetscope.streaming import arrivals, sessions, silences, sinks, views
 from fleetscope.streaming.sources import file_stream
 
 
@@ -124,3 +124,15 @@ def stream_vehicle_sessions(spark: SparkSession, location: str, root: str | None
     readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
     return _run_merged(spark, sessions.vehicle_sessions(gap_minutes), readings,
                        root or work_dir(spark, "stream-sessions"))
+
+
+def stream_silent_vehicles(spark: SparkSession, location: str, root: str | None = None,
+                           as_of: InstantLike = DEFAULT_AS_OF, hours: int = 24,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Vehicles that sent nothing for over ``hours``: since when, and when they were heard again.
+
+    A silence that still lasts at ``as_of`` has no ``resumed_at`` (see ``streaming.silences``).
+    """
+    readings = _stream(spark, location, "sensor_readings", max_files_per_trigger)
+    return _run_merged(spark, silences.silent_vehicles(as_of, hours), readings,
+                       root or work_dir(spark, "stream-silent-vehicles"))

@@ -17,14 +17,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetscope.functions.time import utc_date
 from fleetscope.session import nothing_written
 from fleetscope.streaming import sinks
 
 MONTH = "month"
+#: Documents, or rows of a summary, that go to one file. Only larger batches write more files.
+FILE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,21 @@ class MergedView:
     ``choose`` takes the documents that count (``_id``, ``ts`` and the fields
     needed), ``summarise`` makes summary rows of them, ``merge`` turns the
     summary rows of any number of batches into one set, and ``finish`` gives
-    those the columns of the view.
+    those the columns of the view. Where copies of a document change no summary
+    (``copies_matter`` is false), documents are not stored.
     """
 
     choose: Callable[[DataFrame], DataFrame]
     summarise: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
+    copies_matter: bool = True
+
+
+def _month(ts: str) -> Column:
+    """The UTC month of a time as a number such as 202403, whatever the session's time zone."""
+    day = utc_date(ts)
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
 def new_documents(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
@@ -49,10 +60,11 @@ def new_documents(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     Documents without a time share a month of their own.
     """
     spark = batch.sparkSession
-    dated = batch.withColumn(
-        MONTH, F.coalesce(F.year("ts") * 100 + F.month("ts"), F.lit(0)))
+    dated = batch.withColumn(MONTH, _month("ts"))
     # One short row per calendar month.
-    months = sorted(row[0] for row in dated.select(MONTH).distinct().collect())
+    files = {row[MONTH]: -(-row["count"] // FILE_ROWS)
+             for row in dated.groupBy(MONTH).count().collect()}
+    months = sorted(files)
     fresh = dated.dropDuplicates(["_id"])
     try:
         stored = spark.read.schema(f"_id string, {MONTH} int, {sinks.BATCH_COLUMN} bigint").option(
@@ -62,9 +74,13 @@ def new_documents(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     except AnalysisException as error:
         if not nothing_written(error):
             raise
+    # A month's documents go to as many tasks as it needs files.
+    several = F.create_map(*[F.lit(x) for month in files.items() for x in month] or [
+        F.lit(0), F.lit(1)])
     (
         fresh.withColumn(sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .repartition(MONTH, F.pmod(F.xxhash64("_id"), F.lit(_files_per_month(spark))))
+        .repartition(max(1, sum(files.values())), MONTH,
+                     F.pmod(F.xxhash64("_id"), several[F.col(MONTH)]))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH, sinks.BATCH_COLUMN).parquet(path)
     )
@@ -77,11 +93,6 @@ def new_documents(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
         return spark.createDataFrame([], batch.schema)
 
 
-def _files_per_month(spark: SparkSession) -> int:
-    """Enough files to write one busy month with a good part of the cluster."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
-
-
 def store_documents(docs: DataFrame, path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Store every document of a stream under ``path`` once, on its first arrival."""
@@ -103,9 +114,12 @@ def maintain(view: MergedView, docs: DataFrame, root: str,
              trigger: dict | None = None) -> StreamingQuery:
     """Keep ``view`` of a stream current: documents, summaries and progress go under ``root``."""
     def add(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_documents(batch, batch_id, f"{root}/documents")
-        view.summarise(fresh).write.mode("overwrite").parquet(
-            f"{root}/view/{sinks.BATCH_COLUMN}={batch_id}")
+        fresh = batch
+        if view.copies_matter:
+            fresh = new_documents(batch, batch_id, f"{root}/documents")
+        # A summary has at most as many rows as the batch, and mostly far fewer.
+        view.summarise(fresh).repartition(-(-fresh.count() // FILE_ROWS) or 1).write.mode(
+            "overwrite").parquet(f"{root}/view/{sinks.BATCH_COLUMN}={batch_id}")
 
     return sinks.each_batch(view.choose(docs), add, f"{root}/checkpoint", trigger)
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from fleetscope.operators import telemetry
 from fleetscope.plans import live
-from fleetscope.streaming import arrivals, sessions, sinks, views
+from fleetscope.streaming import arrivals, sessions, silences, sinks, views
 from fleetscope.plans.tables import FleetData
 from tests.conftest import duck_for, normalise, rows_of, same_rows
 from tests.streaming_input import write_chunks, write_readings
@@ -315,3 +315,79 @@ def test_compacted_sessions_still_merge_with_later_readings(spark, data_root, sc
     compacted = arrivals.read_view(spark, view, readings, root, snapshot)
     assert same_rows(rows_of(compacted), rows_of(full))
     assert same_rows(rows_of(full), _sessions_by_hand(src))
+
+
+def test_copy_near_a_month_edge_counts_once_after_a_restart_in_another_zone(spark, scratch):
+    loc, root = f"{scratch}/in", f"{scratch}/run"
+    edge = dt.datetime(2024, 3, 31, 23, 30, tzinfo=dt.timezone.utc)
+    copy = ("a1", edge, "V1", "gps", 10.0)
+    write_readings(loc, "a", [copy], 1_700_000_000)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    live.stream_hourly_speed(spark, loc, root=root)
+    write_readings(loc, "b", [copy, ("b1", edge, "V1", "gps", 40.0)], 1_700_000_100)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        rows = live.stream_hourly_speed(spark, loc, root=root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.avg_speed for r in rows] == [25.0]
+    assert os.listdir(f"{root}/documents").count("month=202403") == 1
+    assert "month=202404" not in os.listdir(f"{root}/documents")
+
+
+def _files(folder):
+    return [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+def test_files_follow_the_size_of_a_batch(spark, data_root, scratch, monkeypatch):
+    readings = FleetData(spark, f"{data_root}/sf0.01").sensor_readings
+    months = readings.select(arrivals._month("ts")).distinct().count()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        arrivals.new_documents(readings, 0, f"{scratch}/few")
+        assert len(_files(f"{scratch}/few")) == months
+        monkeypatch.setattr(arrivals, "FILE_ROWS", 5_000)
+        stored = arrivals.new_documents(readings, 0, f"{scratch}/more").count()
+        assert stored / 5_000 < len(_files(f"{scratch}/more")) <= stored / 5_000 * 1.2 + months
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def _silences(rows):
+    return sorted((r.vehicle_id, *(t and t.replace(tzinfo=None).isoformat() for t in (
+        r.silent_since, r.resumed_at))) for r in rows)
+
+
+def test_silence_is_reported_while_it_lasts_and_late_documents_correct_it(spark, scratch):
+    loc, root = f"{scratch}/in", f"{scratch}/run"
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def sent(name, *hours, vehicle="V1"):
+        write_readings(loc, name, [(f"{name}{h}", start + dt.timedelta(hours=h), vehicle, "engine",
+                                    None) for h in hours], 1_700_000_000 + len(os.listdir(
+                                        f"{loc}/sensor_readings.parquet")) if os.path.exists(
+                                            f"{loc}/sensor_readings.parquet") else 1_700_000_000)
+
+    def report(hour):
+        return _silences(live.stream_silent_vehicles(
+            spark, loc, root=root, as_of=start + dt.timedelta(hours=hour)).collect())
+
+    sent("a", 0, 1, 10_000)
+    assert report(25) == []
+    assert report(25.1) == [("V1", "2024-03-01T01:00:00", None)]
+    sent("b", 100)
+    assert report(101) == [("V1", "2024-03-01T01:00:00", "2024-03-05T04:00:00")]
+    # Late documents: one splits the silence, two more undo its second half.
+    sent("c", 40)
+    assert report(101) == [("V1", "2024-03-01T01:00:00", "2024-03-02T16:00:00"),
+                           ("V1", "2024-03-02T16:00:00", "2024-03-05T04:00:00")]
+    sent("d", 64, 88)
+    assert report(101) == [("V1", "2024-03-01T01:00:00", "2024-03-02T16:00:00")]
+
+
+def test_silences_do_not_depend_on_the_order_of_arrival(spark, data_root, scratch):
+    src = f"{data_root}/sf0.01"
+    write_chunks(f"{src}/sensor_readings.parquet", f"{scratch}/in", "sensor_readings", CHUNKS)
+    got = rows_of(live.stream_silent_vehicles(spark, f"{scratch}/in", max_files_per_trigger=1))
+    assert len(got) > 10 and same_rows(got, _sql_rows(src, silences.SILENT_VEHICLES_SQL))
