@@ -12,12 +12,14 @@ from fleetscope import schemas
 from fleetscope.functions.time import InstantLike
 from fleetscope.operators import (
     approx,
+    change_points,
     fleet,
     graph,
     maintenance,
     quality,
     reshape,
     safety,
+    service_intervals,
     stored,
     telemetry,
     timelines,
@@ -392,3 +394,17 @@ def profile_stored_tables(spark: SparkSession, location: str) -> DataFrame:
     """Rows, NULLs and distinct values of every stored column, to confirm keys."""
     d = FleetData(spark, location)
     return stored.profile_tables({name: d.table(name) for name in schemas.STORED_TABLES})
+
+
+def voltage_change_points(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
+                          drop: float = 0.5, min_readings: int = 3) -> DataFrame:
+    """Batteries whose voltage dropped for good, and when, so that they can be replaced."""
+    return change_points.voltage_change_points(
+        FleetData(spark, location).sensor_readings, as_of, drop, min_readings)
+
+
+def time_to_next_service(spark: SparkSession, location: str,
+                         as_of: InstantLike = DEFAULT_AS_OF) -> DataFrame:
+    """Expected days until each vehicle's next service, from all service intervals."""
+    d = FleetData(spark, location)
+    return service_intervals.time_to_next_service(d.vehicle, d.maintenance, as_of)

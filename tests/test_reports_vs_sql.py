@@ -8,11 +8,24 @@ from __future__ import annotations
 
 import pytest
 
-from fleetscope.operators import fleet, maintenance, quality, safety, telemetry, timelines
+from fleetscope.operators import (
+    change_points,
+    fleet,
+    maintenance,
+    quality,
+    safety,
+    service_intervals,
+    telemetry,
+    timelines,
+)
 from fleetscope.plans import reports
 from tests.conftest import duck_for, normalise, rows_of, same_rows
 
 CASES = {
+    "voltage_change_points": (reports.voltage_change_points,
+                              change_points.VOLTAGE_CHANGE_POINTS_SQL, False),
+    "time_to_next_service": (reports.time_to_next_service,
+                             service_intervals.TIME_TO_NEXT_SERVICE_SQL, False),
     "trip_logbook": (reports.trip_logbook, timelines.TRIP_LOGBOOK_SQL, False),
     "alert_telemetry_context": (reports.alert_telemetry_context,
                                 timelines.ALERT_TELEMETRY_CONTEXT_SQL, False),
