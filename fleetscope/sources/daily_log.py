@@ -1,9 +1,11 @@
 """A saved log of each vehicle's day, kept current as extracts arrive.
 
 The store holds every record taken in so far (``records``, merged by id, see
-``sources.extracts``) and the log itself (``log``), both partitioned by month.
-Taking an extract in works out the months it touches anew, so late records
-correct days already logged, and an extract taken in again changes nothing.
+``sources.extracts``) and for each extract a summary of the records that it was the
+first to bring (``log``). Sums, counts and extremes add up, so readers merge the
+summaries into the log. A late record thus corrects its day without that day, or any
+other, being worked out anew, and an extract taken in again replaces its own summary
+with the same one.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.time import utc_date, utc_month
-from fleetscope.sources.extracts import DATE_COLUMN, merge_extract
+from fleetscope.functions.time import utc_date
+from fleetscope.sources.extracts import EXTRACT_COLUMN, merge_extract
+from fleetscope.streaming.sinks import BATCH_COLUMN, compact_log, read_changelog
 
 
 def _number(field: str) -> Column:
@@ -45,30 +48,42 @@ def dated_records(trip: DataFrame, alert: DataFrame, maintenance: DataFrame,
     ])
 
 
+def _merged(summaries: DataFrame) -> DataFrame:
+    greatest = {"max_engine_temp": F.max, "min_voltage": F.min}
+    return summaries.groupBy("vehicle_id", "day").agg(*[
+        greatest.get(c, F.sum)(c).alias(c) for c in summaries.columns
+        if c not in ("vehicle_id", "day", BATCH_COLUMN)])
+
+
 def take_in(spark: SparkSession, records: DataFrame, store: str, extract_id: int) -> None:
     """Add an extract's ``dated_records`` to ``store`` and bring its log up to date."""
-    months = [row[0] for row in records.select(utc_month(utc_date("ts"))).distinct().collect()]
-    if not months:
+    if records.isEmpty():
         return
     merge_extract(spark, records, f"{store}/records", extract_id)
-    touched = spark.read.parquet(f"{store}/records").where(F.col(DATE_COLUMN).isin(months))
-    days = touched.groupBy("vehicle_id", utc_date("ts").alias("day"), DATE_COLUMN).agg(
-        F.count_if(F.col("kind") == "trip").alias("trips"),
-        F.coalesce(F.sum("km"), F.lit(0)).cast("decimal(20,2)").alias("total_km"),
+    first_brought = spark.read.parquet(f"{store}/records").where(
+        F.col(EXTRACT_COLUMN) == extract_id)
+    first_brought.groupBy("vehicle_id", utc_date("ts").alias("day")).agg(
+        F.count_if(F.col("kind") == "trip").alias("trips"), F.sum("km").alias("total_km"),
         F.count_if(F.col("kind") == "alert").alias("alerts"),
         F.count_if(F.col("kind") == "service").alias("services"),
         F.count_if(F.col("kind") == "reading").alias("readings"),
-        F.avg("speed").alias("avg_speed"),
-        F.max("engine_temp").alias("max_engine_temp"),
-        F.min("voltage").alias("min_voltage"),
-    )
-    (
-        days.repartitionByRange(DATE_COLUMN, "vehicle_id", "day")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COLUMN).parquet(f"{store}/log")
-    )
-
-
-def read_log(spark: SparkSession, store: str) -> DataFrame:
+        F.sum("speed").alias("speed_sum"), F.count("speed").alias("speeds"),
+        F.max("engine_temp").alias("max_engine_temp"), F.min("voltage").alias("min_voltage"),
+    ).write.mode("overwrite").parquet(f"{store}/log/{BATCH_COLUMN}={extract_id}")
+
+
+def compact(spark: SparkSession, store: str, previous: str | None = None) -> str | None:
+    """Merge the summaries of all extracts but the newest into one, for ``read_log``.
+
+    Returns the new snapshot's folder, or none if nothing is new since ``previous``.
+    """
+    return compact_log(spark, f"{store}/log", _merged, f"{store}/snapshots", previous)
+
+
+def read_log(spark: SparkSession, store: str, snapshot: str | None = None) -> DataFrame:
     """The log as it stands: one row per vehicle and UTC day with any record."""
-    return spark.read.parquet(f"{store}/log").drop(DATE_COLUMN)
+    return _merged(read_changelog(spark, f"{store}/log", snapshot)).select(
+        "vehicle_id", "day", "trips",
+        F.coalesce("total_km", F.lit(0)).cast("decimal(20,2)").alias("total_km"),
+        "alerts", "services", "readings", F.try_divide("speed_sum", "speeds").alias("avg_speed"),
+        "max_engine_temp", "min_voltage")

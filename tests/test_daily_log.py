@@ -38,3 +38,22 @@ def test_late_records_correct_a_day_and_repeats_change_nothing(spark, scratch):
     for extract_id, extract in [(1, late), (1, late), (0, first), (2, _records(spark))]:
         daily_log.take_in(spark, extract, scratch, extract_id)
         assert same_rows(rows_of(daily_log.read_log(spark, scratch)), expected)
+
+
+def test_a_late_record_writes_one_line_and_a_compacted_log_is_the_same(spark, scratch):
+    def readings(name, *days):
+        return _records(spark, readings=[
+            (f"{name}{d}{v}", _at(d, 5), (f"V{v}", "gps"), float(d + v), None, None, None)
+            for d in days for v in range(40)])
+
+    for extract_id, extract in enumerate([readings("a", 1, 2, 3), readings("b", 3, 4)]):
+        daily_log.take_in(spark, extract, scratch, extract_id)
+    late = _records(spark, readings=[("late", _at(1, 1), ("V1", "gps"), 99.0, None, None, None)])
+    daily_log.take_in(spark, late, scratch, 2)
+    assert spark.read.parquet(f"{scratch}/log/batch_id=2").count() == 1
+    log = rows_of(daily_log.read_log(spark, scratch))
+    assert len(log) == 160
+    assert next(r for r in log if r[:2] == ("V1", dt.date(2024, 3, 1)))[6:8] == (2, 50.5)
+    snapshot = daily_log.compact(spark, scratch)
+    assert snapshot.endswith("through=1")
+    assert same_rows(rows_of(daily_log.read_log(spark, scratch, snapshot)), log)
