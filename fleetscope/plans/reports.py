@@ -17,9 +17,11 @@ from fleetscope.operators import (
     graph,
     maintenance,
     quality,
+    resampling,
     reshape,
     safety,
     service_intervals,
+    similar_names,
     stored,
     telemetry,
     timelines,
@@ -408,3 +410,16 @@ def time_to_next_service(spark: SparkSession, location: str,
     """Expected days until each vehicle's next service, from all service intervals."""
     d = FleetData(spark, location)
     return service_intervals.time_to_next_service(d.vehicle, d.maintenance, as_of)
+
+
+def possible_duplicate_drivers(spark: SparkSession, location: str,
+                               max_edits: int = 2) -> DataFrame:
+    """Drivers who may be entered twice: pairs whose names differ by a few letters."""
+    return similar_names.possible_duplicate_drivers(FleetData(spark, location).driver, max_edits)
+
+
+def resampled_telemetry(spark: SparkSession, location: str, as_of: InstantLike = DEFAULT_AS_OF,
+                        days: int = 7) -> DataFrame:
+    """Every vehicle's speed, fuel level, engine temperature and voltage at each full hour."""
+    d = FleetData(spark, location)
+    return resampling.resampled_telemetry(d.vehicle, d.sensor_readings, as_of, days)

@@ -13,6 +13,7 @@ from fleetscope.operators import (
     fleet,
     maintenance,
     quality,
+    resampling,
     safety,
     service_intervals,
     telemetry,
@@ -22,6 +23,7 @@ from fleetscope.plans import reports
 from tests.conftest import duck_for, normalise, rows_of, same_rows
 
 CASES = {
+    "resampled_telemetry": (reports.resampled_telemetry, resampling.RESAMPLED_TELEMETRY_SQL, False),
     "voltage_change_points": (reports.voltage_change_points,
                               change_points.VOLTAGE_CHANGE_POINTS_SQL, False),
     "time_to_next_service": (reports.time_to_next_service,
