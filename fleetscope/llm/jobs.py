@@ -41,11 +41,11 @@ def held_out(id_col: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
 
 
-def _span_report(found: DataFrame, base: Sequence[str]) -> DataFrame:
+def _span_report(found: DataFrame, base: Sequence[str], *more: str) -> DataFrame:
     """Counts and a digest of the ``base`` kinds of spans, next to all spans."""
     return found.select(
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
-        F.sha2(written([F.col(kind) for kind in base]), 256).alias("base_sha256"), "spans")
+        F.sha2(written([F.col(kind) for kind in base]), 256).alias("base_sha256"), "spans", *more)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +55,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in all documents: counts by kind, a digest and every position."""
+    """Personal data in all documents: counts by kind, a digest, every position and its score."""
     return _span_report(find_personal_data(table(spark, folder, "documents")),
-                        ["email", "ip", "card", "phone"])
+                        ["email", "ip", "card", "phone"], "scores")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

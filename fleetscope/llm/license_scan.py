@@ -146,10 +146,9 @@ def _places(template: Column) -> Column:
                          lambda starts, rare: F.array_intersect(starts, _starts(rare)))
 
     def stands(start: Column) -> Column:
-        return F.forall(template["keys"], lambda key: F.when(
-            start + key["at"] >= 0,
-            F.slice("words", start + key["at"] + 1, F.size(key["words"])) == key["words"])
-            .otherwise(False))
+        return F.forall(template["keys"], lambda key: F.size(F.filter(
+            key["words"], lambda word, i: F.get("words", start + key["at"] + i) == word))
+            == F.size(key["words"]))
 
     def share(start: Column) -> Column:
         same = F.filter(template["words"], lambda word, i: F.get("words", start + i) == word)

@@ -2,7 +2,8 @@
 
 Regular expressions propose spans. Numbers with check digits must pass them:
 Luhn's for payment cards, the remainder by 97 for bank accounts. Words close
-before a span then raise its score.
+before a span then raise its score. Numbers without check digits that could mean
+anything, such as dates, count only with such a word.
 """
 
 from __future__ import annotations
@@ -13,12 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.spans import matches, of_kind, written
+from fleetscope.llm.spans import matches, of_kind, scores, written
 from fleetscope.llm.text import whole_text
 
-#: Characters before a span in which context words count.
-CONTEXT = 40
-
 
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -84,16 +82,19 @@ KINDS = (
     PersonalKind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+"
                          r"(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
                  passes_mod_97, "iban|account|bank|konto", (0.9, 1.0)),
+    PersonalKind("birth_date", r"(?<![0-9])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9])",
+                 lambda v: v.try_cast("date").isNotNull(), r"born|birth|\bdob\b", (0.3, 0.8)),
+    PersonalKind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+                 lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), r"social security|\bssn\b",
+                 (0.4, 0.9)),
 )
 
 
 def _spans_of(kind: PersonalKind, rank: int, text: Column, least_score: float) -> Column:
     """The confirmed spans of one kind that score at least ``least_score``."""
     def score(match: Column) -> Column:
-        start = F.greatest(match["start"] - CONTEXT, F.lit(0))
-        before = F.substring(text, start + 1, match["start"] - start)
         alone, supported = kind.confidence
-        return F.when(F.lower(before).rlike(kind.context), supported).otherwise(alone)
+        return F.when(F.lower(match["before"]).rlike(kind.context), supported).otherwise(alone)
 
     spans = of_kind(matches(text, kind.pattern), kind.kind, rank,
                     lambda m: kind.valid(m["value"]), score)
@@ -106,12 +107,15 @@ def find_personal_data(docs: DataFrame, kinds: tuple[PersonalKind, ...] = KINDS,
     """The personal data in every text, one row per row; null counts as an empty text.
 
     Returns the id, one column of spans for each kind (``start, rank, kind, end,
-    score``) and ``spans``, all of them as ``kind:start:end`` by position. Spans
-    that score below ``least_score`` are left out. Positions count characters;
+    score``), ``spans``, all of them as ``kind:start:end`` by position, and their
+    ``scores`` in the same order. Spans that score below ``least_score`` are left out;
+    the words that raise a score stand at most 40 characters before the span and after
+    the last one of its kind. Positions count characters;
     spans of one kind do not overlap, those of different kinds may.
     """
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     found = {kind.kind: _spans_of(kind, n, F.col("text"), least_score)
              for n, kind in enumerate(kinds)}
     return rows.select("id", *[c.alias(k) for k, c in found.items()]).select(
-        F.col("id").alias(id_col), *found, written([F.col(k) for k in found]).alias("spans"))
+        F.col("id").alias(id_col), *found, written([F.col(k) for k in found]).alias("spans"),
+        scores([F.col(k) for k in found]).alias("scores"))

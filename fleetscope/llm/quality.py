@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.text import whole_text
+from fleetscope.llm.text import free_prefix, whole_text
 
 #: Rows that at most are used to fit the rules.
 TRAINING_ROWS = 12_000
@@ -62,14 +62,15 @@ class QualityRules:
     def score(self, docs: DataFrame, text_col: str = "text", into: str = "score") -> DataFrame:
         """``docs`` with the column ``into`` (0 to 1). Null counts as an empty text."""
         statistics = text_statistics(whole_text(text_col))
+        prefix = free_prefix(docs)
         total = F.lit(self.intercept)
         for rule in self.rules:
-            own = Rule(tuple((f"_{n}", sign, v) for n, sign, v in rule.conditions))
+            own = Rule(tuple((prefix + n, sign, v) for n, sign, v in rule.conditions))
             total += F.when(own.holds(), rule.weight).otherwise(0.0)
         others = [F.col(c) for c in docs.columns if c != into]
         # Expanded as a one-row table, so that a filter on the score cannot make Spark work
         # out the statistics anew for every rule.
-        one_row = F.array(F.struct(*[c.alias(f"_{n}") for n, c in statistics.items()]))
+        one_row = F.array(F.struct(*[c.alias(prefix + n) for n, c in statistics.items()]))
         return docs.select("*", F.inline(one_row)).select(
             *others, (1 / (1 + F.exp(-total))).alias(into))
 
@@ -101,9 +102,10 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """
     chosen = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("y"))
               .dropna().orderBy(F.xxhash64(F.lit(seed), "_id"), "_id", "y").limit(max_rows))
-    statistics = text_statistics(whole_text(text_col))
+    statistics = text_statistics(whole_text("text"))
     names = list(statistics)
-    rows = (docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .join(F.broadcast(chosen), F.col("id") == F.col("_id"))
             .select(*[c.alias(n) for n, c in statistics.items()], "y").cache())
     try:
         seen = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count("*").alias("n")).collect()}

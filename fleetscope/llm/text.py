@@ -23,9 +23,22 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def unit_value(hashed: Column) -> Column:
+    """A 64-bit hash as a number in [0, 1)."""
+    return F.shiftrightunsigned(hashed, 11) / F.lit(float(2 ** 53))
+
+
 def unit_hash(*columns: Column) -> Column:
     """A number in [0, 1) that depends on the columns' values only."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(2 ** 53))
+    return unit_value(F.xxhash64(*columns))
+
+
+def free_prefix(*tables: DataFrame) -> str:
+    """Underscores that no column of the tables starts with, for names of our own."""
+    prefix = "_"
+    while any(c.startswith(prefix) for t in tables for c in t.columns):
+        prefix += "_"
+    return prefix
 
 
 def keep_listed(docs: DataFrame, keep: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -36,14 +49,15 @@ def keep_listed(docs: DataFrame, keep: DataFrame, id_col: str = "doc_id") -> Dat
     """
     ids = keep.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct()
     nameless = docs.where(F.col(id_col).isNull())
-    repeated = docs.groupBy(id_col).count().where("count > 1").select(id_col).dropna()
+    pick = f"{free_prefix(docs)}pick"
+    repeated = docs.select(id_col).groupBy(id_col).count().where("count > 1").select(id_col).dropna()
     kept = docs.join(ids, id_col, "left_semi")
     if not repeated.isEmpty():
         # dropDuplicates on sorted values would need every column to be orderable.
         copies = kept.join(repeated, id_col, "left_semi")
-        smallest = copies.groupBy(id_col).agg(F.min(F.xxhash64(*docs.columns)).alias("_pick"))
+        smallest = copies.groupBy(id_col).agg(F.min(F.xxhash64(*docs.columns)).alias(pick))
         one_each = (copies.join(smallest, id_col)
-                    .where(F.xxhash64(*[copies[c] for c in docs.columns]) == F.col("_pick"))
+                    .where(F.xxhash64(*[copies[c] for c in docs.columns]) == F.col(pick))
                     .dropDuplicates([id_col]).select(docs.columns))
         kept = kept.join(repeated, id_col, "left_anti").unionByName(one_each)
     return kept.select(docs.columns).unionByName(nameless)

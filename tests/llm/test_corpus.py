@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -188,3 +189,58 @@ def test_pipeline_on_odd_documents(spark, scratch):
     texts = [r["text"].lower() for r in kept["exact dedup"] if r["text"]]
     assert len(texts) == len(set(texts))
     assert kept["packing"]
+
+
+def test_every_count_is_a_plain_poisson_inversion(spark):
+    docs = spark.createDataFrame(
+        [(i, "word " * 40, "low") for i in range(300)] + [(1000 + i, "w", "high") for i in range(20)],
+        "doc_id long, text string, source string")
+    weights = {"low": 0.5, "high": 0.5}
+    rates = {r["source"]: r["rate"] for r in source_rates(docs, weights).collect()}
+    assert rates["low"] < 1 and rates["high"] > 1000
+    hashes = {r["doc_id"]: r["h"] for r in docs.select(
+        "doc_id", F.xxhash64(F.lit(0), "doc_id", "text").alias("h")).collect()}
+    part_hashes = {(r["doc_id"], r["n"]): r["h"] for r in docs.select(
+        "doc_id", F.xxhash64(F.lit(0), "doc_id", "text").alias("own"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(200).cast("long"))).alias("n")).select(
+        "doc_id", "n", F.xxhash64("own", "n").alias("h")).where("doc_id >= 1000").collect()}
+
+    def inverted(value: int, mean: float) -> int:
+        chance, n, one, total = (value % 2 ** 64 >> 11) / 2 ** 53, 0, math.exp(-mean), 0.0
+        while (total := total + one) <= chance:
+            n += 1
+            one *= mean / n
+        return n
+
+    expected = {}
+    for i, value in hashes.items():
+        rate = rates["low" if i < 1000 else "high"]
+        draws = max(1, math.ceil(rate / 16))
+        expected[i] = inverted(value, rate / draws) + sum(
+            inverted(part_hashes[i, n], rate / draws) for n in range(1, draws))
+    counts = {r["doc_id"]: r["count"] for r in mix_sources(docs, weights).groupBy("doc_id").count().collect()}
+    assert counts == {i: n for i, n in expected.items() if n}
+
+
+def test_a_very_high_rate(spark):
+    docs = spark.createDataFrame([(1, "x", "tiny"), (2, "y" * 100_000, "large")],
+                                 "doc_id long, text string, source string")
+    n = mix_sources(docs, {"tiny": 1.0}).count()
+    assert abs(n - 100_001) < 5 * 100_001 ** 0.5
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["copy", "at_most", "position", "y", "_id", "_score", "_source", "_chance", "_count",
+             "_vocabulary", "_pick", "count", "rate", "hash", "__x"]
+    docs = spark.createDataFrame(
+        [(i, f"some plain words of text {i} " * (1 + i % 3), "s", *[f"{n}{i}" for n in names])
+         for i in range(40)], ", ".join(["doc_id long", "text string", "source string",
+                                         *[f"`{n}` string" for n in names]]))
+    before = {r["doc_id"]: tuple(r) for r in docs.collect()}
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS quality")
+    scored = fit_quality_rules(docs, labels).score(docs, into="score")
+    listed = keep_listed(docs.union(docs.where("doc_id < 3")), docs.where("doc_id < 30"))
+    for result in (mix_sources(docs), scored, listed):
+        rows = result.select(docs.columns).collect()
+        assert rows and all(tuple(r) == before[r["doc_id"]] for r in rows)
+    assert listed.count() == 30

@@ -120,3 +120,25 @@ def test_digest_of_no_spans_is_that_of_an_empty_text(spark):
     docs = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
     row = find_secrets(docs).select(F.sha2("spans", 256).alias("d")).first()
     assert row["d"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_texts_with_very_many_matches(spark):
+    n = 200_000
+    text = " ".join(f"a{i}@example.org" for i in range(n))
+    docs = spark.createDataFrame([(1, text), (2, "AKIA" + "A" * 16 + " " + "é token=abcdef\n" * n)],
+                                 "doc_id long, text string")
+    emails = find_personal_data(docs.where("doc_id = 1")).select("email").first()[0]
+    assert len(emails) == n and emails[-1]["end"] == len(text)
+    found = find_secrets(docs.where("doc_id = 2")).select("assign").first()[0]
+    assert len(found) == n and found[-1]["end"] == 21 + 15 * n - 1 and found[700]["start"] == 21 + 15 * 700 + 2
+
+
+def test_numbers_that_need_a_word_before_them(spark):
+    docs = spark.createDataFrame([
+        (1, "She was born on 1981-02-28."), (2, "released 1981-02-28"), (3, "born 1981-02-30"),
+        (4, "SSN: 123-45-6789"), (5, "part 123-45-6789"), (6, "ssn 000-45-6789")],
+        "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
+    assert {i: r["spans"] for i, r in rows.items() if r["spans"]} == {
+        1: "birth_date:16:26", 4: "social_security:5:16"}
+    assert rows[1]["scores"] == [0.8] and rows[2]["scores"] == []
