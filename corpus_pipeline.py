@@ -8,6 +8,7 @@ next stage's documents. All stages but the last return the columns they were giv
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.llm.exact_dedup import exact_duplicates
 from fleetscope.llm.jobs import table, tokenizer_file
@@ -15,14 +16,15 @@ from fleetscope.llm.minhash import near_duplicates
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.packing import pack_documents
 from fleetscope.llm.quality import fit_quality_rules
-from fleetscope.llm.text import keep_listed
+from fleetscope.llm.text import free_prefix, keep_listed
 from fleetscope.session import saved
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that are more likely good than bad."""
     rules = fit_quality_rules(docs, table(spark, folder, "labels"))
-    return rules.score(docs, into="_score").where("_score >= 0.5").select(docs.columns)
+    score = f"{free_prefix(docs)}score"
+    return rules.score(docs, into=score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
