@@ -30,11 +30,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(blocks)
 
 #: Tables, and neighbouring points that a vector is also entered under in each.
-TABLES, PROBES = 8, 3
+TABLES, PROBES = 24, 3
 #: Projected distance of a pair at the threshold, in units where lattice points are sqrt(2) apart.
 PAIR_DISTANCE = 0.35
-#: Vectors per label up to which one lattice point is selective enough as a key.
-ONE_POINT_ROWS = 1_000_000
+#: Lattice points, each from a projection of its own, that make up a key: with one alone,
+#: about a twelfth of all unrelated pairs would meet.
+POINTS = 2
 
 
 def neighbour_steps() -> np.ndarray:
@@ -209,11 +210,9 @@ def near_embeddings(table: DataFrame, cosine: float = 0.98, tables: int = TABLES
     # Equal vectors are compared once: their smallest id stands for all of them.
     distinct = saved(usable.groupBy("label", "vector").agg(
         F.min("id").alias("v"), F.count("*").alias("copies")), "distinct-vectors")
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    points = 1 + int(math.log(max(1.0, largest / ONE_POINT_ROWS), 1000) + 0.999)
     # Only vectors of one label and size may meet, so both are part of every key.
     entered = saved(
-        _entered(distinct, cosine, tables * 3 ** (points - 1), points).withColumn(
+        _entered(distinct, cosine, tables, POINTS).withColumn(
             "keys", F.array_distinct(F.transform("keys", lambda k: F.xxhash64(
                 "label", F.size("vector"), k)))).drop("label"),
         "lattice-keys")
@@ -227,7 +226,8 @@ def near_embeddings(table: DataFrame, cosine: float = 0.98, tables: int = TABLES
         .join(groups.withColumnRenamed("id", "v"), "v", "left")
         .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
                 .alias("n_links"), F.coalesce("component", "v").alias("component")))
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return rows.join(classes, ["label", "vector"], "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+        F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce(
+            "n_links", F.lit(0).cast("long"))).otherwise(0).alias("n_links"),
         component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from fleetscope.llm import exact_dedup, lattice, minhash
 from fleetscope.llm.exact_dedup import exact_duplicates
@@ -191,3 +192,28 @@ def test_embedding_links(spark):
     assert sum(rows[i]["component_id"] == g for i, g in groups.items()) >= 0.99 * len(rows)
     assert all(r["kept"] == (r["component_id"] == i) for i, r in rows.items())
     assert near_embeddings(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [8, 64, 300])
+def test_pairs_at_the_threshold_meet_and_others_hardly_do(size):
+    rng = np.random.default_rng(size)
+
+    def unit(n):
+        x = rng.normal(size=(n, size))
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    a, other = unit(2000), unit(2000)
+    away = other - (a * other).sum(axis=1, keepdims=True) * a
+    b = 0.9801 * a + math.sqrt(1 - 0.9801 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    keys = [lattice.lattice_keys(x, 0.98, lattice.TABLES, lattice.POINTS) for x in (a, b, other)]
+    near, apart = ([bool(set(x) & set(y)) for x, y in zip(keys[0].tolist(), k.tolist())]
+                   for k in keys[1:])
+    assert np.mean(near) >= 0.998
+    assert np.mean(apart) <= 0.02
+
+
+def test_vector_without_an_id_has_no_links(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (None, [1.0, 2.0], 0)],
+                                  "vec_id long, embedding array<double>, label int")
+    rows = {r["vec_id"]: tuple(r)[1:] for r in near_embeddings(table).collect()}
+    assert rows == {1: (1, 1, True), 2: (1, 1, False), None: (0, None, True)}
