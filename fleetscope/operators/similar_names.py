@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetscope.session import saved
+
 
 def _plain(name: str) -> Column:
     """Composed Unicode, lower case and no outer white space; null if nothing is left."""
@@ -48,8 +50,9 @@ def possible_duplicate_drivers(driver: DataFrame, max_edits: int = 2) -> DataFra
     Names are compared once however many drivers have them, so a common name adds only
     the pairs that it really makes.
     """
-    named = driver.select("driver_id", "name", _plain("name").alias("plain")).where(
-        "plain IS NOT NULL AND driver_id IS NOT NULL")
+    # Saved, so that names are composed once and not for every join.
+    named = saved(driver.select("driver_id", "name", _plain("name").alias("plain")).where(
+        "plain IS NOT NULL AND driver_id IS NOT NULL"), "driver-names")
     texts = named.select("plain").distinct()
     listed = texts.select("plain", F.explode(_shortened(F.array("plain"), max_edits)).alias("left"))
     # Hashes keep the join small; names that only share a hash are sorted out by their edits.
