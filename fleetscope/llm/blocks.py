@@ -37,6 +37,35 @@ def in_blocks(rows: DataFrame, bucket: str, member: str, size: str) -> DataFrame
     )
 
 
+def asking_blocks(rows: DataFrame, bucket: str, member: str, size: str, asking: str,
+                  n_asking: str) -> DataFrame:
+    """``rows`` sorted into units that compare some members of a bucket with all of them.
+
+    ``asking`` tells the members that look for partners; ``size`` and ``n_asking``
+    count all members and those. Adds the unit's ``first`` and ``second`` block and
+    ``asks``, the row's part in the unit. A member is sent once for every block of
+    asking ones (so once where they are few), and these once more for every block
+    of members. Rows of a unit are consecutive.
+    """
+    n_first = F.ceil(F.col(size) / BLOCK_ROWS).cast("long")
+    n_second = F.ceil(F.col(n_asking) / BLOCK_ROWS).cast("long")
+    own = F.xxhash64(member)
+
+    def units(n, first, second, asks: bool):
+        return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.struct(
+            first(i).alias("first"), second(i).alias("second"), F.lit(asks).alias("asks")))
+
+    answers = units(n_second, lambda i: F.pmod(own, n_first), lambda i: i, False)
+    asks = units(n_first, lambda i: i, lambda i: F.pmod(own, n_second), True)
+    unit = [bucket, "first", "second"]
+    return (
+        rows.withColumn("unit", F.explode(F.when(F.col(asking), F.concat(answers, asks))
+                                          .otherwise(answers)))
+        .select("*", "unit.*").drop("unit", size, asking, n_asking)
+        .repartition(*unit).sortWithinPartitions(*unit)
+    )
+
+
 def whole_runs(batches: Iterator[pa.RecordBatch],
                keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
     """Tables in which no run of rows with equal ``keys`` is cut, and where each run starts.

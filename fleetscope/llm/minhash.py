@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.components import connected_components
 from fleetscope.llm import blocks
-from fleetscope.llm.blocks import in_blocks, runs
+from fleetscope.llm.blocks import asking_blocks, runs
 from fleetscope.llm.text import whole_text
 from fleetscope.session import saved
 
@@ -155,8 +155,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .where((F.size("of_a") * 100 >= F.size("of_b") * percent)
-               & (F.size("of_b") * 100 >= F.size("of_a") * percent))
         .select("a", "b", "of_a", "of_b", shared.alias("shared"))
         .where(F.col("shared") * 100 >= union * percent)
         .select("a", "b")
@@ -172,30 +170,29 @@ def _left_over_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame,
     """
     grouped = members.join(groups.toDF("v", "found"), "v", "left").select(
         "bucket", "v", F.coalesce("found", "v").alias("group"))
+    # Members of a bucket's commonest group are already together: only others ask.
     open_buckets = (
-        grouped.groupBy("bucket")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-        .where("low < high").select("bucket", "n"))
-    rows = grouped.join(open_buckets, "bucket").join(
-        sets.select(F.col("id").alias("v"), "short"), "v")
+        grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main"))
+        .where("main.n < size")
+        .select("bucket", "size", (F.col("size") - F.col("main.n")).alias("n_asking"),
+                F.col("main.group").alias("main")))
+    rows = (grouped.join(open_buckets, "bucket")
+            .withColumn("asking", F.col("group") != F.col("main")).drop("main")
+            .join(sets.select(F.col("id").alias("v"), "short"), "v"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, ["bucket", "first", "second"]):
             ids, group = run["v"].to_numpy(), run["group"].to_numpy()
-            block = run["block"].to_numpy()
-            own = run["first"][0].as_py() == run["second"][0].as_py()
-            # Members of the commonest group are already together: only others ask.
-            names, counts = np.unique(group, return_counts=True)
-            asking = np.flatnonzero(group != names[counts.argmax()])
+            asks = run["asks"].to_numpy(zero_copy_only=False).astype(bool)
+            asking = np.flatnonzero(asks)
             if not len(asking):
                 continue
             sets = [np.frombuffer(x, np.uint32) for x in run["short"].to_pylist()]
             size = np.array([len(x) for x in sets])
             shared = shared_values(sets, asking)
             union = size[asking][:, None] + size - shared
-            near = (100 * shared >= percent * union) & (group[asking][:, None] != group)
-            if not own:
-                near &= block[asking][:, None] != block
+            near = (100 * shared >= percent * union) & (group[asking][:, None] != group) & ~asks
             a, b = np.nonzero(near)
             if len(a):
                 _, first = np.unique(np.stack([a, group[b]]), axis=1, return_index=True)
@@ -203,7 +200,8 @@ def _left_over_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    return in_blocks(rows, "bucket", "v", "n").mapInArrow(compare, "a long, b long").distinct()
+    return (asking_blocks(rows, "bucket", "v", "size", "asking", "n_asking")
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
@@ -226,14 +224,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         F.col("v").alias("a"), F.col("id").alias("b"))
     distinct = named.join(classes, (named["digest"] == classes["digest"])
                           & (named["id"] == classes["v"]), "left_semi")
-    spread = distinct.select("id", F.explode("bands").alias("bucket"))
-    stars = (spread.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-             .where("centre < last").select("bucket", "centre"))
-    members = saved(spread.join(stars, "bucket").select("bucket", "centre", F.col("id").alias("v")),
-                    "minhash-buckets")
+    spread = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    stars = (spread.groupBy("bucket")
+             .agg(F.min("id").alias("centre"), F.min_by("n_shingles", "id").alias("n_centre"),
+                  F.max("id").alias("last"))
+             .where("centre < last").drop("last"))
+    members = saved(spread.join(stars, "bucket").select(
+        "bucket", "centre", "n_centre", F.col("id").alias("v"), "n_shingles"), "minhash-buckets")
     wanted = saved(members.select(F.col("v").alias("id")).distinct(), "bucket-members")
     sets = saved(_sets(source.join(wanted, "id", "left_semi")), "shingle-sets")
-    star_pairs = members.where("centre < v").select(
+    # Sets whose sizes are too far apart cannot be linked, and need not be fetched.
+    alike = (F.least("n_centre", "n_shingles") * 100
+             >= F.greatest("n_centre", "n_shingles") * percent)
+    star_pairs = members.where((F.col("centre") < F.col("v")) & alike).select(
         F.col("centre").alias("a"), F.col("v").alias("b")).distinct()
     star_links = saved(_confirmed(star_pairs, sets, percent), "star-links")
     left_over = _left_over_pairs(members.where("centre < v").select("bucket", "v"),

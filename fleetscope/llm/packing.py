@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import sys
 import zlib
-from bisect import bisect_right
+from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
 from itertools import chain
 from types import ModuleType
@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Pieces packed by one call: enough that the bin left open in each group hardly counts.
 GROUP_PIECES = 20_000
+#: Emptiest bins that a bin may exchange pieces with at each step of the search.
+DONORS = 64
 #: Words whose ids a Python worker remembers at most; beyond that it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: Bytes of text that are turned into ids at once.
@@ -229,32 +231,48 @@ def _exchange(full: list[int], donor: list[int], room: int) -> tuple | None:
     return found
 
 
+def _tightened(bins: list[list[int]], capacity: int) -> list[list[int]]:
+    """The bins after each, from the fullest on, has been filled from emptier ones."""
+    bins = [list(b) for b in bins]
+    waiting = sorted((sum(b), i) for i, b in enumerate(bins))
+    while waiting:
+        fill, at = waiting.pop()
+        full = bins[at]
+        while fill < capacity:
+            most, best = 0, None
+            for place, (_, i) in enumerate(waiting[:DONORS]):
+                if found := _exchange(full, bins[i], capacity - fill):
+                    moved = sum(found[1]) - sum(found[0])
+                    if moved > most:
+                        most, best = moved, (place, found)
+                    if fill + moved == capacity:
+                        break
+            if best is None:
+                break
+            place, (given, taken) = best
+            left, i = waiting.pop(place)
+            for length in taken:
+                bins[i].remove(length)
+            for length in given:
+                full.remove(length)
+            full.extend(taken)
+            bins[i].extend(given)
+            fill += most
+            if bins[i]:
+                insort(waiting, (left - most, i))
+    return [b for b in bins if b]
+
+
 def local_search(bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """Drains the emptiest bin into the others, again and again, until one cannot be drained.
+    """Fewer bins with the same pieces, by exchanges that raise the sum of the squared fills.
 
-    Stops at once when the bins are as few as their total needs.
+    Stops when the bins are as few as their total needs, or when a pass over all
+    of them empties none.
     """
     least = -(-sum(map(sum, bins)) // capacity)
-    bins = sorted(bins, key=sum)
-    while len(bins) > least:
-        trial = [list(b) for b in bins]
-        donor, moved = trial.pop(0), True
-        while donor and moved:
-            moved = False
-            for full in reversed(trial):
-                room = capacity - sum(full)
-                if room and donor and (found := _exchange(full, donor, room)):
-                    given, taken = found
-                    for length in taken:
-                        donor.remove(length)
-                    for length in given:
-                        full.remove(length)
-                    full.extend(taken)
-                    donor.extend(given)
-                    moved = True
-        if donor:
-            return bins
-        bins = sorted(trial, key=sum)
+    before = len(bins) + 1
+    while least < len(bins) < before:
+        before, bins = len(bins), _tightened(bins, capacity)
     return bins
 
 

@@ -91,6 +91,17 @@ def test_local_search_empties_a_bin_by_exchanges():
         assert all(sum(b) <= 100 for b in packed) and len(packed) <= len(first)
 
 
+def test_local_search_needs_fewer_bins_than_best_fit():
+    for seed in range(5):
+        rng = random.Random(seed)
+        lengths = [rng.randint(400, 900) for _ in range(600)]
+        first = best_fit(lengths, 2048)
+        packed = local_search(first, 2048)
+        assert sorted(sum(packed, [])) == sorted(lengths)
+        assert all(sum(b) <= 2048 for b in packed)
+        assert len(packed) <= 0.98 * len(first)
+
+
 WORDS = {"aa": "the and of with this that have from they which were their".split(),
          "bb": "der die und mit nicht eine auch werden über schön für größe".split(),
          "cc": "les des une dans qui avec été très même où ça leçon".split()}

@@ -9,8 +9,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope.llm import exact_dedup, lattice, minhash
+from fleetscope.llm.blocks import BLOCK_ROWS, asking_blocks
 from fleetscope.llm.exact_dedup import exact_duplicates
 from fleetscope.llm.lattice import near_embeddings
 from fleetscope.llm.minhash import near_duplicates
@@ -120,6 +122,21 @@ def test_near_duplicates_in_one_large_family(spark):
     assert got == groups
 
 
+def test_members_of_a_bucket_are_sent_once_for_a_few_that_ask(spark):
+    rows = spark.range(20_000).selectExpr("7L AS bucket", "id AS v", "20000L AS size",
+                                          "id % 10000 = 5 AS asking", "2L AS n_asking")
+    sent = asking_blocks(rows, "bucket", "v", "size", "asking", "n_asking")
+    assert sent.where("NOT asks").count() == 20_000
+    assert sent.where("asks").count() == 2 * math.ceil(20_000 / BLOCK_ROWS)
+    # With many that ask, every one of them still meets every member once.
+    rows = spark.range(700).selectExpr("7L AS bucket", "id AS v", "700L AS size",
+                                       "id % 2 = 0 AS asking", "350L AS n_asking")
+    sent = asking_blocks(rows, "bucket", "v", "size", "asking", "n_asking")
+    met = sent.where("asks").select("first", "second", F.col("v").alias("asked_by")).join(
+        sent.where("NOT asks"), ["first", "second"])
+    assert met.count() == met.select("asked_by", "v").distinct().count() == 350 * 700
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = "a b c d e f g h i j"
     docs = spark.createDataFrame([(4, text), (4, text), (9, text + " k"), (None, text), (5, "z")],
