@@ -1,10 +1,11 @@
 """Language identification by prediction by partial matching (PPM).
 
-Every language has a tree of byte contexts up to two bytes deep. A byte costs
+Every language has a tree of byte contexts up to three bytes deep. A byte costs
 what the longest context that knows it charges, plus the escapes from longer
-contexts that do not. The counts are frozen after training, so the cost of every
-context and byte is worked out once and a text's code length is a sum of table
-look-ups. The language with the shortest code wins.
+contexts that do not. A text starts in a context of its own, so its first bytes
+count as well. The counts are frozen after training, so the cost of every context
+and byte is worked out once and a text's code length is a sum of table look-ups.
+The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -29,93 +30,98 @@ cloudpickle.register_pickle_by_value(packing)
 
 #: Texts of each language, on average, from which the trees are grown.
 TRAINING_TEXTS = 1_500
-#: Bytes that have a branch of their own: the commonest ones. All others share the last.
-ALPHABET = 96
+#: Bytes of context that the trees are deep.
+DEPTH = 3
+#: Stands before a text's first byte; UTF-8 never holds it.
+START = 0xFF
+#: Bytes whose costs are worked out at once.
+STEP = 1 << 18
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in sorted ``keys``, or their number where it is missing."""
+    place = np.searchsorted(keys, wanted)
+    place[keys[np.minimum(place, len(keys) - 1)] != wanted] = len(keys)
+    return place
+
+
+def _grams(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bytes at ``places``, each with its context before it, as one number."""
+    grams = padded[places].astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        grams |= padded[places - back].astype(np.int64) << 8 * back
+    return grams
 
 
 @dataclass(frozen=True)
-class LanguageTrees:
-    """Bits per byte in context, for every language.
+class Level:
+    """Bits in each language (columns) for contexts of one length.
 
-    ``symbol`` maps bytes to branches. ``slot`` holds, for every three branches in a
-    row, a row of ``known`` (the cost of the last one in the context of two), or 0 if
-    no language has seen them; then ``escape`` of the context and ``short``, the cost
-    in the context of one, add up.
+    ``costs`` belong to ``keys``, a context and the byte after it, and ``escapes``
+    to ``contexts``. Both end with a row of zeros for what no language has seen.
     """
 
+    keys: np.ndarray
+    costs: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+@dataclass(frozen=True)
+class LanguageTrees:
+    """The trees of all languages, as one level for each length of context from 0."""
+
     languages: tuple[str, ...]
-    symbol: np.ndarray
-    slot: np.ndarray
-    known: np.ndarray
-    escape: np.ndarray
-    short: np.ndarray
+    levels: tuple[Level, ...]
+
+    def _costs(self, grams: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+        level = self.levels[depth]
+        grams = grams & (1 << 8 * (depth + 1)) - 1
+        place = _find(level.keys, grams)
+        costs = level.costs[place]
+        new = np.flatnonzero(place == len(level.keys))
+        if len(new):
+            costs[new] = (level.escapes[_find(level.contexts, grams[new] >> 8)]
+                          + self._costs(grams[new], depth - 1))
+        return costs
 
     def bits(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The code length of each text in each language; ``data`` holds all their bytes."""
-        size = int(self.symbol.max()) + 1
         total = np.zeros((len(lengths), len(self.languages)))
-        rows = np.flatnonzero(lengths > 2)
-        if not len(rows):
-            return total
-        s = self.symbol[data]
-        pair = s[:-1] * size + s[1:]
-        slot = self.slot[pair[:-1] * size + s[2:]]
-        cost = self.known[slot]
-        new = np.flatnonzero(slot == 0)
-        cost[new] = self.escape[pair[new]] + self.short[pair[new + 1]]
-        # A text's costs end two bytes before its last byte; those that span two texts are left out.
-        starts = (np.cumsum(lengths) - lengths)[rows]
-        edges = np.stack([starts, starts + lengths[rows] - 2], axis=1).ravel()
-        cost = np.vstack([cost, np.zeros((1, cost.shape[1]), cost.dtype)])
-        total[rows] = np.add.reduceat(cost, edges, axis=0, dtype=np.float64)[::2]
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        places = np.arange(len(data)) + DEPTH * (owner + 1)
+        padded = np.full(len(data) + DEPTH * len(lengths), START, np.uint8)
+        padded[places] = data
+        for first in range(0, len(data), STEP):
+            costs = self._costs(_grams(padded, places[first:first + STEP]))
+            own = owner[first:first + STEP]
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            total[own[starts]] += np.add.reduceat(costs, starts, axis=0, dtype=np.float64)
         return total
 
 
-def _charges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """PPM's costs over the last axis: of each branch, and of the escape to a shorter context."""
-    seen = counts.sum(axis=-1, keepdims=True)
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        cost = -np.log2(counts / (seen + kinds))
-        escape = np.where(seen > 0, -np.log2(kinds / (seen + kinds)), 0.0)
-    return cost, escape
-
-
-def grow_trees(counts: dict[str, dict[int, int]]) -> LanguageTrees:
-    """The trees from each language's counts of three bytes in a row, as one number each."""
-    languages = tuple(sorted(counts))
-    common = np.zeros(256)
-    for own in counts.values():
-        np.add.at(common, np.fromiter(own, np.int64, len(own)) & 255,
-                  np.fromiter(own.values(), np.float64, len(own)))
-    size = ALPHABET + 1
-    symbol = np.full(256, ALPHABET, np.int64)
-    symbol[np.argsort(-common, kind="stable")[:ALPHABET]] = np.arange(ALPHABET)
-    slot = np.zeros(size ** 3, np.int32)
-    threes = []
-    for language in languages:
-        own = counts[language]
-        key = np.fromiter(own, np.int64, len(own))
-        place = (symbol[key >> 16] * size + symbol[key >> 8 & 255]) * size + symbol[key & 255]
-        three = np.bincount(place, np.fromiter(own.values(), np.float64, len(own)), size ** 3)
-        slot[three > 0] = 1
-        threes.append(three.reshape(size, size, size))
-    places = np.flatnonzero(slot)
-    slot[places] = np.arange(1, len(places) + 1)
-    known = np.zeros((len(places) + 1, len(languages)), np.float32)
-    escapes = np.zeros((size ** 2, len(languages)), np.float32)
-    shorts = np.zeros((size ** 2, len(languages)), np.float32)
-    for i, three in enumerate(threes):
-        two = three.sum(axis=0)
-        alone, leave_alone = _charges(two.sum(axis=0))
-        alone = np.where(np.isfinite(alone), alone, leave_alone + np.log2(size))
-        short, leave_short = _charges(two)
-        short = np.where(np.isfinite(short), short, leave_short + alone)
-        cost, escape = _charges(three)
-        cost = np.where(np.isfinite(cost), cost, escape + short)
-        known[1:, i] = cost.ravel()[places]
-        escapes[:, i], shorts[:, i] = escape.ravel(), short.ravel()
-    return LanguageTrees(languages, symbol, slot, known, escapes, shorts)
+def grow_trees(languages: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> LanguageTrees:
+    """The trees from how often each language has each byte after each longest context."""
+    names, language = np.unique(languages, return_inverse=True)
+    levels: list[Level] = []
+    for depth in range(DEPTH + 1):
+        own = grams & (1 << 8 * (depth + 1)) - 1
+        # Without a context every byte has a cost, so that the search always ends.
+        keys = np.unique(own) if depth else np.arange(256)
+        seen = np.zeros((len(keys), len(names)))
+        np.add.at(seen, (np.searchsorted(keys, own), language), counts)
+        contexts, starts, context = np.unique(keys >> 8, return_index=True, return_inverse=True)
+        total = np.add.reduceat(seen, starts, axis=0)
+        kinds = np.add.reduceat(seen > 0, starts, axis=0, dtype=np.float64)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            escapes = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0.0)
+            costs = -np.log2(seen / (total + kinds)[context])
+        shorter = levels[-1].costs[_find(levels[-1].keys, keys & (1 << 8 * depth) - 1)] if depth else 8.0
+        costs = np.where(seen > 0, costs, escapes[context] + shorter)
+        nothing = np.zeros((1, len(names)))
+        levels.append(Level(keys, np.vstack([costs, nothing]).astype(np.float32),
+                            contexts, np.vstack([escapes, nothing]).astype(np.float32)))
+    return LanguageTrees(tuple(names.tolist()), tuple(levels))
 
 
 def train_languages(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS, seed: int = 0,
@@ -133,11 +139,10 @@ def train_languages(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS, s
 
     def count(batches):
         for batch in batches:
-            names = batch["lang"].to_pylist()
             found: dict[str, list[np.ndarray]] = {}
-            for name, text in zip(names, batch["text"].to_pylist()):
-                data = np.frombuffer(text.encode(), np.uint8).astype(np.int64)
-                found.setdefault(name, []).append(data[:-2] << 16 | data[1:-1] << 8 | data[2:])
+            for name, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                data = np.frombuffer(bytes([START] * DEPTH) + text.encode(), np.uint8)
+                found.setdefault(name, []).append(_grams(data, np.arange(DEPTH, len(data))))
             for name, parts in found.items():
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -146,9 +151,9 @@ def train_languages(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS, s
 
     rows = (known.where(unit_hash(F.lit(seed), "text") < share)
             .mapInArrow(count, "lang string, bytes long, n long")
-            .groupBy("lang", "bytes").agg(F.sum("n").alias("n")).toPandas())
-    return grow_trees({lang: dict(zip(own["bytes"].tolist(), own["n"].tolist()))
-                       for lang, own in rows.groupby("lang")})
+            .groupBy("lang", "bytes").agg(F.sum("n").alias("n")).toArrow())
+    return grow_trees(np.array(rows["lang"].to_pylist(), dtype=str),
+                      rows["bytes"].to_numpy(), rows["n"].to_numpy())
 
 
 def identify_languages(docs: DataFrame, trees: LanguageTrees, id_col: str = "doc_id",

@@ -6,13 +6,14 @@ import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetscope.llm.language import identify_languages, train_languages
+from fleetscope.llm.language import grow_trees, identify_languages, train_languages
 from fleetscope.llm.mixing import mix_sources, source_rates
 from fleetscope.llm.packing import best_fit, local_search, pack_documents
 from fleetscope.llm.quality import fit_quality_rules
@@ -135,6 +136,37 @@ def test_languages_of_held_out_documents(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_code_lengths_byte_by_byte():
+    rng = random.Random(6)
+    learned = {lang: [" ".join(rng.choices(words, k=12)).encode() for _ in range(5)]
+               for lang, words in WORDS.items()}
+    followers = {lang: Counter() for lang in WORDS}
+    for lang, texts in learned.items():
+        for text in texts:
+            text = b"\xff" * 3 + text
+            for i in range(3, len(text)):
+                followers[lang].update((text[i - depth:i], text[i]) for depth in range(4))
+
+    def cost(seen: Counter, context: bytes, byte: int) -> float:
+        here = {b: n for (c, b), n in seen.items() if c == context}
+        total = sum(here.values()) + len(here)
+        if byte in here:
+            return -math.log2(here[byte] / total)
+        leave = -math.log2(len(here) / total) if here else 0.0
+        return leave + (cost(seen, context[1:], byte) if context else 8.0)
+
+    rows = [(lang, int.from_bytes(c + bytes([b])), n) for lang, seen in followers.items()
+            for (c, b), n in seen.items() if len(c) == 3]
+    trees = grow_trees(*map(np.array, zip(*rows)))
+    texts = [b"", b"d", "für die".encode(), b"\x00\x01zzz", "très même the".encode(), b"", b"of"]
+    got = trees.bits(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts]))
+    for text, bits in zip(texts, got):
+        padded = b"\xff" * 3 + text
+        for lang, own in zip(trees.languages, bits):
+            plain = sum(cost(followers[lang], padded[i - 3:i], padded[i]) for i in range(3, len(padded)))
+            assert own == pytest.approx(plain, rel=1e-5), (text, lang)
+
+
 def test_quality_of_held_out_documents(spark):
     docs = spark.createDataFrame(made_up_documents(600),
                                  "doc_id long, text string, lang string, source string, n_chars long, quality int")
