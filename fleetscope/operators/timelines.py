@@ -119,22 +119,29 @@ def trip_logbook(trip: DataFrame, trip_end: DataFrame, sensor_readings: DataFram
 
     ``minutes`` is NULL without an end or when it precedes the start; such trips
     have no documents. ``avg_speed`` is the distance over the time in km/h,
-    ``gps_speed`` the mean of the vehicle's GPS speeds (NaN if one is not a
-    finite number). Events are the driver's. A document counts once, for every
+    ``gps_speed`` the mean of the vehicle's GPS speeds (infinite or NaN if they
+    hold such values). Events are the driver's. A document counts once, for every
     trip that was under way at its time, limits included.
     """
     span = F.unix_micros("end_time") - F.unix_micros("start_time")
     trips = trip.join(trip_end.select("trip_id", "end_time"), "trip_id", "left").withColumn(
         "minutes", F.when(span >= 0, span / F.lit(60e6)))
-    # Decimal sums are exact, so that differences of running totals are as well.
-    exact = F.col("speed").try_cast("decimal(24,12)")
+    # Decimal sums are exact, so that differences of running totals are as well. What does
+    # not fit in one is kept apart, so that it never reaches the mean of another trip.
+    speed = F.col("speed")
+    exact = speed.try_cast("decimal(24,12)")
+    infinite = float("inf")
+    large = speed.isNotNull() & exact.isNull() & ~F.isnan(speed) & (F.abs(speed) < infinite)
     gps = unique_documents(
         sensor_readings.where((F.col("meta.sensor_type") == F.lit("gps"))
                               & F.col("meta.vehicle_id").isNotNull())
         .select("_id", F.col("meta.vehicle_id").alias("vehicle_id"), "ts", "speed")
     ).select("_id", "vehicle_id", "ts", F.lit(1).alias("gps_readings"), exact.alias("speed_sum"),
-             exact.isNotNull().cast("int").alias("speeds"),
-             (F.col("speed").isNotNull() & exact.isNull()).cast("int").alias("not_finite"))
+             speed.isNotNull().cast("int").alias("speeds"),
+             F.when(large, speed).alias("large_sum"), large.cast("int").alias("large"),
+             *[F.coalesce(is_so.cast("int"), F.lit(0)).alias(name) for name, is_so in (
+                 ("no_number", F.isnan(speed)), ("above_all", speed == infinite),
+                 ("below_all", speed == -infinite))])
     events = unique_documents(
         behavior.where(F.col("meta.driver_id").isNotNull())
         .select("_id", F.col("meta.driver_id").alias("driver_id"), "ts", "event_type")
@@ -142,16 +149,20 @@ def trip_logbook(trip: DataFrame, trip_end: DataFrame, sensor_readings: DataFram
              F.coalesce((F.col("event_type") == F.lit("harsh_braking")).cast("int"), F.lit(0))
              .alias("harsh_braking"))
     on_the_way = _totals_during(trips, gps, "vehicle_id",
-                                ["gps_readings", "speed_sum", "speeds", "not_finite"], num_buckets)
+                                ["gps_readings", "speed_sum", "speeds", "large_sum", "large",
+                                 "no_number", "above_all", "below_all"], num_buckets)
     driving = _totals_during(trips, events, "driver_id", ["events", "harsh_braking"], num_buckets)
+    speed_sum = (F.col("speed_sum").cast("double")
+                 + F.when(F.col("large") > 0, F.col("large_sum")).otherwise(0.0)
+                 + F.when(F.col("above_all") > 0, infinite).otherwise(0.0)
+                 + F.when(F.col("below_all") > 0, -infinite).otherwise(0.0)
+                 + F.when(F.col("no_number") > 0, float("nan")).otherwise(0.0))
     return trips.join(on_the_way, "trip_id", "left").join(driving, "trip_id", "left").select(
         "trip_id", "vehicle_id", "driver_id", "start_time", "end_time", "total_distance", "minutes",
         F.try_divide(F.col("total_distance").cast("double") * 60, F.col("minutes"))
         .alias("avg_speed"),
         F.coalesce("gps_readings", F.lit(0)).cast("bigint").alias("gps_readings"),
-        F.when(F.col("not_finite") > 0, F.lit(float("nan")))
-        .otherwise(F.try_divide(F.col("speed_sum").cast("double"), F.col("speeds")))
-        .alias("gps_speed"),
+        F.try_divide(speed_sum, F.col("speeds")).alias("gps_speed"),
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         F.coalesce("harsh_braking", F.lit(0)).cast("bigint").alias("harsh_braking"),
     )
