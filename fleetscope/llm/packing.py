@@ -36,9 +36,9 @@ GROUP_PIECES = 20_000
 #: Emptiest bins that a bin may exchange pieces with at each step of the search.
 DONORS = 64
 #: Words whose ids a Python worker remembers at most; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 #: Bytes of text that are turned into ids at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
