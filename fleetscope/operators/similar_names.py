@@ -54,15 +54,19 @@ def possible_duplicate_drivers(driver: DataFrame, max_edits: int = 2) -> DataFra
     named = saved(driver.select("driver_id", "name", _plain("name").alias("plain")).where(
         "plain IS NOT NULL AND driver_id IS NOT NULL"), "driver-names")
     texts = named.select("plain").distinct()
-    listed = texts.select("plain", F.explode(_shortened(F.array("plain"), max_edits)).alias("left"))
+    # A name has about a hundred shortened texts, so even a few names are work for all cores.
+    listed = texts.repartition(driver.sparkSession.sparkContext.defaultParallelism, "plain").select(
+        "plain", F.explode(_shortened(F.array("plain"), max_edits)).alias("left"))
     # Hashes keep the join small; names that only share a hash are sorted out by their edits.
     listed = listed.select("plain", F.xxhash64("left").alias("key"))
-    edits = F.levenshtein("plain_a", "plain_b")
+    # Spark takes the list to be as small as the names and would send it whole to every
+    # executor, through the driver's memory. The hint has both sides shuffled instead.
     near = (
-        listed.withColumnRenamed("plain", "plain_a")
+        listed.withColumnRenamed("plain", "plain_a").hint("merge")
         .join(listed.withColumnRenamed("plain", "plain_b"), "key")
-        .where("plain_a < plain_b").select("plain_a", "plain_b").distinct()
-        .withColumn("edits", edits).where(F.col("edits") <= max_edits))
+        .where("plain_a < plain_b")
+        .select("plain_a", "plain_b", F.levenshtein("plain_a", "plain_b", max_edits).alias("edits"))
+        .where("edits >= 0").distinct())
     either = near.unionByName(near.select(
         F.col("plain_b").alias("plain_a"), F.col("plain_a").alias("plain_b"), "edits")).unionByName(
         texts.select(F.col("plain").alias("plain_a"), F.col("plain").alias("plain_b"),

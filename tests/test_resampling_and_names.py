@@ -69,3 +69,11 @@ def test_equal_to_comparing_all_names(spark, data_root):
     stored = FleetData(spark, f"{data_root}/sf0.01").driver.select("driver_id", "name")
     assert same_rows(list(map(tuple, possible_duplicate_drivers(stored).collect())),
                      plainly_compared([tuple(r) for r in stored.collect()], 2))
+
+
+def test_shortened_names_are_never_sent_whole_to_every_executor(spark):
+    # The list is a hundred times as large as the names, whose size the planner goes by.
+    table = spark.createDataFrame([(1, "Made Up"), (2, "Made Upp")], "driver_id long, name string")
+    plan = spark._jvm.PythonSQLUtils.explainString(
+        possible_duplicate_drivers(table)._jdf.queryExecution(), "simple")
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
