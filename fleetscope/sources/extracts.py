@@ -10,9 +10,9 @@ document.
 Copies of a document are identical, so they share their reading month. The
 lookup of documents already present therefore reads only the target months
 that occur in the extract (a short list, collected to the driver and applied
-as a partition filter), not the whole history, and anti-joins on
-(reading month, ``_id``). Months rather than days keep the partition count
-small although faulty device clocks scatter a few readings over many years.
+as a partition filter), not the whole history, and compares (reading month,
+``_id``). Months rather than days keep the partition count small although
+faulty device clocks scatter a few readings over many years.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from fleetscope.session import nothing_written, saved
 
 EXTRACT_COLUMN = "extract_id"
 DATE_COLUMN = "reading_month"
+HELD_COLUMN = "_held"
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -43,27 +44,32 @@ def merge_extract(spark: SparkSession, extract: DataFrame, target: str, extract_
     """Merge one extract into ``target``; returns the documents it inserted.
 
     The extract's copies are removed (one row per ``_id``, values kept as
-    they are); documents already
-    held by *another* extract are left out. Excluding its own partitions
-    makes the merge repeatable. The de-duplicated extract is saved before its
-    months are listed and it is anti-joined.
+    they are); documents already held by *another* extract are left out.
+    Excluding its own partitions makes the merge repeatable. The extract is saved before its months are
+    listed, so that a source that changes meanwhile does no harm.
     """
-    fresh = saved(extract.dropDuplicates(["_id"]).withColumn(
-        DATE_COLUMN, utc_month(utc_date("ts"))), "extract")
-    new = fresh
+    fresh = saved(extract.withColumn(DATE_COLUMN, utc_month(utc_date("ts"))), "extract")
+    months = [row[0] for row in fresh.select(DATE_COLUMN).distinct().collect()]
+    if not months:
+        return 0
+    rows = fresh.withColumn(HELD_COLUMN, F.lit(False))
     existing = _existing(spark, target)
     if existing is not None:
-        months = [row[0] for row in fresh.select(DATE_COLUMN).distinct().collect()]
         present = (
             existing.where(F.col(DATE_COLUMN).isin(months)
                            & (F.col(EXTRACT_COLUMN) != F.lit(extract_id)))
-            .select(DATE_COLUMN, "_id")
+            .select(DATE_COLUMN, "_id", F.lit(True).alias(HELD_COLUMN))
         )
-        new = fresh.join(present, [DATE_COLUMN, "_id"], "left_anti")
+        rows = rows.unionByName(present, allowMissingColumns=True)
     (
         # Ranges of months and ids: a few files for each month, and a busy one in many tasks.
-        new.withColumn(EXTRACT_COLUMN, F.lit(extract_id))
-        .repartitionByRange(DATE_COLUMN, "_id")
+        # They also bring all rows of an id together, so that documents move only once.
+        rows.repartitionByRange(DATE_COLUMN, "_id")
+        .groupBy(DATE_COLUMN, "_id")
+        .agg(F.bool_or(HELD_COLUMN).alias(HELD_COLUMN),
+             F.first(F.struct(*[c for c in extract.columns if c != "_id"])).alias("document"))
+        .where(~F.col(HELD_COLUMN))
+        .select("_id", "document.*", DATE_COLUMN, F.lit(extract_id).alias(EXTRACT_COLUMN))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COLUMN, EXTRACT_COLUMN)
