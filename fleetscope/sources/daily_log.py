@@ -57,9 +57,8 @@ def _merged(summaries: DataFrame) -> DataFrame:
 
 def take_in(spark: SparkSession, records: DataFrame, store: str, extract_id: int) -> None:
     """Add an extract's ``dated_records`` to ``store`` and bring its log up to date."""
-    if records.isEmpty():
+    if not merge_extract(spark, records, f"{store}/records", extract_id):
         return
-    merge_extract(spark, records, f"{store}/records", extract_id)
     first_brought = spark.read.parquet(f"{store}/records").where(
         F.col(EXTRACT_COLUMN) == extract_id)
     first_brought.groupBy("vehicle_id", utc_date("ts").alias("day")).agg(

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 DATASETS = ["vehicle", "driver", "trip", "alert", "maintenance", "sensor",
             "sensor_readings", "behavior", "env_readings", "trip_end"]
@@ -47,6 +47,20 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all tables written as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(
+            writer._df._jdf.queryExecution(), "simple"))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

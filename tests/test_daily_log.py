@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from fleetscope import schemas
 from fleetscope.sources import daily_log
 from tests.conftest import rows_of, same_rows
@@ -57,3 +59,13 @@ def test_a_late_record_writes_one_line_and_a_compacted_log_is_the_same(spark, sc
     snapshot = daily_log.compact(spark, scratch)
     assert snapshot.endswith("through=1")
     assert same_rows(rows_of(daily_log.read_log(spark, scratch, snapshot)), log)
+
+
+def test_taking_in_an_extract_moves_records_once_and_then_their_summary(
+        spark, scratch, written_plans):
+    records = _records(spark, readings=[("a", _at(1, 1), ("V1", "gps"), 1.0, None, None, None)])
+    for extract_id in (0, 1):
+        written_plans.clear()
+        daily_log.take_in(spark, records.where(F.lit(extract_id == 0)).union(_records(
+            spark, trips=[(extract_id, "V1", _at(1, 0), None)])), scratch, extract_id)
+        assert [plan.count("partitioning(") for plan in written_plans] == [0, 1, 1]
